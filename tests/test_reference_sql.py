@@ -24,6 +24,10 @@ CASES = {
     "daily_energy_totals": (jobs.daily_energy_totals, aggregates.DAILY_ENERGY_TOTALS_SQL),
     "monthly_energy": (jobs.monthly_energy, aggregates.MONTHLY_ENERGY_SQL),
     "segment_daily_energy": (jobs.segment_daily_energy, aggregates.SEGMENT_DAILY_ENERGY_SQL),
+    "weather_energy_sensitivity": (jobs.weather_energy_sensitivity,
+                                   aggregates.WEATHER_ENERGY_SENSITIVITY_SQL),
+    "tariff_daily_energy": (jobs.tariff_daily_energy, aggregates.TARIFF_DAILY_ENERGY_SQL),
+    "enrich_readings": (jobs.enrich_readings, joins_sql.ENRICH_READINGS_SQL),
     "holiday_energy_effect": (jobs.holiday_energy_effect, aggregates.HOLIDAY_ENERGY_EFFECT_SQL),
     "weather_feature_ranges": (jobs.weather_feature_ranges,
                                aggregates.WEATHER_FEATURE_RANGES_SQL),

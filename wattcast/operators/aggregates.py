@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattcast.operators.frame import DAILY_MODEL_FRAME_CTE, FEATURES
-from wattcast.operators.ingest import HOLIDAYS_CTE, HOUSEHOLDS_CTE, READINGS_CTE
+from wattcast.operators.ingest import HOLIDAYS_CTE, HOUSEHOLDS_CTE, READINGS_CTE, WEATHER_CTE
 
 
 def daily_energy_totals(readings: DataFrame) -> DataFrame:
@@ -59,6 +59,34 @@ def weather_feature_ranges(frame: DataFrame) -> DataFrame:
     return frame.groupBy("household_id").agg(*aggs)
 
 
+def weather_energy_sensitivity(readings_weather: DataFrame) -> DataFrame:
+    """Per household: least-squares line of daily energy on maximum temperature.
+
+    slope is kWh per degree; correlation is NULL when either variable is constant.
+    """
+    y, x = "energy_sum", "temperature_max"
+    agg = readings_weather.groupBy("household_id").agg(
+        F.count(F.lit(1)).alias("days"), F.regr_slope(y, x).alias("slope"),
+        F.regr_intercept(y, x).alias("intercept"), F.regr_sxy(y, x).alias("_sxy"),
+        F.regr_sxx(y, x).alias("_sxx"), F.regr_syy(y, x).alias("_syy"))
+    corr = F.when((F.col("_sxx") > 0) & (F.col("_syy") > 0),
+                  F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy")))
+    return agg.select("household_id", "days", "slope", "intercept", corr.alias("correlation"))
+
+
+def tariff_daily_energy(readings: DataFrame, households: DataFrame) -> DataFrame:
+    """Per tariff and date: households reporting, total and mean energy.
+
+    Readings without a profile or without a tariff form the 'unknown' group.
+    """
+    tariffs = households.select("household_id", "tariff")
+    rows = readings.join(tariffs, "household_id", "left").withColumn(
+        "tariff", F.coalesce("tariff", F.lit("unknown")))
+    agg = rows.groupBy("tariff", "day").agg(F.count(F.lit(1)).alias("households"),
+                                            F.sum("energy_sum").alias("total_energy"))
+    return agg.withColumn("mean_energy", F.col("total_energy") / F.col("households"))
+
+
 def error_summary(df: DataFrame, keys: list[str]) -> DataFrame:
     """Count, mean squared error and its root of (energy_sum - predicted) per key."""
     e = F.col("energy_sum") - F.col("predicted")
@@ -151,3 +179,25 @@ SELECT household_id,
        min(wind_speed) AS wind_speed_min, max(wind_speed) AS wind_speed_max
 FROM frame GROUP BY household_id
 """
+
+WEATHER_ENERGY_SENSITIVITY_SQL = f"""
+WITH {READINGS_CTE}, {WEATHER_CTE}
+SELECT r.household_id, count(*) AS days,
+       regr_slope(r.energy_sum, w.temperature_max) AS slope,
+       regr_intercept(r.energy_sum, w.temperature_max) AS intercept,
+       CASE WHEN regr_sxx(r.energy_sum, w.temperature_max) > 0
+             AND regr_syy(r.energy_sum, w.temperature_max) > 0
+            THEN regr_sxy(r.energy_sum, w.temperature_max)
+                 / sqrt(regr_sxx(r.energy_sum, w.temperature_max)
+                        * regr_syy(r.energy_sum, w.temperature_max)) END AS correlation
+FROM readings r JOIN weather w ON r.day = w.day
+GROUP BY r.household_id
+"""
+
+TARIFF_DAILY_ENERGY_SQL = f"""
+WITH {READINGS_CTE}, {HOUSEHOLDS_CTE}
+SELECT coalesce(p.tariff, 'unknown') AS tariff, r.day, count(*) AS households,
+       sum(r.energy_sum) AS total_energy, sum(r.energy_sum) / count(*) AS mean_energy
+FROM readings r LEFT JOIN profiles p ON r.household_id = p.household_id
+GROUP BY coalesce(p.tariff, 'unknown'), r.day
+"""

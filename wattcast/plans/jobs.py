@@ -136,6 +136,16 @@ def segment_daily_energy(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.segment_daily_energy(seg)
 
 
+def weather_energy_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    rw = joins.readings_with_weather(readings(spark, folder), weather(spark, folder),
+                                     measures=["temperature_max"])
+    return aggregates.weather_energy_sensitivity(rw)
+
+
+def tariff_daily_energy(spark: SparkSession, folder: str) -> DataFrame:
+    return aggregates.tariff_daily_energy(readings(spark, folder), profiles(spark, folder))
+
+
 def readings_with_weather(spark: SparkSession, folder: str) -> DataFrame:
     return joins.readings_with_weather(readings(spark, folder), weather(spark, folder))
 
