@@ -9,7 +9,8 @@ from wattcast.operators import aggregates, frame, ingest, joins_sql, series_sql
 from wattcast.plans import jobs
 
 CASES = {
-    "clean_meter_days": (jobs.readings, ingest.CLEAN_METER_DAYS_SQL),
+    "clean_meter_days": (lambda s, f: jobs.readings(s, f, stats=True),
+                         ingest.CLEAN_METER_DAYS_SQL),
     "meter_day_rejects": (lambda s, f: jobs.ingest.meter_day_rejects(
         jobs.RawTables(s, f).meter_days), ingest.METER_DAY_REJECTS_SQL),
     "redelivery_audit": (jobs.redelivery_audit, ingest.REDELIVERY_AUDIT_SQL),

@@ -143,6 +143,8 @@ def admissible(a: np.ndarray, A: np.ndarray, m: np.ndarray, margin: float = 1e-4
         coefs = np.asarray(coefs, dtype=float)
         if len(coefs) == 0 or not np.any(coefs):
             return True
+        if len(coefs) == 1:  # 1 + c z has its root at -1/c
+            return bool(abs(coefs[0]) < 1.0 / (1.0 + margin))
         roots = np.roots(np.r_[1.0, coefs][::-1])
         return bool(np.all(np.abs(roots) > 1.0 + margin))
     return roots_outside(-a) and roots_outside(-A) and roots_outside(m)

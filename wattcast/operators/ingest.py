@@ -35,23 +35,25 @@ def validate_meter_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("parsed_day", parsed).withColumn("reason", reason)
 
 
-def clean_meter_days(raw: DataFrame) -> DataFrame:
+def clean_meter_days(raw: DataFrame, stats: bool = True) -> DataFrame:
     """One clean reading per household and date: the latest valid delivery.
 
     NaN statistics become NULL. The result does not depend on row order,
-    partitioning or repeated loads of a delivery.
+    partitioning or repeated loads of a delivery. With ``stats=False`` only
+    household_id, day, energy_sum, received_at and delivery_id are carried,
+    so jobs that need just the energy read five columns of the deliveries.
     """
     valid = validate_meter_rows(raw).filter(F.col("reason").isNull())
+    extra = [*ENERGY_STATS, "energy_count"] if stats else []
     payload = F.struct(
         "received_at", "delivery_id", "energy_sum",
-        *[nan_to_null(F.col(c)).alias(c) for c in ENERGY_STATS], "energy_count",
+        *[nan_to_null(F.col(c)).alias(c) if c in ENERGY_STATS else F.col(c) for c in extra],
     )
     winners = (valid.groupBy("household_id", "parsed_day")
                     .agg(F.max(payload).alias("w")))
     return winners.select(
         "household_id", F.col("parsed_day").alias("day"), "w.energy_sum",
-        *[f"w.{c}" for c in ENERGY_STATS], "w.energy_count", "w.received_at",
-        "w.delivery_id",
+        *[f"w.{c}" for c in extra], "w.received_at", "w.delivery_id",
     )
 
 
@@ -101,11 +103,13 @@ def clean_weather_days(raw: DataFrame, day=day_of) -> DataFrame:
     the ``time`` column to a date (as stored by default).
     """
     complete = raw.filter(_complete(raw)).withColumn("day", day(F.col("time")))
+    # Rows with equal time are copies, so a date holds one distinct row exactly
+    # when its earliest and latest times agree; one aggregate, no distinct expansion.
     per_day = complete.groupBy("day").agg(
-        F.countDistinct("time").alias("rows"),
+        F.min("time").alias("first"), F.max("time").alias("last"),
         F.max(F.struct(*WEATHER_MEASURES)).alias("w"),
     )
-    return (per_day.filter(F.col("rows") == 1)
+    return (per_day.filter(F.col("first") == F.col("last"))
                    .select("day", *[f"w.{c}" for c in WEATHER_MEASURES]))
 
 

@@ -30,9 +30,13 @@ def _write_parquet(df: DataFrame, path: str) -> DataFrame:
 
 # Clean tables --------------------------------------------------------------
 
-def readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean readings (one per household and date), computed from the raw deliveries."""
-    return ingest.clean_meter_days(RawTables(spark, folder).meter_days)
+def readings(spark: SparkSession, folder: str, stats: bool = False) -> DataFrame:
+    """Clean readings (one per household and date), computed from the raw deliveries.
+
+    Downstream jobs need only the energy, so the statistics columns are left
+    out unless ``stats`` is set.
+    """
+    return ingest.clean_meter_days(RawTables(spark, folder).meter_days, stats=stats)
 
 
 def weather(spark: SparkSession, folder: str) -> DataFrame:
