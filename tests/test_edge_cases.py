@@ -185,3 +185,30 @@ def test_model_frame_split_and_holidays(spark):
     assert out[-1].split == "dropped"
     assert [r.holiday_ind for r in out][:5] == [0, 0, 0, 1, 0]
     assert {r.humidity_scaled for r in out} == {0.0}
+
+
+def test_export_layouts_read_by_name(spark, scratch):
+    from wattcast.sources.csv import read_feed_csv
+    from wattcast.sources.tables import BANK_HOLIDAYS
+    # made-up exports in the original column layouts
+    readings = f"{scratch}/MAC000001.csv"
+    with open(readings, "w") as fh:
+        fh.write(",LCLid,day,energy_sum\n0,MAC000001,2013-01-02,7.5\n1,MAC000001,2013-1-3,8.25\n")
+    weather = f"{scratch}/weather.csv"
+    cols = ["temperatureMax", "windBearing", "dewPoint", "cloudCover", "windSpeed", "pressure",
+            "apparentTemperatureHigh", "visibility", "humidity", "apparentTemperatureLow",
+            "apparentTemperatureMax", "uvIndex", "temperatureLow", "temperatureMin",
+            "temperatureHigh", "apparentTemperatureMin", "moonPhase"]
+    with open(weather, "w") as fh:
+        fh.write(",".join(["time", *cols, "summary", "icon"]) + "\n")
+        fh.write(",".join(["2013-01-02 00:00:00", *["1.5"] * len(cols), "Clear", "clear-day"]) + "\n")
+    holidays = f"{scratch}/holidays.csv"
+    with open(holidays, "w") as fh:
+        fh.write("Bank holidays,Type\n2013-01-01,New Year?s Day \n")
+    meter = ingest.clean_meter_days(read_feed_csv(spark, readings, METER_DAYS)).collect()
+    assert [(r.household_id, r.day, r.energy_sum) for r in meter] == [
+        ("MAC000001", dt.date(2013, 1, 2), 7.5), ("MAC000001", dt.date(2013, 1, 3), 8.25)]
+    clean = ingest.clean_weather_days(read_feed_csv(spark, weather, WEATHER_DAYS)).collect()
+    assert clean[0].day == dt.date(2013, 1, 2) and clean[0].moon_phase == 1.5
+    hol = ingest.clean_bank_holidays(read_feed_csv(spark, holidays, BANK_HOLIDAYS)).collect()
+    assert [(h.holiday_date, h.holiday_name) for h in hol] == [(dt.date(2013, 1, 1), "New Year?s Day")]

@@ -151,3 +151,27 @@ def test_summary_and_diagnostics(clustered, fitted):
     diag = diagnostics.residual_diagnostics(fitted_rows, ["household_id"]).collect()
     for r in diag:
         assert 0 <= r.ljung_box_p <= 1 and 0 <= r.jarque_bera_p <= 1
+
+
+def test_forecast_chain_resumes_after_a_stop(spark, data_root, tmp_path):
+    from wattcast.plans.resumable import SPEC, household_forecast_tables
+    folder = f"{data_root}/sf0.001"
+    fresh = household_forecast_tables(spark, folder, str(tmp_path / "fresh"))
+    want = {(r.household_id, r.day): r.predicted for r in fresh.collect()}
+    # a stopped run: the frame is written and models exist for only some households
+    out = str(tmp_path / "stopped")
+    frame = household_forecast_tables(spark, folder, str(tmp_path / "frame_source"))
+    staged = spark.read.parquet(str(tmp_path / "frame_source" / "model_frame"))
+    first = staged.select("household_id").distinct().orderBy("household_id").limit(2)
+    for stage in ("readings", "weather", "holidays", "model_frame", "meter_day_rejects"):
+        spark.read.parquet(str(tmp_path / "frame_source" / stage)).write.parquet(f"{out}/{stage}")
+    models.fit_models(staged.join(first, "household_id", "left_semi"), spec=SPEC).write.parquet(
+        f"{out}/models")
+    resumed = household_forecast_tables(spark, folder, out)
+    got = {(r.household_id, r.day): r.predicted for r in resumed.collect()}
+    assert frame.count() == len(want)
+    assert got.keys() == want.keys()
+    for k in want:
+        assert (want[k] is None and got[k] is None) or want[k] == pytest.approx(got[k])
+    fitted = spark.read.parquet(f"{out}/models")
+    assert fitted.count() == fitted.select("household_id").distinct().count()

@@ -7,6 +7,8 @@ it ``_c0``) would otherwise shift every column by one.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,3 +39,34 @@ def read_csv_by_name(spark: SparkSession, path: str | list[str],
         else:
             out.append(col.cast(field.dataType).alias(field.name))
     return raw.select(*out)
+
+
+# Column names of the original CSV exports that do not follow from the snake_case rule.
+EXPORT_NAMES = {"LCLid": "household_id", "Bank holidays": "holiday_date", "Type": "holiday_name"}
+
+
+def snake_case(name: str) -> str:
+    """'temperatureMax' -> 'temperature_max', 'Bank holidays' -> 'bank_holidays'."""
+    spaced = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name.strip())
+    return re.sub(r"[\s\-]+", "_", spaced).lower()
+
+
+def read_feed_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read CSV exports with a header into ``schema``, binding columns by name.
+
+    Header names are mapped with ``EXPORT_NAMES`` or the snake_case rule, so
+    a daily-readings export (``LCLid``, ``day``, ``energy_sum``), the
+    daily weather export (``temperatureMax``, ...) or the holiday calendar
+    (``Bank holidays``, ``Type``) lands in the raw table layouts the ingest
+    jobs validate. Columns the file lacks are NULL; extra columns, such as an
+    unnamed index, are ignored. Several files of one layout are read as one.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    named = {EXPORT_NAMES.get(c, snake_case(c)): c for c in raw.columns}
+    out = []
+    for field in schema.fields:
+        if field.name in named:
+            out.append(F.col(f"`{named[field.name]}`").cast(field.dataType).alias(field.name))
+        else:
+            out.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return raw.select(*out)
