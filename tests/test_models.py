@@ -175,3 +175,18 @@ def test_forecast_chain_resumes_after_a_stop(spark, data_root, tmp_path):
         assert (want[k] is None and got[k] is None) or want[k] == pytest.approx(got[k])
     fitted = spark.read.parquet(f"{out}/models")
     assert fitted.count() == fitted.select("household_id").distinct().count()
+
+
+def test_large_pool_path_equals_grouped_path(spark, folder):
+    frames = modelling.clustered_pool_frames(spark, folder)
+    grouped = {r.pool_id: r for r in models.fit_models(
+        frames, ("pool_id",), "member_order", modelling.POOLED_SPEC).collect()}
+    summed = {r.pool_id: r for r in models.fit_models(
+        frames, ("pool_id",), "member_order", modelling.POOLED_SPEC, group_max_rows=0).collect()}
+    assert grouped.keys() == summed.keys()
+    for pool, g in grouped.items():
+        s = summed[pool]
+        assert (g.status, g.members, g.n_obs) == (s.status, s.members, s.n_obs)
+        if g.status in ("ok", "not_converged"):
+            assert np.allclose(g.ar, s.ar, atol=1e-6) and np.allclose(g.ma, s.ma, atol=1e-6)
+            assert g.sigma2 == pytest.approx(s.sigma2, rel=1e-6)

@@ -248,121 +248,254 @@ def _prepare(segments: list[Segment], order: Order, active: np.ndarray) -> list[
     return out
 
 
-def _start_values(layout: Layout, prep: list[Prepared]) -> np.ndarray:
-    o = layout.order
-    w = np.concatenate([p.w for p in prep])
-    z = np.vstack([p.z for p in prep]) if layout.k else np.zeros((len(w), 0))
-    beta = np.zeros(layout.k)
-    if layout.k:
-        design = np.column_stack([np.ones(len(w)), z])
-        beta = np.linalg.lstsq(design, w, rcond=None)[0][1:]
-    ys, xs = [], []
-    lags = [*range(1, o.p + 1), *[j * o.s for j in range(1, o.P + 1)]]
-    for p in prep:
-        v = p.w - (p.z @ beta if layout.k else 0.0)
-        if len(v) <= o.ar_lags:
-            continue
-        ys.append(v[o.ar_lags:])
-        xs.append(np.column_stack([np.ones(len(v) - o.ar_lags)] +
-                                  [v[o.ar_lags - lag:len(v) - lag] for lag in lags]))
-    c, a, A = 0.0, np.zeros(o.p), np.zeros(o.P)
-    if ys:
-        coef = np.linalg.lstsq(np.vstack(xs), np.concatenate(ys), rcond=None)[0]
-        c, a, A = coef[0], coef[1:1 + o.p], coef[1 + o.p:]
-        if not admissible(a, A, np.zeros(o.q)):
-            a, A = np.zeros(o.p), np.zeros(o.P)
-            c = float(np.concatenate(ys).mean())
-    return np.r_[c, beta, a, A, np.zeros(o.q)]
-
-
 def param_names(order: Order, regressors: list[str]) -> list[str]:
     return (["intercept", *regressors, *[f"ar.L{i}" for i in range(1, order.p + 1)],
              *[f"ar.S.L{j * order.s}" for j in range(1, order.P + 1)],
              *[f"ma.L{i}" for i in range(1, order.q + 1)]])
 
 
-def fit(segments: list[Segment], order: Order = Order(), n_regressors: int = 2,
-        min_rows: int | None = None, max_iter: int = 200, tol: float = 1e-10) -> Fit:
-    """Fit shared coefficients to one or more segments.
+# Summable terms ---------------------------------------------------------------------
+# Every quantity the estimator needs from the data is a sum over series, so a pool's
+# series can be reduced one by one (locally, or by Spark) and the sums fed to LMFit.
+
+def series_terms(seg: Segment, order: Order, n_regressors: int) -> np.ndarray:
+    """[n_obs, members, excess rows, varying, active flags (k), X'X, X'w] of one series.
 
-    ``min_rows``: fewest total training rows, default the warm-up plus twice the
-    number of coefficients. A regressor whose differenced values are all zero
-    is not estimated and gets a None coefficient.
+    ``excess`` is the rows beyond the warm-up (the residuals it will give);
+    X = [1, all differenced regressors] over its differenced rows, used for the
+    starting coefficients. Series no longer than the warm-up contribute only n_obs.
     """
-    n_obs = int(sum(len(s.y) for s in segments))
-    if min_rows is None:
-        min_rows = order.warmup + 2 * (1 + n_regressors + order.p + order.P + order.q)
-    base = Fit("too_short", order, n_regressors, n_obs, beta=[None] * n_regressors)
-    usable = [s for s in segments if len(s.y) > order.warmup]
-    needed = min_rows - order.warmup
-    if sum(len(s.y) - order.warmup for s in usable) < needed or not usable:
-        return base
-    if all(np.ptp(s.y) == 0 for s in usable):
-        base.status = "degenerate"
-        return base
-    all_x = [s.x for s in usable]
+    k = n_regressors
+    out = np.zeros(4 + k + (k + 1) ** 2 + (k + 1))
+    out[0], out[1] = len(seg.y), 1.0
+    if len(seg.y) <= order.warmup:
+        return out
     dpoly = diff_poly(order)
-    active = []
-    for i in range(n_regressors):
-        if any(np.any(_apply(dpoly, x[:, i], order.diff_rows) != 0) for x in all_x):
-            active.append(i)
-    layout = Layout(order, np.array(active, dtype=int))
-    prep = _prepare(usable, order, layout.active)
-    theta = _start_values(layout, prep)
-    e, jac = _residuals(theta, layout, prep, jacobian=True)
-    sse = float(e @ e)
-    lam, converged, it = 1e-3, False, 0
-    for it in range(1, max_iter + 1):
-        grad, hess = jac.T @ e, jac.T @ jac
-        scale = np.diag(hess).copy()
+    w = _apply(dpoly, seg.y, order.diff_rows)
+    z = _apply(dpoly, seg.x, order.diff_rows) if k else np.zeros((len(w), 0))
+    out[2] = len(seg.y) - order.warmup
+    out[3] = float(np.ptp(seg.y) > 0)
+    out[4:4 + k] = np.any(z != 0, axis=0)
+    x = np.column_stack([np.ones(len(w)), z])
+    out[4 + k:4 + k + (k + 1) ** 2] = (x.T @ x).ravel()
+    out[4 + k + (k + 1) ** 2:] = x.T @ w
+    return out
+
+
+def _ar_lags(order: Order) -> list[int]:
+    return [*range(1, order.p + 1), *[j * order.s for j in range(1, order.P + 1)]]
+
+
+def ar_start_terms(seg: Segment, order: Order, active: np.ndarray, beta: np.ndarray) -> np.ndarray:
+    """[X'X, X'v] of v[t] on [1, v[t-lag]] after removing the starting regression."""
+    m = 1 + order.p + order.P
+    out = np.zeros(m * m + m)
+    if len(seg.y) <= order.warmup:
+        return out
+    prep = _prepare([seg], order, active)[0]
+    v = prep.w - (prep.z @ beta if len(active) else 0.0)
+    lags = _ar_lags(order)
+    x = np.column_stack([np.ones(len(v) - order.ar_lags)] +
+                        [v[order.ar_lags - lag:len(v) - lag] for lag in lags])
+    y = v[order.ar_lags:]
+    out[:m * m] = (x.T @ x).ravel()
+    out[m * m:] = x.T @ y
+    return out
+
+
+def candidate_terms(seg: Segment, layout: Layout, theta: np.ndarray) -> np.ndarray:
+    """[e'e, J'e, J'J] of one series at ``theta``."""
+    size = layout.size
+    out = np.zeros(1 + size + size * size)
+    if len(seg.y) <= layout.order.warmup:
+        return out
+    e, jac = _residuals(theta, layout, _prepare([seg], layout.order, layout.active), True)
+    out[0] = e @ e
+    out[1:1 + size] = jac.T @ e
+    out[1 + size:] = (jac.T @ jac).ravel()
+    return out
+
+
+def _solve(xtx: np.ndarray, xty: np.ndarray) -> np.ndarray:
+    try:
+        return np.linalg.solve(xtx, xty)
+    except np.linalg.LinAlgError:
+        return np.linalg.lstsq(xtx, xty, rcond=None)[0]
+
+
+class LMFit:
+    """Damped Gauss-Newton on summed terms, one coefficient set (one series or a pool).
+
+    The caller feeds ``observe_terms`` (sums of ``series_terms``), then, while
+    ``phase == 'ar'``, ``observe_ar`` (sums of ``ar_start_terms``), then loops:
+    ``candidates()`` gives trial coefficient vectors in increasing damping,
+    the caller evaluates them (sums of ``candidate_terms``) and calls
+    ``observe`` with the first whose sum of squares does not exceed the
+    current one, or None. The damping schedule is the same whether the
+    candidates are evaluated one at a time or all at once.
+    """
+
+    LADDER = 5
+
+    def __init__(self, order: Order, n_regressors: int, min_rows: int | None = None,
+                 max_iter: int = 200, tol: float = 1e-10):
+        self.order, self.k, self.max_iter, self.tol = order, n_regressors, max_iter, tol
+        self.min_rows = min_rows if min_rows is not None else \
+            order.warmup + 2 * (1 + n_regressors + order.p + order.P + order.q)
+        self.phase, self.status, self.iterations = "terms", None, 0
+        self.members, self.n_obs, self.n_res = 0, 0, 0
+        self.layout = self.theta = self.beta0 = None
+        self.sse = self.g = self.h = None
+        self.lam = self.lam_try = self.lam_next = 1e-3
+        self.ladder: list = []
+
+    @property
+    def done(self) -> bool:
+        return self.phase == "done"
+
+    def observe_terms(self, t: np.ndarray) -> None:
+        k = self.k
+        self.n_obs, self.members, self.n_res = int(t[0]), int(t[1]), int(t[2])
+        if self.n_res == 0 or self.n_res < self.min_rows - self.order.warmup:
+            self.status, self.phase = "too_short", "done"
+            return
+        if t[3] == 0:
+            self.status, self.phase = "degenerate", "done"
+            return
+        active = np.flatnonzero(t[4:4 + k] > 0)
+        self.layout = Layout(self.order, active)
+        xtx = t[4 + k:4 + k + (k + 1) ** 2].reshape(k + 1, k + 1)
+        xty = t[4 + k + (k + 1) ** 2:]
+        cols = np.r_[0, 1 + active]
+        self.beta0 = _solve(xtx[np.ix_(cols, cols)], xty[cols])[1:] if len(active) else np.zeros(0)
+        self.phase = "ar"
+
+    def observe_ar(self, t: np.ndarray) -> None:
+        o = self.order
+        m = 1 + o.p + o.P
+        xtx, xty = t[:m * m].reshape(m, m), t[m * m:]
+        c, a, A = 0.0, np.zeros(o.p), np.zeros(o.P)
+        if xtx[0, 0] > 0:
+            coef = _solve(xtx, xty)
+            c, a, A = coef[0], coef[1:1 + o.p], coef[1 + o.p:]
+            if not admissible(a, A, np.zeros(o.q)):
+                a, A = np.zeros(o.p), np.zeros(o.P)
+                c = float(xty[0] / xtx[0, 0])
+        self.theta = np.r_[c, self.beta0, a, A, np.zeros(o.q)]
+        self.phase = "init"
+
+    def candidates(self) -> list[np.ndarray]:
+        if self.phase == "init":
+            return [self.theta]
+        if self.phase != "search":
+            return []
+        scale = np.diag(self.h).copy()
         scale[scale <= 0] = 1.0
-        accepted = False
-        while lam <= 1e10:
+        lam, ladder = self.lam_try, []
+        while lam <= 1e10 and len(ladder) < self.LADDER:
             try:
-                step = np.linalg.solve(hess + lam * np.diag(scale), -grad)
+                step = np.linalg.solve(self.h + lam * np.diag(scale), -self.g)
             except np.linalg.LinAlgError:
                 lam *= 10
                 continue
-            cand = theta + step
-            _, _, a, A, m = layout.unpack(cand)
+            cand = self.theta + step
+            _, _, a, A, m = self.layout.unpack(cand)
             if admissible(a, A, m):
-                e_c, _ = _residuals(cand, layout, prep, jacobian=False)
-                sse_c = float(e_c @ e_c)
-                if np.isfinite(sse_c) and sse_c <= sse:
-                    accepted = True
-                    break
+                ladder.append((lam, cand))
             lam *= 10
-        if not accepted:
-            converged = True
-            break
-        gain = sse - sse_c
-        theta = cand
-        e, jac = _residuals(theta, layout, prep, jacobian=True)
-        sse = float(e @ e)
-        lam = max(lam / 10, 1e-12)
-        if gain <= tol * max(sse, 1e-300) and np.max(np.abs(step)) < 1e-6 * (1 + np.max(np.abs(theta))):
-            converged = True
+        self.ladder, self.lam_next = ladder, lam
+        if not ladder:
+            self.status, self.phase = "ok", "done"
+        return [c for _, c in ladder]
+
+    def acceptable(self, sse: float) -> bool:
+        return bool(np.isfinite(sse) and (self.phase == "init" or sse <= self.sse))
+
+    def observe(self, index: int | None, t: np.ndarray | None) -> None:
+        size = self.layout.size
+        if self.phase == "init":
+            self.sse, self.g = float(t[0]), t[1:1 + size]
+            self.h = t[1 + size:].reshape(size, size)
+            self.phase, self.iterations, self.lam_try = "search", 1, self.lam
+            return
+        if index is None:
+            self.lam_try = self.lam_next
+            if self.lam_try > 1e10:
+                self.status, self.phase = "ok", "done"
+            return
+        lam, cand = self.ladder[index]
+        gain, step = self.sse - float(t[0]), cand - self.theta
+        self.theta = cand
+        self.sse, self.g = float(t[0]), t[1:1 + size]
+        self.h = t[1 + size:].reshape(size, size)
+        self.lam = self.lam_try = max(lam / 10, 1e-12)
+        if gain <= self.tol * max(self.sse, 1e-300) and \
+                np.max(np.abs(step)) < 1e-6 * (1 + np.max(np.abs(self.theta))):
+            self.status, self.phase = "ok", "done"
+        elif self.iterations >= self.max_iter:
+            self.status, self.phase = "not_converged", "done"
+        else:
+            self.iterations += 1
+
+    def result(self) -> Fit:
+        base = Fit(self.status or "too_short", self.order, self.k, self.n_obs,
+                   beta=[None] * self.k)
+        if self.status in ("too_short", "degenerate"):
+            return base
+        if self.n_res == 0 or not self.sse or self.sse <= 0 or not np.isfinite(self.sse):
+            base.status = "degenerate"
+            return base
+        sigma2 = self.sse / self.n_res
+        cov = sigma2 * np.linalg.pinv(self.h)
+        std_err = [math.sqrt(v) if v >= 0 else None for v in np.diag(cov)]
+        c, beta, a, A, m = self.layout.unpack(self.theta)
+        full_beta: list = [None] * self.k
+        for pos, i in enumerate(self.layout.active):
+            full_beta[i] = float(beta[pos])
+        return Fit(
+            status=self.status, order=self.order, n_regressors=self.k, n_obs=self.n_obs,
+            beta=full_beta, ar=[float(v) for v in a], seasonal_ar=[float(v) for v in A],
+            ma=[float(v) for v in m], intercept=float(c), sigma2=float(sigma2),
+            log_likelihood=float(-self.n_res / 2.0 * (math.log(2 * math.pi * sigma2) + 1.0)),
+            n_resid=self.n_res, iterations=self.iterations, std_err=std_err,
+        )
+
+
+def fit(segments: list[Segment], order: Order = Order(), n_regressors: int = 2,
+        min_rows: int | None = None, max_iter: int = 200, tol: float = 1e-10) -> Fit:
+    """Fit shared coefficients to one or more segments held in memory.
+
+    ``min_rows``: fewest training rows beyond which a model is fitted, default
+    the warm-up plus twice the number of coefficients. A regressor whose
+    differenced values are all zero is not estimated and gets a None coefficient.
+    """
+    f = LMFit(order, n_regressors, min_rows, max_iter, tol)
+    f.observe_terms(sum(series_terms(s, order, n_regressors) for s in segments))
+    if f.done:
+        return f.result()
+    usable = [s for s in segments if len(s.y) > order.warmup]
+    f.observe_ar(sum(ar_start_terms(s, order, f.layout.active, f.beta0) for s in usable))
+    prep = _prepare(usable, order, f.layout.active)
+
+    def full(theta):
+        e, jac = _residuals(theta, f.layout, prep, True)
+        return np.r_[e @ e, jac.T @ e, (jac.T @ jac).ravel()]
+
+    while not f.done:
+        cands = f.candidates()
+        if f.done:
             break
-    n_res = len(e)
-    if n_res == 0 or sse <= 0 or not np.isfinite(sse):
-        base.status = "degenerate"
-        return base
-    sigma2 = sse / n_res
-    hess = jac.T @ jac
-    cov = sigma2 * np.linalg.pinv(hess)
-    std_err = [float(v) if v >= 0 else None for v in np.diag(cov)]
-    std_err = [math.sqrt(v) if v is not None else None for v in std_err]
-    c, beta, a, A, m = layout.unpack(theta)
-    full_beta: list = [None] * n_regressors
-    for pos, i in enumerate(layout.active):
-        full_beta[i] = float(beta[pos])
-    return Fit(
-        status="ok" if converged else "not_converged", order=order, n_regressors=n_regressors,
-        n_obs=n_obs, beta=full_beta, ar=[float(v) for v in a], seasonal_ar=[float(v) for v in A],
-        ma=[float(v) for v in m], intercept=float(c), sigma2=float(sigma2),
-        log_likelihood=float(-n_res / 2.0 * (math.log(2 * math.pi * sigma2) + 1.0)),
-        n_resid=n_res, iterations=it, std_err=std_err,
-    )
+        if f.phase == "init":
+            f.observe(0, full(cands[0]))
+            continue
+        index = None
+        for i, cand in enumerate(cands):
+            e, _ = _residuals(cand, f.layout, prep, False)
+            if f.acceptable(float(e @ e)):
+                index = i
+                break
+        f.observe(index, full(cands[index]) if index is not None else None)
+    return f.result()
 
 
 def _coefficients(model: Fit):

@@ -126,13 +126,40 @@ def _group_schema(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
     return [df.schema[k] for k in keys]
 
 
+# Pools with more train rows than this are fitted from per-member sums, not in one task.
+POOL_GROUP_MAX_ROWS = 200_000
+
+
 def fit_models(rows: DataFrame, model_keys: Sequence[str] = ("household_id",),
-               member_key: str | None = None, spec: ModelSpec = ModelSpec()) -> DataFrame:
+               member_key: str | None = None, spec: ModelSpec = ModelSpec(),
+               group_max_rows: int = POOL_GROUP_MAX_ROWS) -> DataFrame:
     """One model per ``model_keys`` group from its train rows.
 
     With ``member_key`` (pooled fitting), the group's members are separate
     series sharing one coefficient set, and a ``members`` column counts them.
+    A household's rows are bounded by its days, so it is always one group. A
+    pool with more than ``group_max_rows`` train rows is fitted by
+    ``pooled.fit_large_pools`` from per-member sums instead, with the same
+    estimator and the same steps.
     """
+    if member_key is None or len(model_keys) != 1:
+        return _fit_groups(rows, model_keys, member_key, spec)
+    from wattcast.operators.pooled import fit_large_pools
+    key = model_keys[0]
+    train = rows.filter(F.col("split") == "train")
+    large = (train.groupBy(key).count().filter(F.col("count") > group_max_rows).select(key))
+    if large.isEmpty():
+        return _fit_groups(rows, model_keys, member_key, spec)
+    small = _fit_groups(rows.join(large, key, "left_anti"), model_keys, member_key, spec)
+    schema = T.StructType([rows.schema[key], T.StructField("members", T.LongType())] +
+                          MODEL_FIELDS)
+    big = fit_large_pools(train.join(large, key, "left_semi"), key, member_key, spec,
+                          _model_record, schema)
+    return small.unionByName(big)
+
+
+def _fit_groups(rows: DataFrame, model_keys: Sequence[str], member_key: str | None,
+                spec: ModelSpec) -> DataFrame:
     ship_package()
     keys = list(model_keys)
     cols = list(dict.fromkeys([*keys, *([member_key] if member_key else []), "day",
@@ -184,6 +211,12 @@ def _apply_models(rows: DataFrame, models: DataFrame, model_keys, member_key, sp
                                "day", "energy_sum", "split", *spec.regressors]))
     data = rows.filter(F.col("split").isin(splits)).select(*cols)
     model_cols = models.select(*keys, *MODEL_COLUMNS)
+    if member_key:
+        # Members are independent given their pool's model: one group per member,
+        # each paired with a copy of the model row, so no task holds a whole pool.
+        member_list = data.select(*[F.col(c).alias(c) for c in (*keys, member_key)]).distinct()
+        model_cols = member_list.join(model_cols, keys)
+        keys = [*keys, member_key]
     names = T.StructType.fromDDL(out_schema).fieldNames() if isinstance(out_schema, str) \
         else out_schema.fieldNames()
 
