@@ -58,7 +58,10 @@ def lloyd(x: np.ndarray, centres: np.ndarray, max_iter: int) -> KMeansResult:
         if labels is not None and np.array_equal(new, labels):
             break
         labels = new
-        centres = np.vstack([x[labels == j].mean(axis=0) for j in range(k)])
+        counts = np.bincount(labels, minlength=k).astype(float)
+        sums = np.column_stack([np.bincount(labels, weights=x[:, f], minlength=k)
+                                for f in range(x.shape[1])])
+        centres = sums / counts[:, None]
     inertia = float(((x - centres[labels]) ** 2).sum())
     return KMeansResult(labels, centres, inertia, it)
 
