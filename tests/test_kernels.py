@@ -120,6 +120,7 @@ def test_fitted_values_use_only_the_past_and_forecast_ignores_future():
 def test_status_rules():
     y, x = _simulate(200, [0.3, 0, 0, 0, 0, 0, 0], [0.0], 0.0, [1.0, 2.0])
     assert sarima.fit([sarima.Segment(y[:55], x[:55])]).status == "too_short"
+    assert sarima.fit([]).status == "too_short" and sarima.fit([]).n_obs == 0
     assert sarima.fit([sarima.Segment(y[:56], x[:56])]).status in ("ok", "not_converged")
     assert sarima.fit([sarima.Segment(np.full(100, 4.0), x[:100])]).status == "degenerate"
     const_x = np.column_stack([np.full(200, 2.0), x[:, 1]])

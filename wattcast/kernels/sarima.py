@@ -470,7 +470,9 @@ def fit(segments: list[Segment], order: Order = Order(), n_regressors: int = 2,
     differenced values are all zero is not estimated and gets a None coefficient.
     """
     f = LMFit(order, n_regressors, min_rows, max_iter, tol)
-    f.observe_terms(sum(series_terms(s, order, n_regressors) for s in segments))
+    empty = Segment(np.zeros(0), np.zeros((0, n_regressors)))
+    f.observe_terms(sum((series_terms(s, order, n_regressors) for s in segments),
+                        series_terms(empty, order, n_regressors)))
     if f.done:
         return f.result()
     usable = [s for s in segments if len(s.y) > order.warmup]
