@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
-from wattcast.session import build_session
+from wattcast.session import build_session, shared_dir
 
 
 def _data_root() -> str:
@@ -28,8 +27,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
     })
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wattcast-test-"))
+    shared_dir(session)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -212,3 +212,27 @@ def test_export_layouts_read_by_name(spark, scratch):
     assert clean[0].day == dt.date(2013, 1, 2) and clean[0].moon_phase == 1.5
     hol = ingest.clean_bank_holidays(read_feed_csv(spark, holidays, BANK_HOLIDAYS)).collect()
     assert [(h.holiday_date, h.holiday_name) for h in hol] == [(dt.date(2013, 1, 1), "New Year?s Day")]
+
+
+def test_shared_dir_falls_back_to_one_local_folder_when_unset():
+    from wattcast.session import shared_dir
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Context:
+        applicationId = "local-fallback-test"
+        folder = None
+
+        def setCheckpointDir(self, path):
+            self.folder = path
+
+    class Session:
+        conf = Conf()
+        sparkContext = Context()
+
+    session = Session()
+    first = shared_dir(session)
+    assert shared_dir(session) == first
+    assert session.sparkContext.folder == first

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from wattcast.kernels.kmeans import kmeans
 from wattcast.operators.frame import HOUSEHOLD, SCALED
 from wattcast.workers import ship_package
+from wattcast.operators.partitioning import spread
 
 SEED = 2024
 K = 3
@@ -48,7 +49,7 @@ def with_weather_clusters(frame: DataFrame, keys: Sequence[str] = HOUSEHOLD, k:
         result = kmeans(pdf[SCALED].to_numpy(dtype=float), k, n_init, max_iter, seed)
         return pdf.assign(weather_cluster=result.labels.astype("int32"))
 
-    return frame.groupBy(*keys).applyInPandas(label, schema)
+    return spread(frame, *keys).groupBy(*keys).applyInPandas(label, schema)
 
 
 def cluster_elbow_by_household(frame: DataFrame, ks: Sequence[int] = ELBOW_KS,
@@ -68,8 +69,8 @@ def cluster_elbow_by_household(frame: DataFrame, ks: Sequence[int] = ELBOW_KS,
                          -res.inertia))
         return pd.DataFrame(rows, columns=["household_id", "k", "clusters", "inertia", "score"])
 
-    return frame.select("household_id", "day", *SCALED).groupBy("household_id").applyInPandas(
-        sweep, schema)
+    points = frame.select("household_id", "day", *SCALED)
+    return spread(points, "household_id").groupBy("household_id").applyInPandas(sweep, schema)
 
 
 # Distributed k-means over all rows -------------------------------------------------

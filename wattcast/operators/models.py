@@ -23,6 +23,7 @@ from wattcast.kernels.kmeans import kmeans
 from wattcast.operators import clustering
 from wattcast.operators.frame import SCALED
 from wattcast.workers import ship_package
+from wattcast.operators.partitioning import spread
 
 SERIES_REGRESSORS = ("weather_cluster", "holiday_ind")
 PROFILE_REGRESSORS = tuple(f"acorn_value{i}" for i in range(1, 5))
@@ -176,7 +177,7 @@ def _fit_groups(rows: DataFrame, model_keys: Sequence[str], member_key: str | No
         rec.update(_model_record(_fit(segments, spec), spec))
         return pd.DataFrame([rec])
 
-    return data.groupBy(*keys).applyInPandas(fit_group, schema)
+    return spread(data, *keys).groupBy(*keys).applyInPandas(fit_group, schema)
 
 
 def _prediction_rows(pdf: pd.DataFrame, model_pdf: pd.DataFrame, member_key, spec, mode):
@@ -230,6 +231,7 @@ def _apply_models(rows: DataFrame, models: DataFrame, model_keys, member_key, sp
         result[value] = result[value].astype("float64")
         return result[names]
 
+    data, model_cols = spread(data, *keys), spread(model_cols, *keys)
     return data.groupBy(*keys).cogroup(model_cols.groupBy(*keys)).applyInPandas(run, out_schema)
 
 
@@ -287,4 +289,4 @@ def forecast_households(frame: DataFrame, spec: ModelSpec = ModelSpec(),
                              "energy_sum": test["energy_sum"],
                              "predicted": np.asarray(pred, dtype="float64")})
 
-    return data.groupBy("household_id").applyInPandas(run, schema)
+    return spread(data, "household_id").groupBy("household_id").applyInPandas(run, schema)

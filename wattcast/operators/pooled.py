@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from wattcast.kernels import sarima
 from wattcast.workers import ship_package
+from wattcast.operators.partitioning import spread
 
 POOLS_PER_CHUNK = 1000
 
@@ -43,7 +44,8 @@ def _sums(members: DataFrame, key: str, member_key: str, regressors: list[str],
             return pd.DataFrame({key: [], "vals": []})
         return pd.DataFrame({key: [pdf[key].iloc[0]], "vals": [np.asarray(vals, float).tolist()]})
 
-    contrib = members.groupBy(key, member_key).applyInPandas(per_member, schema)
+    contrib = spread(members, key, member_key).groupBy(key, member_key).applyInPandas(
+        per_member, schema)
     summed = (contrib.select(key, F.posexplode("vals").alias("pos", "v"))
                      .groupBy(key, "pos").agg(F.sum("v").alias("v")))
     out: dict = {}

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from wattcast.kernels.unit_root import adf_test, mackinnon_p
 from wattcast.workers import ship_package
+from wattcast.operators.partitioning import spread
 
 ADF_SCHEMA = ("household_id string, statistic double, p_value double, used_lag int, "
               "n_obs int, crit_1 double, crit_5 double, crit_10 double, best_aic double, "
@@ -44,7 +45,7 @@ def stationarity(frame: DataFrame, differenced: bool = False) -> DataFrame:
             "crit_5": r.crit_5, "crit_10": r.crit_10, "best_aic": r.best_aic, "status": r.status,
         }]).astype({"used_lag": "Int32", "n_obs": "Int32"})
 
-    return train.groupBy("household_id").applyInPandas(test, ADF_SCHEMA)
+    return spread(train, "household_id").groupBy("household_id").applyInPandas(test, ADF_SCHEMA)
 
 
 @F.pandas_udf(T.DoubleType())

@@ -29,17 +29,24 @@ def build_session(master: str | None = None, app_name: str = "wattcast",
     return builder.getOrCreate()
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Clusters set it to shared storage. Only when it is unset (a laptop or a
-    test) is a fresh local folder created and recorded in the session.
+    test) is a fresh local folder created, once per application, and made the
+    context's checkpoint folder; the setting itself cannot change at runtime.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="wattcast-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    return path.rstrip("/")
+    if path:
+        return path.rstrip("/")
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_DIRS:
+        _LOCAL_DIRS[app] = tempfile.mkdtemp(prefix="wattcast-")
+        spark.sparkContext.setCheckpointDir(_LOCAL_DIRS[app])
+    return _LOCAL_DIRS[app]
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
