@@ -4,8 +4,10 @@ The winner rule (latest ``received_at``, then largest ``delivery_id``) is a
 maximum, so merging is commutative and idempotent: the stored table is the
 per-key maximum over every valid delivery kept so far. Each batch appends
 only the rows that beat what is stored for their keys, in its own
-``batch_id`` partition; re-merging a batch replaces that partition, and
-merging batches in any order gives the same table. Invalid rows never touch
+``batch_id`` partitions; re-merging a batch replaces those partitions, and
+merging batches in any order gives the same table. Readings are also
+partitioned by calendar month, so a batch reads back only the stored months
+it touches, not the whole table. Invalid rows never touch
 the readings; they go to the quarantine partition of their batch.
 
 Daily totals are recomputed for the dates a batch touched, from the current
@@ -49,9 +51,16 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _write_partition(df: DataFrame, path: str) -> None:
+def _write_partition(df: DataFrame, path: str, *by: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id").parquet(path))
+       .partitionBy(*(by or ("batch_id",))).parquet(path))
+
+
+def _month(day: str = "day"):
+    return F.date_format(F.col(day), "yyyy-MM")
+
+
+_PARTITIONS = ["batch_id", "month"]
 
 
 class ReadingsStore:
@@ -69,10 +78,13 @@ class ReadingsStore:
     def quarantine_path(self) -> str:
         return f"{self.path}/quarantine"
 
-    def _stored(self, exclude_batch: int | None = None) -> DataFrame | None:
+    def _stored(self, exclude_batch: int | None = None,
+                months: list[str] | None = None) -> DataFrame | None:
         rows = _read(self.spark, self.rows_path)
         if rows is not None and exclude_batch is not None:
             rows = rows.filter(F.col("batch_id") != exclude_batch)
+        if rows is not None and months is not None:
+            rows = rows.filter(F.col("month").isin(months))
         return rows
 
     def current(self) -> DataFrame:
@@ -80,7 +92,7 @@ class ReadingsStore:
         rows = self._stored()
         if rows is None:
             return self.spark.createDataFrame([], _empty_schema())
-        return _winners(rows.drop("batch_id"))
+        return _winners(rows.drop(*_PARTITIONS))
 
     def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Merge one batch of raw deliveries; returns the batch's candidate winners.
@@ -102,21 +114,24 @@ class ReadingsStore:
             for c in ENERGY_STATS:
                 valid = valid.withColumn(c, nan_to_null(F.col(c)))
             candidates = _winners(valid)
-            stored = self._stored(exclude_batch=batch_id)
+            # Distinct months of one batch: bounded by the calendar, not by the data.
+            months = sorted(r[0] for r in candidates.select(_month()).distinct().collect())
+            stored = self._stored(exclude_batch=batch_id, months=months)
             if stored is None:
                 kept = candidates
             else:
                 keys = broadcast_if_small(candidates.select("household_id", "day"),
                                           BATCH_KEYS_MAX_ROWS)
-                held = _winners(stored.drop("batch_id").join(keys, ["household_id", "day"],
-                                                            "left_semi"))
+                held = _winners(stored.drop(*_PARTITIONS).join(keys, ["household_id", "day"],
+                                                               "left_semi"))
                 held = held.select("household_id", "day",
                                    F.struct(*_WINNER).alias("held"))
                 kept = (candidates.join(held, ["household_id", "day"], "left")
                         .filter(F.col("held").isNull() |
                                 (F.struct(*_WINNER) > F.col("held")))
                         .drop("held"))
-            _write_partition(kept.withColumn("batch_id", F.lit(batch_id)), self.rows_path)
+            _write_partition(kept.withColumn("batch_id", F.lit(batch_id))
+                                 .withColumn("month", _month()), self.rows_path, *_PARTITIONS)
             return candidates
         finally:
             checked.unpersist()
