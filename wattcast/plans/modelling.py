@@ -239,3 +239,12 @@ def pooled_forecast_holdout(spark: SparkSession, folder: str, out: str | None =
     rows = models.forecast_holdout(frames, fitted, model_keys=("pool_id",),
                                    member_key="member_order", spec=POOLED_SPEC)
     return rows.select("pool_id", "household_id", "day", "step", "energy_sum", "predicted")
+
+
+# Order selection ---------------------------------------------------------------------------
+
+def household_model_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Per household, the household model against simpler orders by AIC and BIC on the same rows."""
+    from wattcast.operators.selection import select_orders
+    clustered = clustering.with_weather_clusters(jobs.model_frame(spark, folder))
+    return select_orders(clustered, SPEC)
