@@ -102,5 +102,6 @@ def select_orders(frame: DataFrame, spec: ModelSpec = ModelSpec(),
     rank = F.when(usable, F.row_number().over(by_aic))
     return (scored.withColumn("aic_rank", rank)
                   .withColumn("chosen", F.coalesce(F.col("aic_rank") == 1, F.lit(False)))
-                  .select("household_id", "model", *ORDER_COLUMNS, "status", "n_resid", "n_params", "log_likelihood", "aic", "bic", "aic_rank",
-                          "chosen", "iterations"))
+                  .select("household_id", "model", *ORDER_COLUMNS, "status", "n_resid",
+                          "n_params", "log_likelihood", "aic", "bic", "aic_rank", "chosen",
+                          "iterations"))
