@@ -236,3 +236,22 @@ def test_shared_dir_falls_back_to_one_local_folder_when_unset():
     first = shared_dir(session)
     assert shared_dir(session) == first
     assert session.sparkContext.folder == first
+
+
+def test_grouped_model_stage_keeps_its_spread_partitions(spark):
+    from wattcast.operators import models
+    from wattcast.operators.partitioning import grouped_partitions
+
+    # A few made-up households, far smaller than any byte-based partition target.
+    rows = [(f"H{h}", i, float(i % 7), 0, 0, "train") for h in range(4) for i in range(40)]
+    df = spark.createDataFrame(rows, "household_id string, t int, energy_sum double, "
+                                     "weather_cluster int, holiday_ind int, split string")
+    df = df.withColumn("day", F.date_add(F.lit("2013-01-01").cast("date"), F.col("t")))
+    fitted = models.fit_models(df)
+    plan = fitted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "hashpartitioning(household_id#" in plan
+    assert f", {grouped_partitions(spark)}), REPARTITION_BY_NUM" in plan
+    fitted.collect()
+    final = fitted._jdf.queryExecution().executedPlan().toString()
+    assert "AQEShuffleRead coalesced" not in final
