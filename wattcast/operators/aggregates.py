@@ -95,6 +95,42 @@ def error_summary(df: DataFrame, keys: list[str]) -> DataFrame:
     return agg.withColumn("rmse", F.sqrt("mse"))
 
 
+def error_by_horizon(predictions: DataFrame) -> DataFrame:
+    """Held-out error per forecast step over all households: how accuracy decays with lead time.
+
+    Per step: rows, mean error (bias, actual minus forecast), mean absolute error, mean
+    squared error and its root. Only 29 or so keys, each combined on the map side first.
+    """
+    e = F.col("energy_sum") - F.col("predicted")
+    agg = (predictions.filter(F.col("predicted").isNotNull())
+                      .groupBy("step").agg(F.count(F.lit(1)).alias("n"), F.avg(e).alias("bias"),
+                                           F.avg(F.abs(e)).alias("mae"),
+                                           F.avg(e * e).alias("mse")))
+    return agg.withColumn("rmse", F.sqrt("mse"))
+
+
+def forecast_skill(predictions: DataFrame, frame: DataFrame) -> DataFrame:
+    """Per household, the model's held-out error against a naive forecast.
+
+    The naive forecast repeats the household's last training energy for every
+    test day. ``skill`` is 1 - mse / naive_mse: above 0 the model beats it,
+    NULL when the naive forecast is exact.
+    """
+    last = (frame.filter(F.col("split") == "train")
+                 .groupBy("household_id")
+                 .agg(F.max_by("energy_sum", "day").alias("last_train_energy")))
+    rows = predictions.filter(F.col("predicted").isNotNull()).join(last, "household_id")
+    e = F.col("energy_sum") - F.col("predicted")
+    naive = F.col("energy_sum") - F.col("last_train_energy")
+    agg = rows.groupBy("household_id").agg(
+        F.count(F.lit(1)).alias("n"), F.first("last_train_energy").alias("last_train_energy"),
+        F.avg(e * e).alias("mse"), F.avg(naive * naive).alias("naive_mse"))
+    return agg.select(
+        "household_id", "n", "last_train_energy", "mse", F.sqrt("mse").alias("rmse"),
+        "naive_mse", F.sqrt("naive_mse").alias("naive_rmse"),
+        F.when(F.col("naive_mse") > 0, 1 - F.col("mse") / F.col("naive_mse")).alias("skill"))
+
+
 def forecast_accuracy_by_segment(predictions: DataFrame, households: DataFrame) -> DataFrame:
     """Held-out error per fourth score; households without one form a NULL group."""
     seg = households.select("household_id", "acorn_value4")

@@ -161,6 +161,18 @@ def forecast_accuracy_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.forecast_accuracy_by_segment(pred, jobs.profiles(spark, folder))
 
 
+def forecast_error_by_horizon(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out forecast error per step ahead, over all households."""
+    pred = models.forecast_households(jobs.model_frame(spark, folder), SPEC)
+    return aggregates.error_by_horizon(pred)
+
+
+def forecast_skill(spark: SparkSession, folder: str) -> DataFrame:
+    """Per household, held-out error of the model against repeating the last training day."""
+    frame = jobs.model_frame(spark, folder)
+    return aggregates.forecast_skill(models.forecast_households(frame, SPEC), frame)
+
+
 def profiled_household_fit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """In-sample fit with the four scores as (static) regressors, beside the actuals."""
     out = _out(spark, out, "profiled_models")
