@@ -82,6 +82,21 @@ def test_models_table_one_row_per_household(clustered, fitted):
             assert r.status == "too_short"
 
 
+def test_household_model_ignores_row_order_and_other_households(clustered, fitted):
+    ok = [r.household_id for r in fitted.filter(F.col("status") == "ok")
+          .orderBy("household_id").limit(2).collect()]
+    alone = clustered.filter(F.col("household_id").isin(ok)).repartition(4).orderBy(F.rand(3))
+    again = {r.household_id: r for r in models.fit_models(alone).collect()}
+    stationarity_all = {r.household_id: r for r in stationarity.stationarity(clustered).collect()}
+    stationarity_alone = {r.household_id: r for r in stationarity.stationarity(alone).collect()}
+    for r in fitted.filter(F.col("household_id").isin(ok)).collect():
+        a = again[r.household_id]
+        assert (a.status, a.n_obs, a.iterations) == (r.status, r.n_obs, r.iterations)
+        assert a.ar == r.ar and a.seasonal_ar == r.seasonal_ar and a.ma == r.ma
+        assert a.beta == r.beta and a.intercept == r.intercept and a.sigma2 == r.sigma2
+        assert stationarity_alone[r.household_id] == stationarity_all[r.household_id]
+
+
 def test_forecast_ignores_test_energy(clustered, fitted):
     base = models.forecast_holdout(clustered, fitted).collect()
     changed = clustered.withColumn(
