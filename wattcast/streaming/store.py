@@ -87,9 +87,21 @@ class ReadingsStore:
             rows = rows.filter(F.col("month").isin(months))
         return rows
 
-    def current(self) -> DataFrame:
-        """One reading per household and date: the winner among all stored rows."""
-        rows = self._stored()
+    def current(self, days: DataFrame | None = None) -> DataFrame:
+        """One reading per household and date: the winner among all stored rows.
+
+        With ``days`` (a ``day`` column), only those dates: the stored months
+        they fall in are read and the other dates dropped before the winners
+        are chosen, which gives the same winners as filtering afterwards.
+        """
+        if days is None:
+            rows = self._stored()
+        else:
+            # Distinct months of the given days: bounded by the calendar, not by the data.
+            months = sorted(r[0] for r in days.select(_month()).distinct().collect())
+            rows = self._stored(months=months)
+            if rows is not None:
+                rows = rows.join(days.select("day"), "day", "left_semi")
         if rows is None:
             return self.spark.createDataFrame([], _empty_schema())
         return _winners(rows.drop(*_PARTITIONS))
@@ -146,7 +158,7 @@ class DailyTotalsStore:
 
     def update(self, readings: ReadingsStore, touched_days: DataFrame, batch_id: int) -> None:
         days = broadcast_if_small(touched_days.select("day").distinct(), DATE_DIMENSION_MAX_ROWS)
-        current = readings.current().join(days, "day", "left_semi")
+        current = readings.current(days)
         totals = daily_energy_totals(current).withColumn("batch_id", F.lit(batch_id))
         _write_partition(totals, self.path)
 
