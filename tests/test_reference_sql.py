@@ -49,6 +49,7 @@ CASES = {
     "series_tail": (jobs.series_tail, series_sql.SERIES_TAIL_SQL),
     "train_tail_window": (jobs.train_tail_window, series_sql.TRAIN_TAIL_WINDOW_SQL),
     "series_lengths": (jobs.series_lengths, series_sql.SERIES_LENGTHS_SQL),
+    "weekday_energy": (jobs.weekday_energy, aggregates.WEEKDAY_ENERGY_SQL),
 }
 
 

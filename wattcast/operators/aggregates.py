@@ -7,7 +7,7 @@ reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattcast.operators.frame import DAILY_MODEL_FRAME_CTE, FEATURES
@@ -29,6 +29,24 @@ def monthly_energy(readings: DataFrame) -> DataFrame:
     return agg.withColumn("mean_energy", F.col("total_energy") / F.col("days"))
 
 
+def weekday_energy(readings: DataFrame) -> DataFrame:
+    """Per household and weekday (1 Monday to 7 Sunday): days, total and mean energy.
+
+    ``weekday_index`` is the weekday's mean over the household's mean of all
+    its days, so 1.1 marks a weekday using 10% more than usual. The household
+    mean comes from the weekday totals (at most seven rows per household), not
+    from another pass over the readings.
+    """
+    weekday = ((F.dayofweek("day") + 5) % 7 + 1).alias("weekday")
+    agg = readings.groupBy("household_id", weekday).agg(
+        F.count(F.lit(1)).alias("days"), F.sum("energy_sum").alias("total_energy"))
+    household = Window.partitionBy("household_id")
+    overall = F.sum("total_energy").over(household) / F.sum("days").over(household)
+    mean = F.col("total_energy") / F.col("days")
+    return agg.select("household_id", "weekday", "days", "total_energy", mean.alias("mean_energy"),
+                      F.when(overall != 0, mean / overall).alias("weekday_index"))
+
+
 def segment_daily_energy(segmented: DataFrame) -> DataFrame:
     """Per fourth score and date, from readings carrying ``acorn_value4``."""
     agg = (segmented.filter(F.col("acorn_value4").isNotNull())
@@ -183,6 +201,19 @@ SELECT household_id, CAST(year(day) AS INT) AS year, CAST(month(day) AS INT) AS
 FROM readings GROUP BY household_id, year(day), month(day)
 """
 
+WEEKDAY_ENERGY_SQL = f"""
+WITH {READINGS_CTE},
+w AS (SELECT household_id, CAST(isodow(day) AS INT) AS weekday, count(*) AS days,
+             sum(energy_sum) AS total_energy
+      FROM readings GROUP BY household_id, isodow(day))
+SELECT household_id, weekday, days, total_energy, total_energy / days AS mean_energy,
+       CASE WHEN sum(total_energy) OVER (PARTITION BY household_id) = 0 THEN NULL
+            ELSE (total_energy / days) / (sum(total_energy) OVER (PARTITION BY household_id)
+                                          / sum(days) OVER (PARTITION BY household_id)) END
+         AS weekday_index
+FROM w
+"""
+
 SEGMENT_DAILY_ENERGY_SQL = f"""
 WITH {READINGS_CTE}, {HOUSEHOLDS_CTE}
 SELECT p.acorn_value4, r.day, count(*) AS households, sum(r.energy_sum) AS total_energy,
