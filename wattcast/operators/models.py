@@ -74,7 +74,7 @@ MODEL_COLUMNS = ["regressors", "beta", "ar", "seasonal_ar", "ma", "intercept", "
                  "log_likelihood", "n_obs", "status"]
 
 
-def _segments(pdf: pd.DataFrame, member_key: str | None, spec: ModelSpec):
+def series_segments(pdf: pd.DataFrame, member_key: str | None, spec: ModelSpec):
     """Split a group's rows into per-member series, each sorted by day."""
     groups = [pdf] if member_key is None else [g for _, g in pdf.groupby(member_key, sort=True)]
     out = []
@@ -170,7 +170,7 @@ def _fit_groups(rows: DataFrame, model_keys: Sequence[str], member_key: str | No
     schema = T.StructType(_group_schema(rows, keys) + extra + MODEL_FIELDS)
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        segments = _segments(pdf[pdf["split"] == "train"], member_key, spec)
+        segments = series_segments(pdf[pdf["split"] == "train"], member_key, spec)
         rec = {k: pdf[k].iloc[0] for k in keys}
         if member_key:
             rec["members"] = len(segments)
@@ -181,7 +181,7 @@ def _fit_groups(rows: DataFrame, model_keys: Sequence[str], member_key: str | No
 
 
 def _prediction_rows(pdf: pd.DataFrame, model_pdf: pd.DataFrame, member_key, spec, mode):
-    segments_all = _segments(pdf, member_key, spec)
+    segments_all = series_segments(pdf, member_key, spec)
     model = _model_from_record(model_pdf.iloc[0], spec) if len(model_pdf) else None
     usable = model is not None and model.status in ("ok", "not_converged")
     out = []
@@ -276,7 +276,7 @@ def forecast_households(frame: DataFrame, spec: ModelSpec = ModelSpec(),
         pdf = pdf.sort_values("day", kind="stable").reset_index(drop=True)
         labels = kmeans(pdf[SCALED].to_numpy(dtype=float), k, n_init, max_iter, seed).labels
         pdf = pdf.assign(weather_cluster=labels.astype("int32"))
-        segs = _segments(pdf[pdf["split"] == "train"], None, spec)
+        segs = series_segments(pdf[pdf["split"] == "train"], None, spec)
         model = _fit(segs, spec) if segs else None
         test = pdf[pdf["split"] == "test"]
         usable = model is not None and model.status in ("ok", "not_converged")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattcast.kernels import sarima
-from wattcast.operators.models import ModelSpec, _segments
+from wattcast.operators.models import ModelSpec, series_segments
 from wattcast.operators.partitioning import spread
 from wattcast.workers import ship_package
 
@@ -75,7 +75,7 @@ def select_orders(frame: DataFrame, spec: ModelSpec = ModelSpec(),
     train = frame.filter(F.col("split") == "train").select(*cols)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        segments = _segments(pdf, None, spec)
+        segments = series_segments(pdf, None, spec)
         segment = segments[0][1]
         rows = []
         for o, fit in fit_candidates(segment, orders, len(spec.regressors), spec.max_iter):
