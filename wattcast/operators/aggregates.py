@@ -47,6 +47,27 @@ def weekday_energy(readings: DataFrame) -> DataFrame:
                       F.when(overall != 0, mean / overall).alias("weekday_index"))
 
 
+# Width, in degrees, of the maximum-temperature bands of the energy-temperature curve.
+TEMPERATURE_BAND = 2.0
+
+
+def temperature_band_energy(readings_weather: DataFrame,
+                            width: float = TEMPERATURE_BAND) -> DataFrame:
+    """Energy-temperature curve: per band of maximum temperature, mean daily energy.
+
+    A band is [band_low, band_low + width). Per band: household-days, distinct
+    households, total and mean energy. Few bands, each combined map-side first.
+    """
+    low = (F.floor(F.col("temperature_max") / F.lit(width)) * F.lit(width)).alias("band_low")
+    agg = readings_weather.groupBy(low).agg(
+        F.count(F.lit(1)).alias("household_days"),
+        F.countDistinct("household_id").alias("households"),
+        F.sum("energy_sum").alias("total_energy"))
+    return agg.select("band_low", (F.col("band_low") + F.lit(width)).alias("band_high"),
+                      "household_days", "households", "total_energy",
+                      (F.col("total_energy") / F.col("household_days")).alias("mean_energy"))
+
+
 def segment_daily_energy(segmented: DataFrame) -> DataFrame:
     """Per fourth score and date, from readings carrying ``acorn_value4``."""
     agg = (segmented.filter(F.col("acorn_value4").isNotNull())
@@ -214,6 +235,17 @@ SELECT household_id, weekday, days, total_energy, total_energy / days AS mean_en
 FROM w
 """
 
+TEMPERATURE_BAND_ENERGY_SQL = f"""
+WITH {READINGS_CTE}, {WEATHER_CTE},
+b AS (SELECT r.household_id, r.energy_sum,
+             floor(w.temperature_max / {TEMPERATURE_BAND}) * {TEMPERATURE_BAND} AS band_low
+      FROM readings r JOIN weather w ON r.day = w.day)
+SELECT band_low, band_low + {TEMPERATURE_BAND} AS band_high, count(*) AS household_days,
+       count(DISTINCT household_id) AS households, sum(energy_sum) AS total_energy,
+       sum(energy_sum) / count(*) AS mean_energy
+FROM b GROUP BY band_low
+"""
+
 SEGMENT_DAILY_ENERGY_SQL = f"""
 WITH {READINGS_CTE}, {HOUSEHOLDS_CTE}
 SELECT p.acorn_value4, r.day, count(*) AS households, sum(r.energy_sum) AS total_energy,

@@ -164,6 +164,12 @@ def energy_vs_temperature(spark: SparkSession, folder: str) -> DataFrame:
     return reports.energy_vs_temperature(rw)
 
 
+def temperature_band_energy(spark: SparkSession, folder: str) -> DataFrame:
+    rw = joins.readings_with_weather(readings(spark, folder), weather(spark, folder),
+                                     measures=["temperature_max"])
+    return aggregates.temperature_band_energy(rw)
+
+
 def readings_with_holidays(spark: SparkSession, folder: str) -> DataFrame:
     return joins.readings_with_holidays(readings(spark, folder), holidays(spark, folder))
 
