@@ -66,3 +66,16 @@ def test_daily_totals_follow_the_merges(spark, raw, tmp_path):
     for day, r in want.items():
         assert got[day].households == r.households
         assert got[day].total_energy == pytest.approx(r.total_energy, rel=1e-12)
+
+
+def test_compacted_store_keeps_the_winners_and_takes_new_batches(spark, raw, tmp_path):
+    cols = ["household_id", "day", "energy_sum", "received_at", "delivery_id"]
+    batches = _batches(raw)
+    store = ReadingsStore(spark, str(tmp_path / "store"))
+    for i, b in enumerate(batches[:2]):
+        store.merge(b, i)
+    compacted = store.compact_into(str(tmp_path / "compacted"))
+    assert _rows(compacted.current(), cols) == _rows(store.current(), cols)
+    assert spark.read.parquet(compacted.rows_path).count() == store.current().count()
+    compacted.merge(batches[2], 2)
+    assert _rows(compacted.current(), cols) == _rows(clean_meter_days(raw), cols)

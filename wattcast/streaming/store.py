@@ -106,6 +106,20 @@ class ReadingsStore:
             return self.spark.createDataFrame([], _empty_schema())
         return _winners(rows.drop(*_PARTITIONS))
 
+    def compact_into(self, target: str, batch_id: int = 0) -> "ReadingsStore":
+        """Write the current winners as a new store at ``target``, one row per key.
+
+        After many batches a store holds every row that once won; reads pay
+        for all of them. The compacted store holds only the winners, under one
+        ``batch_id`` (merge later batches with higher ids), and this store is
+        left as it is, so readers switch paths when the write has finished.
+        The quarantine is not carried over.
+        """
+        compacted = ReadingsStore(self.spark, target)
+        rows = self.current().withColumn("batch_id", F.lit(batch_id)).withColumn("month", _month())
+        _write_partition(rows, compacted.rows_path, *_PARTITIONS)
+        return compacted
+
     def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Merge one batch of raw deliveries; returns the batch's candidate winners.
 
