@@ -140,9 +140,11 @@ class ReadingsStore:
             for c in ENERGY_STATS:
                 valid = valid.withColumn(c, nan_to_null(F.col(c)))
             candidates = _winners(valid)
-            # Distinct months of one batch: bounded by the calendar, not by the data.
-            months = sorted(r[0] for r in candidates.select(_month()).distinct().collect())
-            stored = self._stored(exclude_batch=batch_id, months=months)
+            stored = self._stored(exclude_batch=batch_id)
+            if stored is not None:
+                # Distinct months of one batch: bounded by the calendar, not by the data.
+                months = sorted(r[0] for r in candidates.select(_month()).distinct().collect())
+                stored = stored.filter(F.col("month").isin(months))
             if stored is None:
                 kept = candidates
             else:
