@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattcast.operators import aggregates, clustering, diagnostics, models, reports, stationarity
-from wattcast.operators.frame import POOL_MEMBER, SCALED
+from wattcast.operators.frame import POOL_MEMBER
 from wattcast.operators.joins import PROFILE_MAX_ROWS, SEGMENTS, broadcast_if_small
 from wattcast.plans import jobs
 from wattcast.session import run_dir

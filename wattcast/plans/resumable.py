@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattcast.operators import clustering, ingest, models
 from wattcast.operators.frame import build_model_frame
