@@ -50,6 +50,7 @@ CASES = {
     "train_tail_window": (jobs.train_tail_window, series_sql.TRAIN_TAIL_WINDOW_SQL),
     "series_lengths": (jobs.series_lengths, series_sql.SERIES_LENGTHS_SQL),
     "weekday_energy": (jobs.weekday_energy, aggregates.WEEKDAY_ENERGY_SQL),
+    "energy_percentiles": (jobs.energy_percentiles, aggregates.ENERGY_PERCENTILES_SQL),
     "temperature_band_energy": (jobs.temperature_band_energy,
                                 aggregates.TEMPERATURE_BAND_ENERGY_SQL),
 }

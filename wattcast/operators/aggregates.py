@@ -68,6 +68,22 @@ def temperature_band_energy(readings_weather: DataFrame,
                       (F.col("total_energy") / F.col("household_days")).alias("mean_energy"))
 
 
+def energy_percentiles(readings: DataFrame) -> DataFrame:
+    """Per household: baseload (5th percentile of daily energy), median and 95th percentile.
+
+    Exact percentiles with linear interpolation between ranks. Each household
+    has at most one clean reading per day, so every group is bounded by the
+    calendar. ``peak_to_base`` is p95 over p05, NULL when the baseload is 0.
+    """
+    agg = readings.filter(F.col("energy_sum").isNotNull()).groupBy("household_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.percentile("energy_sum", [0.05, 0.5, 0.95]).alias("q"))
+    p05, p95 = F.col("q")[0], F.col("q")[2]
+    return agg.select("household_id", "days", p05.alias("p05_energy"),
+                      F.col("q")[1].alias("median_energy"), p95.alias("p95_energy"),
+                      F.when(p05 > 0, p95 / p05).alias("peak_to_base"))
+
+
 def segment_daily_energy(segmented: DataFrame) -> DataFrame:
     """Per fourth score and date, from readings carrying ``acorn_value4``."""
     agg = (segmented.filter(F.col("acorn_value4").isNotNull())
@@ -246,6 +262,18 @@ SELECT band_low, band_low + {TEMPERATURE_BAND} AS band_high, count(*) AS househo
 FROM b GROUP BY band_low
 """
 
+ENERGY_PERCENTILES_SQL = f"""
+WITH {READINGS_CTE},
+q AS (SELECT household_id, count(*) AS days,
+             quantile_cont(energy_sum, 0.05) AS p05_energy,
+             quantile_cont(energy_sum, 0.5) AS median_energy,
+             quantile_cont(energy_sum, 0.95) AS p95_energy
+      FROM readings WHERE energy_sum IS NOT NULL GROUP BY household_id)
+SELECT household_id, days, p05_energy, median_energy, p95_energy,
+       CASE WHEN p05_energy > 0 THEN p95_energy / p05_energy END AS peak_to_base
+FROM q
+"""
+
 SEGMENT_DAILY_ENERGY_SQL = f"""
 WITH {READINGS_CTE}, {HOUSEHOLDS_CTE}
 SELECT p.acorn_value4, r.day, count(*) AS households, sum(r.energy_sum) AS total_energy,

@@ -138,6 +138,10 @@ def weekday_energy(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.weekday_energy(readings(spark, folder))
 
 
+def energy_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return aggregates.energy_percentiles(readings(spark, folder))
+
+
 def segment_daily_energy(spark: SparkSession, folder: str) -> DataFrame:
     seg = (readings(spark, folder).select("household_id", "day", "energy_sum")
            .join(profiles(spark, folder).select("household_id", "acorn_value4"), "household_id"))
