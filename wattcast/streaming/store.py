@@ -17,6 +17,7 @@ is the one of the latest batch that touched it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -126,6 +127,7 @@ class ReadingsStore:
         A candidate replaces the stored reading only if it wins over it.
         """
         checked = validate_meter_rows(batch).persist()
+        candidates = None
         try:
             rejects = (checked.filter(F.col("reason").isNotNull())
                        .dropDuplicates(["delivery_id"])
@@ -139,7 +141,8 @@ class ReadingsStore:
                      .select("household_id", "day", *_PAYLOAD, *_WINNER))
             for c in ENERGY_STATS:
                 valid = valid.withColumn(c, nan_to_null(F.col(c)))
-            candidates = _winners(valid)
+            # Read up to three times below (months, key count, the write): kept for the merge.
+            candidates = _winners(valid).persist(StorageLevel.MEMORY_AND_DISK)
             stored = self._stored(exclude_batch=batch_id)
             if stored is not None:
                 # Distinct months of one batch: bounded by the calendar, not by the data.
@@ -163,6 +166,8 @@ class ReadingsStore:
             return candidates
         finally:
             checked.unpersist()
+            if candidates is not None:
+                candidates.unpersist()
 
 
 class DailyTotalsStore:
