@@ -22,14 +22,17 @@ def tables(spark):
     """Made-up forecasts and frames: normal households, a missing forecast, an exact naive one."""
     rng = np.random.default_rng(5)
     frame, pred = [], []
-    for h, flat in (("A", False), ("B", False), ("C", True)):
-        for i in range(10):
+    # (household, train rows, test steps, flat): F wraps past a week, E is shorter than one.
+    for h, n_train, steps, flat in (("A", 10, 5, False), ("B", 10, 5, False), ("C", 10, 5, True),
+                                    ("E", 4, 9, False), ("F", 8, 9, False)):
+        for i in range(n_train):
             frame.append((h, _day(i), 3.0 if flat else float(rng.normal(5, 1)), "train"))
-        for step in range(1, 6):
+        for step in range(1, steps + 1):
             actual = 3.0 if flat else float(rng.normal(5, 1))
-            frame.append((h, _day(9 + step), actual, "test"))
+            day = _day(n_train - 1 + step)
+            frame.append((h, day, actual, "test"))
             predicted = None if (h == "B" and step == 2) else actual + float(rng.normal(0, .5))
-            pred.append((h, _day(9 + step), step, actual, predicted))
+            pred.append((h, day, step, actual, predicted))
     # A household with forecasts but no training rows has no naive forecast.
     pred.append(("D", _day(10), 1, 4.0, 4.5))
     frame_df = spark.createDataFrame(frame, "household_id string, day date, energy_sum double, "
@@ -60,6 +63,7 @@ def test_forecast_skill_equals_brute_force(tables):
     got = aggregates.forecast_skill(pred_df, frame_df).toPandas().set_index("household_id")
     train = frame[frame["split"] == "train"].sort_values("day")
     last = train.groupby("household_id")["energy_sum"].last()
+    series = {h: g["energy_sum"].to_list() for h, g in train.groupby("household_id")}
     p = pred.dropna(subset=["predicted"])
     p = p[p["household_id"].isin(last.index)]
     assert sorted(got.index) == sorted(p["household_id"].unique())
@@ -75,3 +79,16 @@ def test_forecast_skill_equals_brute_force(tables):
         else:
             assert pd.isna(row["skill"])
     assert pd.isna(got.loc["C", "skill"])
+    for h, g in p.groupby("household_id"):
+        y, row = series[h], got.loc[h]
+        if len(y) < 7:
+            assert pd.isna(row["weekly_naive_mse"]) and pd.isna(row["weekly_skill"])
+            continue
+        week = y[-7:]
+        weekly = ((g["energy_sum"] - [week[(s - 1) % 7] for s in g["step"]]) ** 2).mean()
+        assert row["weekly_naive_mse"] == pytest.approx(weekly, rel=1e-12, abs=1e-15)
+        mse = ((g["energy_sum"] - g["predicted"]) ** 2).mean()
+        if weekly > 0:
+            assert row["weekly_skill"] == pytest.approx(1 - mse / weekly, rel=1e-12)
+        else:
+            assert pd.isna(row["weekly_skill"])

@@ -164,26 +164,44 @@ def error_by_horizon(predictions: DataFrame) -> DataFrame:
     return agg.withColumn("rmse", F.sqrt("mse"))
 
 
-def forecast_skill(predictions: DataFrame, frame: DataFrame) -> DataFrame:
-    """Per household, the model's held-out error against a naive forecast.
+def forecast_skill(predictions: DataFrame, frame: DataFrame, season: int = 7) -> DataFrame:
+    """Per household, the model's held-out error against two naive forecasts.
 
     The naive forecast repeats the household's last training energy for every
-    test day. ``skill`` is 1 - mse / naive_mse: above 0 the model beats it,
-    NULL when the naive forecast is exact.
+    test day; the seasonal naive one repeats its last ``season`` training days
+    in turn (step h takes the training row ``season - (h - 1) % season`` from
+    the end), and is NULL for a household with fewer training rows. ``skill``
+    is 1 - mse / naive_mse and ``weekly_skill`` 1 - mse / weekly_naive_mse:
+    above 0 the model beats that forecast; NULL when it is exact.
     """
-    last = (frame.filter(F.col("split") == "train")
-                 .groupBy("household_id")
-                 .agg(F.max_by("energy_sum", "day").alias("last_train_energy")))
-    rows = predictions.filter(F.col("predicted").isNotNull()).join(last, "household_id")
+    back = F.row_number().over(Window.partitionBy("household_id").orderBy(F.col("day").desc()))
+    tail = (frame.filter(F.col("split") == "train")
+                 .select("household_id", "energy_sum", back.alias("back"))
+                 .filter(F.col("back") <= season))
+    ends = tail.groupBy("household_id").agg(
+        F.min_by("energy_sum", "back").alias("last_train_energy"),
+        F.count(F.lit(1)).alias("tail_rows"))
+    season_rows = tail.select("household_id", F.col("back").alias("season_back"),
+                              F.col("energy_sum").alias("season_energy"))
+    rows = (predictions.filter(F.col("predicted").isNotNull())
+                       .join(ends, "household_id")
+                       .withColumn("season_back", season - (F.col("step") - 1) % season)
+                       .join(season_rows, ["household_id", "season_back"], "left"))
     e = F.col("energy_sum") - F.col("predicted")
     naive = F.col("energy_sum") - F.col("last_train_energy")
+    seasonal = F.col("energy_sum") - F.col("season_energy")
     agg = rows.groupBy("household_id").agg(
         F.count(F.lit(1)).alias("n"), F.first("last_train_energy").alias("last_train_energy"),
-        F.avg(e * e).alias("mse"), F.avg(naive * naive).alias("naive_mse"))
+        F.first("tail_rows").alias("tail_rows"),
+        F.avg(e * e).alias("mse"), F.avg(naive * naive).alias("naive_mse"),
+        F.avg(seasonal * seasonal).alias("weekly_mse"))
+    weekly = F.when(F.col("tail_rows") == season, F.col("weekly_mse"))
     return agg.select(
         "household_id", "n", "last_train_energy", "mse", F.sqrt("mse").alias("rmse"),
         "naive_mse", F.sqrt("naive_mse").alias("naive_rmse"),
-        F.when(F.col("naive_mse") > 0, 1 - F.col("mse") / F.col("naive_mse")).alias("skill"))
+        F.when(F.col("naive_mse") > 0, 1 - F.col("mse") / F.col("naive_mse")).alias("skill"),
+        weekly.alias("weekly_naive_mse"),
+        F.when(weekly > 0, 1 - F.col("mse") / weekly).alias("weekly_skill"))
 
 
 def forecast_accuracy_by_segment(predictions: DataFrame, households: DataFrame) -> DataFrame:
