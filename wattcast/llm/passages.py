@@ -26,7 +26,7 @@ PHRASE_WORDS, ANCHOR_WORDS = 13, 4
 STRETCH = 32
 #: An anchor in more stretches than this is routed phrase by phrase, so no shard holds all of them.
 HOT_ANCHOR = 2_000
-SHARD_STRETCHES = 40_000
+SHARD_STRETCHES, AUTOMATON_STRETCHES = 40_000, 200
 #: Documents whose ranges are sent to every task; beyond this the texts are joined by shuffle.
 RANGES_MAX_ROWS = 400_000
 RANGES = "doc_id long, ranges array<int>"
@@ -147,26 +147,35 @@ def stretches(docs: DataFrame, ranges: DataFrame) -> DataFrame:
 def locate(shard: pd.DataFrame) -> pd.DataFrame:
     """For each stretch of a shard, the first document that holds each of its phrases.
 
-    Words become single characters, so the automaton compares whole words, exactly. Stretches are
-    entered from the last document to the first, and so each phrase keeps its first document.
+    A shard's routes are spread over small automata, which stay in the processor's cache.
     """
-    letters: dict[str, str] = {}
-
-    def letter(word: str) -> str:
-        known = letters.get(word)
-        if known is None:
-            known = letters[word] = chr(len(letters) + 1)
-        return known
-
-    spelled = ["".join(map(letter, words_.split(" "))) for words_ in shard.words]
+    shard = shard.sort_values("route", kind="stable")
+    opens = np.flatnonzero(np.diff(shard.route.to_numpy(), prepend=shard.route.iat[0] - 1))
+    cuts = [0]
+    for at in [*opens.tolist(), len(shard)]:
+        if at - cuts[-1] >= AUTOMATON_STRETCHES or at == len(shard):
+            cuts.append(at)
+    texts, documents = shard.words.tolist(), shard["first"].tolist()
+    firsts = [one for a, b in zip(cuts, cuts[1:]) for one in occurrences(texts[a:b], documents[a:b])]
+    return pd.DataFrame({"route": shard.route, "stretch": shard.stretch, "firsts": firsts})
+
+
+def occurrences(texts: list[str], documents: list[int]) -> list[list[int]]:
+    """Stream texts through an automaton of all their phrases: each phrase's first document.
+
+    Words become single characters, so the automaton compares whole words, exactly. Texts are entered
+    from the last document to the first, and so each phrase keeps its first document.
+    """
+    split = [text.split(" ") for text in texts]
+    letters = {word: chr(number) for number, word in enumerate({word for one in split for word in one}, 1)}
+    spelled = ["".join(map(letters.__getitem__, one)) for one in split]
     automaton = ahocorasick.Automaton()
-    for at in np.argsort(-shard["first"].to_numpy(), kind="stable").tolist():
-        text, first = spelled[at], int(shard["first"].iat[at])
+    for at in sorted(range(len(texts)), key=documents.__getitem__, reverse=True):
+        text, first = spelled[at], documents[at]
         for i in range(len(text) - PHRASE_WORDS + 1):
             automaton.add_word(text[i:i + PHRASE_WORDS], first)
     automaton.make_automaton()
-    return pd.DataFrame({"route": shard.route, "stretch": shard.stretch,
-                         "firsts": [[first for _, first in automaton.iter(text)] for text in spelled]})
+    return [[first for _, first in automaton.iter(text)] for text in spelled]
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:

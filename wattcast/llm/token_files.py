@@ -8,6 +8,7 @@ groups that cannot hold a wanted document.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -22,9 +23,11 @@ from wattcast.session import run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 #: Pieces of text whose ids a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 250_000
+#: How a byte-level vocabulary shows the space before a word.
+SPACE = "\u0120"
 WRITE_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
-                 "orc.row.index.stride": "1000", "compression": "zstd"}
+                 "orc.row.index.stride": "1000", "compression": "snappy"}
 
 
 class PieceEncoder:
@@ -39,47 +42,45 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes | None] = {}
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, np.uint32).tobytes() for one in encoded]
-
-    def learn(self, pieces: set[str]) -> None:
-        """Remember the ids of pieces, each with the space before it; None marks an unsafe piece."""
-        known = self.known
-        stems = {p[:-1] if p[-1:] in ".,|" and p[:-1].isalpha() else p for p in pieces}
-        new = [p for p in stems if p not in known and p and not p[0].isspace()]
-        known.update(zip(new, self.ids([" " + p for p in new])))
-        for piece in pieces:
-            if piece not in known:
-                known[piece] = (known[piece[:-1]] + self.mark(piece[-1])
-                                if piece and not piece[0].isspace() else None)
-
-    def mark(self, sign: str) -> bytes:
-        key = "\n" + sign
-        if key not in self.known:
-            self.known[key] = self.ids([sign])[0]
-        return self.known[key]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+        self.known: dict[str, bytes | bool] = {}
+
+    def ids(self, text: str) -> bytes:
+        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def part(self, shown: str) -> bytes:
+        """The ids of one part that the tokenizer never joins to its neighbours."""
+        return packed([token.id for token in self.tokenizer.model.tokenize(shown)])
+
+    def learn(self, piece: str) -> bytes | bool:
+        """Remember and return the ids of a piece with the space before it; False if it isn't safe."""
+        if not piece or piece[0].isspace():
+            found = False
+        elif piece.isascii() and piece.isalpha():
+            found = self.part(SPACE + piece)
+        elif piece[-1] in ".,|" and piece[:-1].isalpha():
+            found = (self.known.get(piece[:-1]) or self.learn(piece[:-1])) + self.part(piece[-1])
+        elif "<" in piece:
+            found = self.ids(" " + piece)
+        else:
+            found = b"".join(self.part(shown) for shown, _ in
+                             self.tokenizer.pre_tokenizer.pre_tokenize_str(" " + piece))
+        self.known[piece] = found
+        return found
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED_PIECES:
             self.known.clear()
-        known = self.known
-        split = [text.split(" ") for text in texts]
-        heads = self.ids([pieces[0] for pieces in split])
-        unseen = set()
-        for pieces in split:
-            unseen.update(pieces[1:])
-        unseen.difference_update(known.keys())
-        if unseen:
-            self.learn(unseen)
-        out = []
-        for text, head, pieces in zip(texts, heads, split):
-            found = list(map(known.__getitem__, pieces[1:]))
-            out.append(self.ids([text])[0] if None in found else head + b"".join(found))
-        return out
+        pieces = text.split(" ")
+        found = list(map(self.known.get, pieces))
+        found[0] = self.ids(pieces[0])
+        if None in found:
+            found = [self.learn(piece) if ids is None else ids for piece, ids in zip(pieces, found)]
+        return self.ids(text) if False in found else b"".join(found)
+
+
+def packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
 
 
 def encoded(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
@@ -91,7 +92,7 @@ def encoded(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
                                lambda: PieceEncoder(definition.value))
         end = np.uint32(end_id).tobytes()
         for batch in blocks(batches):
-            found = encoder.encode(batch.column(1).fill_null("").to_pylist())
+            found = [encoder.encode(text) for text in batch.column(1).fill_null("").to_pylist()]
             counts = np.array([len(one) // 4 + 1 for one in found])
             ids = np.frombuffer(end.join(found) + end, np.int32)
             yield pa.record_batch([batch.column(0), lists(ids, counts, pa.int32())], ["doc_id", "ids"])
