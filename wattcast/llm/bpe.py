@@ -26,7 +26,6 @@ from wattcast.llm.lexicon import Lexicon, compile_lexicon
 
 TOKENIZER = "word_bpe_49k.json"
 LEXICON_WORDS = 40_000
-WORD_END = "</w>"
 #: Merged words that a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
 SPACE, LETTER, DIGIT, OTHER = range(4)
@@ -40,33 +39,15 @@ def byte_letters() -> list[str]:
 
 
 class Merger:
-    """Encodes single words by merging pairs in the order of the tokenizer's merge list."""
+    """Encodes single words exactly, merging pairs in the order of the tokenizer's merge list."""
 
-    def __init__(self, definition: str) -> None:
-        model = json.loads(definition)["model"]
-        self.vocabulary = model["vocab"]
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
         self.letters = byte_letters()
 
     def ids(self, word: str) -> tuple[int, ...]:
-        parts = [self.letters[b] for b in word.encode()]
-        parts[-1] += WORD_END
-        last = len(self.ranks)
-        while len(parts) > 1:
-            ranks = [self.ranks.get(pair, last) for pair in zip(parts, parts[1:])]
-            best = min(ranks)
-            if best == last:
-                break
-            merged, i = [], 0
-            while i < len(parts):
-                if i < len(ranks) and ranks[i] == best:
-                    merged.append(parts[i] + parts[i + 1])
-                    i += 2
-                else:
-                    merged.append(parts[i])
-                    i += 1
-            parts = merged
-        return tuple(self.vocabulary[part] for part in parts)
+        shown = word if word.isascii() and word.isprintable() else "".join([self.letters[b] for b in word.encode()])
+        return tuple([token.id for token in self.tokenizer.model.tokenize(shown)])
 
 
 def character_kinds() -> np.ndarray:
@@ -84,10 +65,10 @@ class WordEncoder:
     """Encodes batches of texts: a lexicon's words by automaton, all others by merging."""
 
     def __init__(self, definition: str, compiled: bytes, ordered: list[str]) -> None:
-        self.merger = Merger(definition)
         self.whole = Tokenizer.from_str(definition)
         self.whole.no_truncation()
         self.whole.no_padding()
+        self.merger = Merger(self.whole)
         self.special = [one["content"] for one in json.loads(definition)["added_tokens"]]
         self.kinds = character_kinds()
         self.lexicon = Lexicon(compiled)
@@ -168,9 +149,9 @@ class WordEncoder:
 
 
 def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
-    """The corpus's most frequent runs of letters, counted over all documents, and single signs."""
-    words = F.explode(F.split(F.lower("text"), r"\P{L}+"))
-    top = (docs.select(words.alias("word")).where("word != ''").groupBy("word").count()
+    """The corpus's most frequent words between spaces, counted over all documents, and single signs."""
+    words = F.explode(F.split(F.lower("text"), " "))
+    top = (docs.select(words.alias("word")).groupBy("word").count().where(F.col("word").rlike(r"^\p{L}+$"))
            .orderBy(F.desc("count"), "word").limit(most).collect())
     return [row.word for row in top] + list(string.punctuation + string.digits)
 

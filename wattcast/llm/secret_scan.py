@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.llm.common import blocks, map_arrow, runs, table, utf8, word_hashes
+from wattcast.llm.common import blocks, map_arrow, runs, table, utf8, word_hashes, written
 from wattcast.llm.crf import Crf, feature
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -28,7 +28,7 @@ KINDS = ("assign", "access", "hex", "learned")
 #: The same patterns in one, to find texts worth learning from.
 ANY_SECRET = (r"""AKIA[A-Z0-9]{16}|[0-9a-f]{24}|(?i:password|passwd|secret|token|api_?key)["']? *[:=]""")
 #: Documents drawn to learn from, and how many with and without secrets are used at most.
-DRAWN, LEARNED_FROM = 40_000, 1_200
+DRAWN, LEARNED_FROM = 10_000, 400
 OUTSIDE, BEGIN, INSIDE = range(3)
 REDACTED = "[secret]"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -97,7 +97,7 @@ def fit(docs: DataFrame) -> Crf | None:
     share = min(1.0, DRAWN / max(docs.count(), 1))
     drawn = docs.where("text is not null").where(
         F.pmod(F.xxhash64("doc_id", F.lit("secrets")), F.lit(1 << 20)) < share * (1 << 20))
-    marked = drawn.select("doc_id", "text", F.col("text").rlike(ANY_SECRET).alias("marked"))
+    marked = written(drawn.select("doc_id", "text", F.col("text").rlike(ANY_SECRET).alias("marked")), "drawn")
     rows = [row.text for side in ("marked", "not marked")
             for row in marked.where(side).orderBy(F.xxhash64("doc_id"), "text").limit(LEARNED_FROM).collect()]
     data, offsets = utf8(pa.array(rows, pa.string()))
