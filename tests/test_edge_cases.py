@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from wattcast.functions.columns import local_day_of, parse_day_text
 from wattcast.operators import frame, ingest, joins, series
+from wattcast.session import is_local
 from wattcast.sources.csv import read_csv_by_name, write_csv
 from wattcast.sources.tables import METER_DAYS, WEATHER_DAYS, WEATHER_MEASURES
 
@@ -255,3 +256,21 @@ def test_grouped_model_stage_keeps_its_spread_partitions(spark):
     fitted.collect()
     final = fitted._jdf.queryExecution().executedPlan().toString()
     assert "AQEShuffleRead coalesced" not in final
+
+
+def test_white_space_around_a_day_is_ignored(spark):
+    rows = spark.createDataFrame([("\t2013-06-07 \n",), (" 2013-6-7",), ("2013 -06-07",)], "day string")
+    assert [str(r.d) for r in rows.select(parse_day_text(F.col("day")).alias("d")).collect()] == [
+        "2013-06-07", "2013-06-07", "None"]
+
+
+def test_csv_keeps_spaces_quotes_and_line_breaks(spark, scratch):
+    rows = [(" H1 ", 1.5), ('a"b,c', 2.0), ("two\nlines", 3.0)]
+    frame = spark.createDataFrame(rows, "household_id string, energy_sum double")
+    write_csv(frame, f"{scratch}/export")
+    assert sorted(map(tuple, read_csv_by_name(spark, f"{scratch}/export", frame.schema).collect())) == sorted(rows)
+
+
+def test_only_a_local_master_falls_back_to_a_local_folder():
+    assert is_local("local") and is_local("local[8]")
+    assert not any(map(is_local, ["local-cluster[2,1,1024]", "yarn", "spark://host:7077"]))

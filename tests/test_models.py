@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -169,26 +171,29 @@ def test_summary_and_diagnostics(clustered, fitted):
 
 
 def test_forecast_chain_resumes_after_a_stop(spark, data_root, tmp_path):
-    from wattcast.plans.resumable import SPEC, household_forecast_tables
+    from wattcast.plans.resumable import SPEC, household_forecast_tables, read_if_present, write_part
     folder = f"{data_root}/sf0.001"
     fresh = household_forecast_tables(spark, folder, str(tmp_path / "fresh"))
     want = {(r.household_id, r.day): r.predicted for r in fresh.collect()}
     # a stopped run: the frame is written and models exist for only some households
     out = str(tmp_path / "stopped")
     frame = household_forecast_tables(spark, folder, str(tmp_path / "frame_source"))
-    staged = spark.read.parquet(str(tmp_path / "frame_source" / "model_frame"))
+    staged = read_if_present(spark, str(tmp_path / "frame_source" / "model_frame"))
     first = staged.select("household_id").distinct().orderBy("household_id").limit(2)
     for stage in ("readings", "weather", "holidays", "model_frame", "meter_day_rejects"):
-        spark.read.parquet(str(tmp_path / "frame_source" / stage)).write.parquet(f"{out}/{stage}")
-    models.fit_models(staged.join(first, "household_id", "left_semi"), spec=SPEC).write.parquet(
-        f"{out}/models")
+        write_part(read_if_present(spark, str(tmp_path / "frame_source" / stage)), f"{out}/{stage}")
+    write_part(models.fit_models(staged.join(first, "household_id", "left_semi"), spec=SPEC), f"{out}/models")
+    # half of a table, without the marker of a finished write, doesn't count
+    half = f"{out}/predictions/half"
+    fresh.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(half)
+    assert read_if_present(spark, f"{out}/predictions") is None
     resumed = household_forecast_tables(spark, folder, out)
     got = {(r.household_id, r.day): r.predicted for r in resumed.collect()}
     assert frame.count() == len(want)
     assert got.keys() == want.keys()
     for k in want:
         assert (want[k] is None and got[k] is None) or want[k] == pytest.approx(got[k])
-    fitted = spark.read.parquet(f"{out}/models")
+    fitted = read_if_present(spark, f"{out}/models")
     assert fitted.count() == fitted.select("household_id").distinct().count()
 
 
@@ -205,3 +210,26 @@ def test_large_pool_path_equals_grouped_path(spark, folder):
         if g.status in ("ok", "not_converged"):
             assert np.allclose(g.ar, s.ar, atol=1e-6) and np.allclose(g.ma, s.ma, atol=1e-6)
             assert g.sigma2 == pytest.approx(s.sigma2, rel=1e-6)
+
+
+@pytest.mark.parametrize("bad", [float("inf"), 1e160])
+def test_numbers_beyond_calculation_do_not_stop_a_fit(bad):
+    rng = np.random.default_rng(3)
+    y = rng.normal(10, 1, 150)
+    y[50] = bad
+    spec = models.ModelSpec(max_iter=5)
+    segment = models.sarima.Segment(y, rng.integers(0, 2, (150, len(spec.regressors))).astype(float))
+    assert models._fit([(None, segment)], spec).status in ("degenerate", "not_converged")
+
+
+def test_unit_root_tests_return_every_household(spark):
+    from wattcast.operators.stationarity import stationarity, stationarity_quick
+    rng = np.random.default_rng(4)
+    rows = [(name, dt.date(2013, 1, 1) + dt.timedelta(days=i), float(rng.normal(10, 1)), split)
+            for name, split in (("good", "train"), ("bad", "train"), ("held", "test")) for i in range(60)]
+    rows[90] = (*rows[90][:2], float("inf"), "train")
+    frame = spark.createDataFrame(rows, "household_id string, day date, energy_sum double, split string")
+    for result in (stationarity(frame), stationarity(frame, True), stationarity_quick(frame)):
+        found = {r.household_id: r for r in result.collect()}
+        assert found.keys() == {"good", "bad", "held"} and found["good"].status == "ok"
+        assert (found["held"].status, found["held"].n_obs, found["held"].statistic) == ("too_short", None, None)

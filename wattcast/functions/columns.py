@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 DAY_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
+def without_outer_space(text: Column) -> Column:
+    """Text without white space of any kind at its start and end."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def parse_day_text(text: Column) -> Column:
     """Date denoted by year-month-day text, or NULL.
 
-    Surrounding spaces are removed. The text must match ``DAY_TEXT_PATTERN`` and
+    Surrounding white space is removed. The text must match ``DAY_TEXT_PATTERN`` and
     name a real calendar date (29 February only in leap years); anything else,
     such as '31/01/2013', '2013.06.07' or '2013-02-30', gives NULL instead of
     raising.
     """
-    trimmed = F.trim(text)
+    trimmed = without_outer_space(text)
     return F.when(trimmed.rlike(DAY_TEXT_PATTERN), F.try_to_date(trimmed, "yyyy-M-d"))
 
 
@@ -33,7 +38,7 @@ def is_number(col: Column) -> Column:
 
 def blank_to_null(col: Column) -> Column:
     """Trimmed text, with an empty result turned into NULL."""
-    trimmed = F.trim(col)
+    trimmed = without_outer_space(col)
     return F.when(trimmed != "", trimmed)
 
 

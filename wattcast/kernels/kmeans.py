@@ -70,14 +70,18 @@ def renumber(x: np.ndarray, result: KMeansResult, max_iter: int) -> KMeansResult
     """Number clusters by centre, lexicographically by feature; keep the partition stable.
 
     After renumbering, Lloyd steps run again so that ties resolve to the lower
-    new number; this repeats until the order no longer changes.
+    new number; this repeats until the order no longer changes. Centres that come back in an
+    earlier order would repeat for ever, so that raises an error.
     """
-    for _ in range(10):
+    seen = set()
+    while True:
         order = np.lexsort(result.centres.T[::-1])
         if np.array_equal(order, np.arange(len(order))):
             return result
+        if (state := result.centres.tobytes()) in seen:
+            raise RuntimeError("cluster numbers do not settle")
+        seen.add(state)
         result = lloyd(x, result.centres[order], max_iter)
-    return result
 
 
 def kmeans(x: np.ndarray, k: int, n_init: int = 10, max_iter: int = 600,

@@ -251,7 +251,7 @@ def cluster_weather(frame: DataFrame, k: int = K, n_init: int = N_INIT,
                         _nearest(best[1]).cast("int").alias("weather_cluster"))
 
 
-def cluster_elbow_whole_table(frame: DataFrame, ks: Sequence[int] = ELBOW_KS, n_init: int = 3,
+def cluster_elbow_whole_table(frame: DataFrame, ks: Sequence[int] = ELBOW_KS, n_init: int = 10,
                               max_iter: int = 300, seed: int = SEED) -> DataFrame:
     """Within-cluster sum of squares of all rows together for each k (best of ``n_init``)."""
     results = kmeans_all(frame, [(k, s) for k in ks for s in range(n_init)], max_iter, seed)

@@ -87,8 +87,13 @@ def series_segments(pdf: pd.DataFrame, member_key: str | None, spec: ModelSpec):
 
 
 def _fit(segments, spec: ModelSpec) -> sarima.Fit:
-    return sarima.fit([s for _, s in segments], spec.order, len(spec.regressors),
-                      min_rows=spec.min_rows, max_iter=spec.max_iter)
+    """Fit one group; numbers beyond calculation make its model 'degenerate', not the job fail."""
+    k = len(spec.regressors)
+    try:
+        with np.errstate(all="ignore"):
+            return sarima.fit([s for _, s in segments], spec.order, k, min_rows=spec.min_rows, max_iter=spec.max_iter)
+    except (np.linalg.LinAlgError, ValueError, OverflowError):
+        return sarima.Fit("degenerate", spec.order, k, sum(len(s.y) for _, s in segments), beta=[None] * k)
 
 
 def _model_record(model: sarima.Fit, spec: ModelSpec) -> dict:

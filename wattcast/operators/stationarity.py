@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattcast.kernels.unit_root import adf_test, mackinnon_p
+from wattcast.kernels.unit_root import TOO_SHORT, adf_test, mackinnon_p
 from wattcast.workers import ship_package
 from wattcast.operators.partitioning import spread
 
@@ -29,23 +29,27 @@ ADF_SCHEMA = ("household_id string, statistic double, p_value double, used_lag i
 def stationarity(frame: DataFrame, differenced: bool = False) -> DataFrame:
     """Augmented Dickey-Fuller test per household on its train rows, in day order.
 
-    With ``differenced``, the test runs on first differences by rows.
+    With ``differenced``, the test runs on first differences by rows. Every household of the frame
+    has a row; one without enough train rows, or with numbers beyond calculation, is 'too_short'.
     """
     ship_package()
-    train = frame.filter(F.col("split") == "train").select("household_id", "day", "energy_sum")
+    rows = frame.select("household_id", "day", "energy_sum", "split")
 
     def test(pdf: pd.DataFrame) -> pd.DataFrame:
-        y = pdf.sort_values("day", kind="stable")["energy_sum"].to_numpy(dtype=float)
-        if differenced:
-            y = np.diff(y)
-        r = adf_test(y)
+        train = pdf[pdf["split"] == "train"].sort_values("day", kind="stable")
+        y = train["energy_sum"].to_numpy(dtype=float)
+        try:
+            with np.errstate(all="ignore"):
+                r = adf_test(np.diff(y) if differenced else y)
+        except (np.linalg.LinAlgError, ValueError, OverflowError):
+            r = TOO_SHORT
         return pd.DataFrame([{
             "household_id": pdf["household_id"].iloc[0], "statistic": r.statistic,
             "p_value": r.p_value, "used_lag": r.used_lag, "n_obs": r.n_obs, "crit_1": r.crit_1,
             "crit_5": r.crit_5, "crit_10": r.crit_10, "best_aic": r.best_aic, "status": r.status,
         }]).astype({"used_lag": "Int32", "n_obs": "Int32"})
 
-    return spread(train, "household_id").groupBy("household_id").applyInPandas(test, ADF_SCHEMA)
+    return spread(rows, "household_id").groupBy("household_id").applyInPandas(test, ADF_SCHEMA)
 
 
 @F.pandas_udf(T.DoubleType())
@@ -58,9 +62,9 @@ def mackinnon_p_value(stat: pd.Series) -> pd.Series:
 def stationarity_quick(frame: DataFrame) -> DataFrame:
     """Dickey-Fuller test without augmentation, from regression aggregates per household."""
     w = Window.partitionBy("household_id").orderBy("day")
-    rows = (frame.filter(F.col("split") == "train")
-                 .select("household_id", F.lag("energy_sum").over(w).alias("y_lag"),
-                         "energy_sum"))
+    trained = frame.select("household_id", "day", F.when(F.col("split") == "train", F.col("energy_sum"))
+                           .alias("energy_sum"))
+    rows = trained.select("household_id", F.lag("energy_sum").over(w).alias("y_lag"), "energy_sum")
     rows = rows.withColumn("dy", F.col("energy_sum") - F.col("y_lag"))
     agg = rows.groupBy("household_id").agg(
         F.count("dy").alias("n_obs"),
@@ -74,8 +78,8 @@ def stationarity_quick(frame: DataFrame) -> DataFrame:
     se = F.sqrt(ssr / (F.col("n_obs") - 2) / F.col("sxx"))
     stat = F.when(ok & (se > 0), F.col("slope") / se)
     with_stat = agg.select("household_id", stat.alias("statistic"),
-                           F.col("n_obs").cast("int").alias("n_obs"), ok.alias("_ok"))
+                           F.when(ok, F.col("n_obs")).cast("int").alias("n_obs"), ok.alias("_ok"))
     return with_stat.select(
         "household_id", "statistic", mackinnon_p_value("statistic").alias("p_value"), "n_obs",
-        F.when(F.col("statistic").isNotNull(), F.lit("ok")).otherwise(F.lit("too_short"))
+        F.when(F.col("_ok"), F.lit("ok")).otherwise(F.lit("too_short"))
         .alias("status"))

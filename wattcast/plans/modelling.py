@@ -145,12 +145,6 @@ def household_forecast(spark: SparkSession, folder: str, out: str | None = None,
         "household_id", "day", "step", "energy_sum", "predicted")
 
 
-def household_forecast_fused(spark: SparkSession, folder: str, shown: int = SHOWN) -> DataFrame:
-    """The forecast of ``household_forecast`` in one grouped stage, without intermediate tables."""
-    pred = models.forecast_households(jobs.model_frame(spark, folder), SPEC)
-    return pred.filter(F.col("step") <= shown)
-
-
 def prediction_error(spark: SparkSession, folder: str) -> DataFrame:
     pred = models.forecast_households(jobs.model_frame(spark, folder), SPEC)
     return aggregates.error_summary(pred, ["household_id"])

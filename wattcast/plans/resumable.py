@@ -8,7 +8,8 @@ job stopped midway finishes with the same output as an uninterrupted run.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattcast.operators import clustering, ingest, models
@@ -19,32 +20,35 @@ SPEC = models.ModelSpec()
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The committed Parquet table at ``path``, or None if nothing was committed there."""
-    try:
-        df = spark.read.parquet(path)
-        _ = df.schema
-        return df
-    except AnalysisException:
-        return None
+    """All finished writes of a stage, or None if there is none.
+
+    Every write goes to a folder of its own under ``path``. Spark puts a marker file there once the
+    write is complete, so what a stopped run left half-written is passed over, and never deleted.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "*/_SUCCESS")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    finished = [found.getPath().getParent().toString() for found in files.globStatus(pattern) or []]
+    return spark.read.parquet(*finished) if finished else None
+
+
+def write_part(df: DataFrame, path: str) -> None:
+    df.write.parquet(f"{path}/{uuid.uuid4().hex}")
 
 
 def _stage(spark: SparkSession, path: str, build) -> DataFrame:
-    existing = read_if_present(spark, path)
-    if existing is not None:
-        return existing
-    build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    if read_if_present(spark, path) is None:
+        write_part(build(), path)
+    return read_if_present(spark, path)
 
 
-def _append_missing(spark: SparkSession, path: str, todo_keys: DataFrame, build) -> DataFrame:
-    """Append rows for keys in ``todo_keys`` that ``path`` lacks; return the whole table."""
+def _append_missing(spark: SparkSession, path: str, keys: DataFrame, build) -> DataFrame:
+    """Add rows for the households that ``path`` lacks; return the whole table."""
     existing = read_if_present(spark, path)
     if existing is not None:
-        todo_keys = todo_keys.join(existing.select("household_id").distinct(), "household_id",
-                                   "left_anti")
-    if existing is None or not todo_keys.isEmpty():
-        build(todo_keys).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+        keys = keys.join(existing.select("household_id").distinct(), "household_id", "left_anti")
+    if existing is None or not keys.isEmpty():
+        write_part(build(keys), path)
+    return read_if_present(spark, path)
 
 
 def household_forecast_tables(spark: SparkSession, folder: str, out: str) -> DataFrame:

@@ -32,6 +32,11 @@ def build_session(master: str | None = None, app_name: str = "wattcast",
 _LOCAL_DIRS: dict[str, str] = {}
 
 
+def is_local(master: str) -> bool:
+    """Whether all tasks run in the driver's own process."""
+    return master == "local" or master.startswith("local[")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -42,6 +47,9 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if path:
         return path.rstrip("/")
+    master = spark.sparkContext.master
+    if not is_local(master):
+        raise RuntimeError(f"set spark.checkpoint.dir to a shared folder: {master} has executors elsewhere")
     app = spark.sparkContext.applicationId
     if app not in _LOCAL_DIRS:
         _LOCAL_DIRS[app] = tempfile.mkdtemp(prefix="wattcast-")

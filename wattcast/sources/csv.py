@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Spaces around text, quotes and line breaks within it survive writing and reading.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "quoteAll": True, "escape": '"'}
+
+
 def write_csv(df: DataFrame, path: str, date_format: str = "yyyy-MM-dd") -> None:
     """Write ``df`` as CSV with a header, replacing any earlier output at ``path``."""
     (df.write.mode("overwrite")
        .option("header", True)
        .option("dateFormat", date_format)
+       .options(**EXACT_TEXT)
        .csv(path))
 
 
@@ -30,7 +35,7 @@ def read_csv_by_name(spark: SparkSession, path: str | list[str],
     index) are ignored and missing ones are reported by Spark's analyser.
     Dates are parsed as year-month-day; numbers with the usual casts.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).options(multiLine=True, **EXACT_TEXT).csv(path)
     out = []
     for field in columns.fields:
         col = F.col(f"`{field.name}`")
@@ -61,7 +66,7 @@ def read_feed_csv(spark: SparkSession, path: str | list[str], schema: T.StructTy
     jobs validate. Columns the file lacks are NULL; extra columns, such as an
     unnamed index, are ignored. Several files of one layout are read as one.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).options(multiLine=True, **EXACT_TEXT).csv(path)
     named = {EXPORT_NAMES.get(c, snake_case(c)): c for c in raw.columns}
     out = []
     for field in schema.fields:
