@@ -23,7 +23,7 @@ from wattcast.workers import ship_package
 SHARD_ROWS, BLOCK_QUERIES = 4_096, 4_096
 TREES, HASH_BITS = 24, 48
 #: Candidates that a query collects, as a share of each shard's different vectors.
-CANDIDATES = 0.45
+CANDIDATES = 0.6
 TIE_DIGITS = 12
 
 
