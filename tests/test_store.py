@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from wattcast.operators.aggregates import daily_energy_totals
 from wattcast.operators.ingest import clean_meter_days
-from wattcast.sources.tables import RawTables
+from wattcast.sources.tables import METER_DAYS, RawTables
+from wattcast.streaming.meter_stream import (
+    start_meter_stream, stored_daily_totals, stored_readings,
+)
 from wattcast.streaming.store import DailyTotalsStore, ReadingsStore
 
 
@@ -58,8 +61,7 @@ def test_daily_totals_follow_the_merges(spark, raw, tmp_path):
     readings = ReadingsStore(spark, str(tmp_path / "readings"))
     totals = DailyTotalsStore(spark, str(tmp_path / "totals"))
     for i, b in enumerate(_batches(raw)):
-        candidates = readings.merge(b, i)
-        totals.update(readings, candidates.select("day"), i)
+        totals.update(readings, readings.merge(b, i))
     want = {r.day: r for r in daily_energy_totals(clean_meter_days(raw)).collect()}
     got = {r.day: r for r in totals.current().collect()}
     assert got.keys() == want.keys()
@@ -79,3 +81,42 @@ def test_compacted_store_keeps_the_winners_and_takes_new_batches(spark, raw, tmp
     assert spark.read.parquet(compacted.rows_path).count() == store.current().count()
     compacted.merge(batches[2], 2)
     assert _rows(compacted.current(), cols) == _rows(clean_meter_days(raw), cols)
+
+
+def _delivery(spark, *rows):
+    """Made-up deliveries: (delivery_id, household, day, kWh, arrival)."""
+    cols = "delivery_id long, household_id string, day string, energy_sum double, received_at string"
+    made = spark.createDataFrame(list(rows), cols).withColumn(
+        "received_at", F.col("received_at").cast("timestamp_ntz"))
+    have = set(made.columns)
+    return made.select(*[F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in METER_DAYS])
+
+
+def test_totals_count_every_household_when_batches_merge_in_reverse(spark, tmp_path):
+    batches = [_delivery(spark, (1, "a", "2013-01-05", 5.0, "2013-01-06 00:00:00")),
+               _delivery(spark, (2, "b", "2013-01-05", 1.0, "2013-01-07 00:00:00"))]
+    readings = ReadingsStore(spark, str(tmp_path / "readings"))
+    totals = DailyTotalsStore(spark, str(tmp_path / "totals"))
+    for i in (1, 0):
+        totals.update(readings, readings.merge(batches[i], i))
+    assert [(r.households, r.total_energy) for r in totals.current().collect()] == [(2, 6.0)]
+
+
+def test_a_new_stream_keeps_what_compaction_and_an_earlier_stream_stored(spark, tmp_path):
+    first = ReadingsStore(spark, str(tmp_path / "first"))
+    first.merge(_delivery(spark, (1, "a", "2013-01-05", 5.0, "2013-01-06 00:00:00")), 0)
+    first.compact_into(str(tmp_path / "store/meter"))
+    for i, household in enumerate("bc"):
+        source = str(tmp_path / f"source{i}")
+        _delivery(spark, (2 + i, household, "2013-01-05", 1.0, "2013-01-07 00:00:00")).coalesce(
+            1).write.parquet(source)
+        start_meter_stream(spark, source, str(tmp_path / "store"),
+                           str(tmp_path / f"checkpoint{i}")).awaitTermination()
+    stored = stored_readings(spark, str(tmp_path / "store"))
+    assert _rows(stored, ["household_id", "energy_sum"]) == [("a", 5.0), ("b", 1.0), ("c", 1.0)]
+    writers = {r.writer for r in spark.read.parquet(str(tmp_path / "store/meter/readings"))
+               .select("writer").distinct().collect()}
+    assert len(writers) == 3 and "stream-None" not in writers
+    total = stored_daily_totals(spark, str(tmp_path / "store")).collect()
+    assert [(r.households, r.total_energy) for r in total] == [(3, 7.0)]

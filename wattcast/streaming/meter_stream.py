@@ -28,8 +28,10 @@ def start_meter_stream(spark: SparkSession, source: str, store: str, checkpoint:
     totals = DailyTotalsStore(spark, f"{store}/daily_totals")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        candidates = readings.merge(batch, batch_id)
-        totals.update(readings, candidates.select("day"), batch_id)
+        # The query's id is kept in its checkpoint: the same after a restart, new for a new stream.
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        merged = readings.merge(batch, batch_id, writer=f"stream-{stream_id}")
+        totals.update(readings, merged)
 
     stream = (spark.readStream.schema(METER_DAYS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
