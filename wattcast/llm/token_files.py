@@ -22,8 +22,8 @@ from wattcast.llm.common import blocks, lists, map_arrow, table, tokenizer_path,
 from wattcast.session import run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
-#: Pieces of text whose ids a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 250_000
+#: Pieces of text whose ids a worker remembers before it starts afresh: about 250 MB.
+REMEMBERED_PIECES = 1_000_000
 #: How a byte-level vocabulary shows the space before a word.
 SPACE = "\u0120"
 WRITE_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
@@ -43,13 +43,19 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes | bool] = {}
+        self.short: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def part(self, shown: str) -> bytes:
         """The ids of one part that the tokenizer never joins to its neighbours."""
-        return packed([token.id for token in self.tokenizer.model.tokenize(shown)])
+        found = self.short.get(shown)
+        if found is None:
+            found = packed([token.id for token in self.tokenizer.model.tokenize(shown)])
+            if len(shown) == 1:
+                self.short[shown] = found
+        return found
 
     def learn(self, piece: str) -> bytes | bool:
         """Remember and return the ids of a piece with the space before it; False if it isn't safe."""
