@@ -139,7 +139,7 @@ def test_alignment_keeps_anchor_whole(spark):
     readings = readings.select("*", series.row_ordinal().alias("row_ordinal"))
     pools = spark.createDataFrame([(1, 1, "anchor"), (1, 2, "other")],
                                   "pool_id long, member_order int, household_id string")
-    got = joins.align_pool_members(readings, pools).collect()
+    got = joins.align_pool_members(readings, readings, pools).collect()
     anchor = sorted(r.day for r in got if r.household_id == "anchor")
     other = sorted((r.day, r.row_ordinal) for r in got if r.household_id == "other")
     assert anchor == days[1:4]
@@ -155,7 +155,8 @@ def test_profiles_and_segments(spark):
     enriched = {r.household_id: r.acorn_value4 for r in
                 joins.attach_profiles(readings, households).collect()}
     assert enriched == {"a": 50, "b": 50, "c": None}
-    seg = joins.segment_readings(readings, households, [50]).collect()
+    seg = joins.segment_readings(
+        readings, joins.segment_households(households, [50])).collect()
     assert sorted(r.household_id for r in seg) == ["a", "b"]
 
 

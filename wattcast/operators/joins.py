@@ -60,27 +60,43 @@ def attach_profiles(readings: DataFrame, households: DataFrame) -> DataFrame:
                     .join(scores, "household_id", "left"))
 
 
-def segment_readings(readings: DataFrame, households: DataFrame,
-                     segments: Iterable[int] = SEGMENTS) -> DataFrame:
-    """Readings of households whose fourth score is in ``segments``."""
-    chosen = (households.filter(F.col("acorn_value4").isin(list(segments)))
-                        .select("household_id", "acorn_value4"))
+def of_households(rows: DataFrame, households: DataFrame) -> DataFrame:
+    """Rows of the given households only.
+
+    Households are independent, so raw deliveries can be cut down this way before they are
+    deduplicated, numbered or fitted, with the same results as filtering at the end.
+    """
+    ids = broadcast_if_small(households.select("household_id").distinct(), PROFILE_MAX_ROWS)
+    return rows.join(ids, "household_id", "left_semi")
+
+
+def segment_households(households: DataFrame, segments: Iterable[int] = SEGMENTS) -> DataFrame:
+    """Households whose fourth score is in ``segments``, with that score."""
+    return (households.filter(F.col("acorn_value4").isin(list(segments)))
+                      .select("household_id", "acorn_value4"))
+
+
+def segment_readings(readings: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Readings of the chosen households with their fourth score."""
     chosen = broadcast_if_small(chosen, PROFILE_MAX_ROWS)
     return (readings.join(chosen, "household_id")
                     .select("household_id", "day", "energy_sum", "acorn_value4"))
 
 
-def align_pool_members(readings_with_ordinal: DataFrame, pools: DataFrame) -> DataFrame:
+def align_pool_members(readings_with_ordinal: DataFrame, anchor_readings: DataFrame,
+                       pools: DataFrame) -> DataFrame:
     """Pool members' readings; non-anchors only on dates the pool's anchor has a reading.
 
     ``readings_with_ordinal`` carries ``row_ordinal`` counted over each
     household's full series, so gaps left by the alignment remain visible.
-    The anchor is never trimmed, so this is a semi join, not an intersection.
+    ``anchor_readings`` needs the anchors' households and days only. An
+    anchor matches all its own days, so one semi join serves every member.
     """
-    members = (pools.select("pool_id", "member_order", "household_id")
-                    .join(readings_with_ordinal, "household_id"))
-    anchor_days = members.filter(F.col("member_order") == 1).select("pool_id", "day")
-    others = (members.filter(F.col("member_order") != 1)
-                     .join(anchor_days, ["pool_id", "day"], "left_semi"))
-    cols = ["pool_id", "member_order", "household_id", "day", "energy_sum", "row_ordinal"]
-    return members.filter(F.col("member_order") == 1).select(*cols).unionByName(others.select(*cols))
+    members = pools.select("pool_id", "member_order", "household_id")
+    anchor_days = (members.filter(F.col("member_order") == 1)
+                          .join(anchor_readings.select("household_id", "day"), "household_id")
+                          .select("pool_id", "day"))
+    return (members.join(readings_with_ordinal, "household_id")
+                   .join(anchor_days, ["pool_id", "day"], "left_semi")
+                   .select("pool_id", "member_order", "household_id", "day", "energy_sum",
+                           "row_ordinal"))

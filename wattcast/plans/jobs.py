@@ -30,13 +30,18 @@ def _write_parquet(df: DataFrame, path: str) -> DataFrame:
 
 # Clean tables --------------------------------------------------------------
 
-def readings(spark: SparkSession, folder: str, stats: bool = False) -> DataFrame:
+def readings(spark: SparkSession, folder: str, stats: bool = False,
+             households: DataFrame | None = None) -> DataFrame:
     """Clean readings (one per household and date), computed from the raw deliveries.
 
     Downstream jobs need only the energy, so the statistics columns are left
-    out unless ``stats`` is set.
+    out unless ``stats`` is set. With ``households`` (a ``household_id``
+    column), only their deliveries are cleaned.
     """
-    return ingest.clean_meter_days(RawTables(spark, folder).meter_days, stats=stats)
+    raw = RawTables(spark, folder).meter_days
+    if households is not None:
+        raw = joins.of_households(raw, households)
+    return ingest.clean_meter_days(raw, stats=stats)
 
 
 def weather(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,7 +192,8 @@ def holiday_week_actuals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_readings(spark: SparkSession, folder: str, segments=joins.SEGMENTS) -> DataFrame:
-    return joins.segment_readings(readings(spark, folder), profiles(spark, folder), segments)
+    chosen = joins.segment_households(profiles(spark, folder), segments)
+    return joins.segment_readings(readings(spark, folder, households=chosen), chosen)
 
 
 def enrich_readings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -223,10 +229,11 @@ def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     return series.holdout_split(readings(spark, folder))
 
 
-def model_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily model frame of every household, computed lazily from the raw tables."""
-    return build_model_frame(readings(spark, folder), weather(spark, folder),
-                             holidays(spark, folder))
+def model_frame(spark: SparkSession, folder: str,
+                households: DataFrame | None = None) -> DataFrame:
+    """The daily model frame of every (or every given) household, computed from the raw tables."""
+    return build_model_frame(readings(spark, folder, households=households),
+                             weather(spark, folder), holidays(spark, folder))
 
 
 def daily_model_frame(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -258,9 +265,11 @@ def weather_feature_ranges(spark: SparkSession, folder: str) -> DataFrame:
 # Pools ----------------------------------------------------------------------
 
 def aligned_pool_readings(spark: SparkSession, folder: str) -> DataFrame:
-    with_ordinal = readings(spark, folder).select(
+    members = pools(spark, folder)
+    with_ordinal = readings(spark, folder, households=members).select(
         "household_id", "day", "energy_sum", series.row_ordinal().alias("row_ordinal"))
-    return joins.align_pool_members(with_ordinal, pools(spark, folder))
+    anchors = readings(spark, folder, households=members.filter(F.col("member_order") == 1))
+    return joins.align_pool_members(with_ordinal, anchors, members)
 
 
 def align_pool_members(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from wattcast.operators import aggregates, clustering, diagnostics, models, reports, stationarity
 from wattcast.operators.frame import POOL_MEMBER
-from wattcast.operators.joins import PROFILE_MAX_ROWS, SEGMENTS, broadcast_if_small
+from wattcast.operators.joins import (
+    PROFILE_MAX_ROWS, SEGMENTS, broadcast_if_small, segment_households,
+)
 from wattcast.plans import jobs
 from wattcast.session import run_dir
 
@@ -33,9 +35,10 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def clustered_frame(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def clustered_frame(spark: SparkSession, folder: str, out: str | None = None,
+                    households: DataFrame | None = None) -> DataFrame:
     """Write the model frame with each household's weather types and read it back."""
-    frame = clustering.with_weather_clusters(jobs.model_frame(spark, folder))
+    frame = clustering.with_weather_clusters(jobs.model_frame(spark, folder, households))
     return _stored(frame, f"{_out(spark, out, 'clustered_frame')}/clustered_frame")
 
 
@@ -97,27 +100,24 @@ def stationarity_quick(spark: SparkSession, folder: str) -> DataFrame:
 
 # Household models ------------------------------------------------------------------
 
-def _contract_models(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.select(*keys, *models.MODEL_COLUMNS)
-
-
 def fit_household_models(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write and return the models table, one row per household."""
-    out = _out(spark, out, "household_models")
-    frame = clustered_frame(spark, folder, out)
-    fitted = _stored(models.fit_models(frame, spec=SPEC), f"{out}/models")
-    return _contract_models(fitted, ["household_id"])
+    _, _, fitted = _household_models(spark, folder, out)
+    return fitted.select("household_id", *models.MODEL_COLUMNS)
 
 
-def _household_models(spark: SparkSession, folder: str, out: str | None):
+def _household_models(spark: SparkSession, folder: str, out: str | None,
+                      households: DataFrame | None = None):
     out = _out(spark, out, "household_models")
-    frame = clustered_frame(spark, folder, out)
+    frame = clustered_frame(spark, folder, out, households)
     fitted = _stored(models.fit_models(frame, spec=SPEC), f"{out}/models")
     return out, frame, fitted
 
 
-def predict_in_sample(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    _, frame, fitted = _household_models(spark, folder, out)
+def predict_in_sample(spark: SparkSession, folder: str, out: str | None = None,
+                      households: DataFrame | None = None) -> DataFrame:
+    """One-step-ahead fitted energy of every (or every given) household's training days."""
+    _, frame, fitted = _household_models(spark, folder, out, households)
     return models.predict_in_sample(frame, fitted, spec=SPEC).select(
         "household_id", "day", "energy_sum", "fitted")
 
@@ -179,9 +179,9 @@ def profiled_household_fit(spark: SparkSession, folder: str, out: str | None = N
 
 
 def fitted_vs_actual(spark: SparkSession, folder: str, segments=SEGMENTS) -> DataFrame:
-    rows = predict_in_sample(spark, folder).filter(F.col("fitted").isNotNull())
-    chosen = (jobs.profiles(spark, folder).filter(F.col("acorn_value4").isin(list(segments)))
-              .select("household_id", "acorn_value4"))
+    """Fitted beside actual energy in the chosen segments; only their households are fitted."""
+    chosen = segment_households(jobs.profiles(spark, folder), segments)
+    rows = predict_in_sample(spark, folder, households=chosen).filter(F.col("fitted").isNotNull())
     return rows.join(broadcast_if_small(chosen, PROFILE_MAX_ROWS), "household_id").select(
         "acorn_value4", "household_id", "day", "energy_sum", "fitted")
 
