@@ -275,3 +275,10 @@ def test_csv_keeps_spaces_quotes_and_line_breaks(spark, scratch):
 def test_only_a_local_master_falls_back_to_a_local_folder():
     assert is_local("local") and is_local("local[8]")
     assert not any(map(is_local, ["local-cluster[2,1,1024]", "yarn", "spark://host:7077"]))
+
+
+def test_tabs_and_line_breaks_around_holiday_text_are_removed(spark):
+    typed = spark.createDataFrame([("\t2013-12-25 ", "\tChristmas Day\n")],
+                                  "holiday_date string, holiday_name string")
+    row = ingest.clean_bank_holidays(typed).first()
+    assert (str(row.holiday_date), row.holiday_name) == ("2013-12-25", "Christmas Day")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattcast.functions.columns import (
-    blank_to_null, day_of, is_number, nan_to_null, parse_day_text,
+    blank_to_null, day_of, is_number, nan_to_null, parse_day_text, without_outer_space,
 )
 from wattcast.sources.tables import ENERGY_STATS, WEATHER_MEASURES
 
@@ -132,7 +132,7 @@ def clean_bank_holidays(raw: DataFrame) -> DataFrame:
     twice the name first in binary order is kept.
     """
     typed = raw.select(parse_day_text(F.col("holiday_date")).alias("holiday_date"),
-                       F.trim(F.col("holiday_name")).alias("holiday_name"))
+                       without_outer_space(F.col("holiday_name")).alias("holiday_name"))
     return (typed.filter(F.col("holiday_date").isNotNull())
                  .groupBy("holiday_date").agg(F.min("holiday_name").alias("holiday_name")))
 
@@ -143,7 +143,7 @@ def clean_households(raw: DataFrame) -> DataFrame:
     household_id is unique in the source, so this is a narrow projection with
     no shuffle.
     """
-    code = F.upper(F.trim(F.col("acorn_code")))
+    code = F.upper(without_outer_space(F.col("acorn_code")))
     return raw.select(
         "household_id",
         blank_to_null(F.col("tariff")).alias("tariff"),
