@@ -225,6 +225,7 @@ def test_shared_dir_falls_back_to_one_local_folder_when_unset():
 
     class Context:
         applicationId = "local-fallback-test"
+        master = "local[2]"
         folder = None
 
         def setCheckpointDir(self, path):
@@ -238,6 +239,9 @@ def test_shared_dir_falls_back_to_one_local_folder_when_unset():
     first = shared_dir(session)
     assert shared_dir(session) == first
     assert session.sparkContext.folder == first
+    session.sparkContext.master = "spark://elsewhere:7077"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(session)
 
 
 def test_grouped_model_stage_keeps_its_spread_partitions(spark):
