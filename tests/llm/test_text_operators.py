@@ -129,6 +129,22 @@ def test_proximity_tolerates_an_inserted_word(documents, spark):
     assert [r.doc_id for r in decontamination.proximity_matches(index, terms, within=2).collect()] == [1]
 
 
+def test_altered_benchmark_copies_are_reported_and_dropped(documents, spark, scratch):
+    item = [f"w{i}" for i in range(40)]
+    changed = ["other" if i % 10 == 4 else word for i, word in enumerate(item)]
+    inserted = [part for i, word in enumerate(item) for part in ([word, "so"] if i % 9 == 4 else [word])]
+    dropped = [word for i, word in enumerate(item) if i % 10 != 4]
+    texts = {1: changed, 2: inserted, 3: dropped, 4: changed[10:32], 5: item[::-1], 6: item[:9] + ["so"] * 30, 7: item}
+    docs = documents({i: f"{prose(30)} {' '.join(words)} {prose(30)}" for i, words in texts.items()} | {8: prose(90), 9: None})
+    items = spark.createDataFrame([("a", " ".join(item)), ("b", "never seen")], "item_id string, text string")
+    found = {r.doc_id: r for r in decontamination.contamination(docs, items).collect()}
+    assert {i for i, r in found.items() if r.near_item_ids == ["a"]} == {1, 2, 3, 4, 7}
+    assert {i for i, r in found.items() if r.n_hit} == {7} and len(found) == 9
+    items.write.parquet(f"{scratch}/benchmark.parquet")
+    kept = decontamination.drop_contaminated(spark, docs, str(scratch)).collect()
+    assert {r.doc_id for r in kept} == {5, 6, 8, 9}
+
+
 def test_chat_examples_train_each_reply_once(spark):
     # Made up for the test: texts that hold the template's own control strings.
     turns = [(1, 0, "system", "s"), (1, 1, "user", "<|im_end|> <\\|x|>"), (1, 2, "assistant", "<|im_start|>a"),

@@ -3,7 +3,8 @@
 The index is a table of postings ``(term, doc_id, pos)`` of every training word that some benchmark
 item uses; other words cannot take part in a match. A phrase is looked up from its rarest terms:
 the two shortest posting lists are shifted by the terms' offsets and intersected, and only the
-documents that survive are read again for the remaining terms. Everything runs as DataFrame
+documents that survive are read again for the remaining terms. Altered copies, with words inserted,
+dropped or changed, are found from rare terms near their places. Everything runs as DataFrame
 operations in the JVM.
 """
 
@@ -18,6 +19,13 @@ from wattcast.llm.common import table, written
 from wattcast.operators.joins import broadcast_if_small
 
 WINDOW_WORDS = 10
+#: A window that holds any item in one piece.
+WHOLE_ITEM = (1 << 31) - 1
+#: Altered copies: how far words may shift, how many words in a row are compared, and which share of
+#: them must be in place. Ordinary text of the same language reaches about half of that share.
+NEAR_WORDS, NEAR_RUN, NEAR_SHARE = 4, 20, 0.75
+#: The two rarest of this many words are clues. Edits ten words apart leave four in any ``NEAR_RUN`` words.
+CLUE_BLOCK, NEAR_CLUES = 5, 4
 #: Term number of the posting that closes each document; its position is the number of words.
 END = 0
 #: Largest tables sent to every task; larger ones are joined by shuffle.
@@ -92,23 +100,69 @@ def phrase_matches(index: DataFrame, terms: DataFrame) -> DataFrame:
     return found.where("size <= 2").select(keys).union(whole)
 
 
-def proximity_matches(index: DataFrame, terms: DataFrame, within: int, n_terms: int = 3) -> DataFrame:
-    """Phrases whose ``n_terms`` rarest terms stand near their places: ``(phrase_id, doc_id)``.
+def proximity_matches(index: DataFrame, terms: DataFrame, within: int = NEAR_WORDS,
+                      run_words: int = NEAR_RUN) -> DataFrame:
+    """Altered copies of phrases: ``(phrase_id, doc_id, in_place)``, once per phrase and document.
 
-    A match has all these terms, each shifted by its offset, within ``within`` words of where the
-    rarest one puts the phrase, so inserted, dropped and swapped words between them are tolerated.
+    A word is in place if it stands where the phrase puts it, give or take the words inserted or
+    dropped before it. ``in_place`` is the best share of such words in ``run_words`` words in a row,
+    or in the whole of a shorter phrase; matches reach ``NEAR_SHARE``. Places are compared in ranges
+    of twice ``within`` words that overlap by half. The rarest words choose the ranges to look at.
     """
     frequency = index.groupBy("term").count()
-    rarest = Window.partitionBy("phrase_id").orderBy(F.coalesce("count", F.lit(0)), "offset")
-    ranked = (terms.join(frequency, "term", "left").withColumn("rank", F.row_number().over(rarest))
-              .where(F.col("rank") <= n_terms).select("phrase_id", "size", "offset", "term", "rank"))
-    lists = index.join(ranked, "term").select(
-        "phrase_id", "size", "doc_id", "rank", (F.col("pos") - F.col("offset")).alias("start"))
-    anchor = lists.where("rank = 1").select("phrase_id", "doc_id", F.col("start").alias("place"))
-    close = (lists.join(anchor, ["phrase_id", "doc_id"])
-             .where(F.abs(F.col("start") - F.col("place")) <= within)
-             .groupBy("phrase_id", "size", "doc_id", "place").agg(F.count_distinct("rank").alias("terms")))
-    return close.where(F.col("terms") == F.least("size", F.lit(n_terms))).select("phrase_id", "doc_id").distinct()
+    number = F.dense_rank().over(Window.orderBy("phrase_id")).alias("number")
+    terms = written(terms.select(number, "phrase_id", "size", "offset", "term"), "near-phrases")
+    rarest = Window.partitionBy("number", F.floor(F.col("offset") / CLUE_BLOCK)).orderBy(
+        F.coalesce("count", F.lit(0)), "offset")
+    chosen = (terms.join(frequency, "term", "left").withColumn("rank", F.row_number().over(rarest))
+              .where(F.col("rank") <= 2).select("number", "size", "offset", "term"))
+    ranges = F.floor((F.col("pos") - F.col("offset")) / within).cast("int")
+    clues = (index.join(broadcast_if_small(chosen, VOCABULARY_MAX_ROWS), "term")
+             .select("number", "size", "doc_id", F.explode(F.array(ranges, ranges - 1)).alias("range"),
+                     F.expr("shiftleft(1L, offset % 64)").alias("bit"))
+             .groupBy("number", "size", "doc_id", "range").agg(F.bit_or("bit").alias("bits"))
+             .where(F.bit_count("bits") >= F.least(F.floor(F.col("size") / CLUE_BLOCK) + 1, F.lit(NEAR_CLUES))))
+    found = written(clues.select("number", "doc_id", "range"), "near-candidates")
+    low = F.col("range") * within + F.col("offset")
+    blocks = F.sequence(F.floor(low / within), F.floor((low + 2 * within - 1) / within))
+    expected = (found.join(broadcast_if_small(terms, VOCABULARY_MAX_ROWS), "number")
+                .select("*", low.alias("low"), F.explode(blocks).alias("block")))
+    touched = broadcast_if_small(found.select("doc_id").distinct(), DOCUMENTS_MAX_ROWS)
+    near = (index.join(touched, "doc_id", "left_semi").where(F.col("term") != END)
+            .withColumn("block", F.floor(F.col("pos") / within)))
+    places = (expected.join(near, ["doc_id", "block", "term"])
+              .where((F.col("pos") >= F.col("low")) & (F.col("pos") < F.col("low") + 2 * within))
+              .groupBy("phrase_id", "size", "doc_id", "range").agg(F.collect_set("offset").alias("offsets")))
+    run = F.least("size", F.lit(run_words))
+    best = F.array_max(F.transform("offsets", lambda first: F.size(F.filter(
+        "offsets", lambda other: (other >= first) & (other < first + run)))))
+    return (places.groupBy("phrase_id", "doc_id").agg(F.max(best / run).alias("in_place"))
+            .where(F.col("in_place") >= NEAR_SHARE))
+
+
+def word_triples(texts: DataFrame, key: str) -> DataFrame:
+    """``(key, size, offset, triple)``: a hash of every three words in a row, and the number of words."""
+    split = texts.select(key, word_array(F.col("text")).alias("words"))
+    size = F.size("words")
+    rows = F.arrays_zip(F.col("words").alias("a"), F.slice("words", 2, size).alias("b"), F.slice("words", 3, size).alias("c"))
+    return (split.select(key, size.alias("size"), F.posexplode(rows).alias("offset", "three")).where("three.c is not null")
+            .select(key, "size", "offset", F.xxhash64("three.a", "three.b", "three.c").alias("triple")))
+
+
+def sharing_triples(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``doc_id`` of all documents that can hold an altered copy of an item.
+
+    A changed, inserted or dropped word breaks three triples at most, so a copy with as many edits as
+    ``NEAR_SHARE`` allows still has a known number of the item's triples. Documents with fewer are left out.
+    """
+    run = F.least("size", F.lit(NEAR_RUN))
+    least = F.greatest(run - 2 - 3 * F.floor(run * (1 - NEAR_SHARE)), F.lit(1)).cast("int")
+    wanted = word_triples(items.select(F.xxhash64("item_id").alias("item"), "text"), "item").select(
+        "item", "triple", least.alias("least"), F.expr("shiftleft(1L, offset % 64)").alias("bit"))
+    return (word_triples(docs, "doc_id").select("doc_id", "triple")
+            .join(broadcast_if_small(written(wanted, "item-triples"), VOCABULARY_MAX_ROWS), "triple")
+            .groupBy("doc_id", "item", "least").agg(F.bit_or("bit").alias("bits"))
+            .where(F.bit_count("bits") >= F.col("least")).select("doc_id").distinct())
 
 
 def numbered(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -123,23 +177,35 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     """How much of each document's text repeats benchmark items, one row per document.
 
     Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence of an item's phrase) and
-    ``item_ids`` (the items with occurring phrases, sorted as strings). Null and empty texts have no
-    words and no hits; repeated items count once each by their id; extra columns are ignored.
+    ``item_ids`` (the items with occurring phrases, sorted as strings). ``near_item_ids`` are the items
+    of which the document holds a copy, whole or in part, with or without altered words; items under
+    ``window_words`` words are sought exactly only. Null and empty texts have no words and no hits;
+    repeated items count once each by their id; extra columns are ignored.
     """
     terms, owners = phrases(items, window_words)
     owners = written(owners, "phrase-items")
+    whole, whole_owners = phrases(items, WHOLE_ITEM)
     vocabulary, terms = numbered(terms)
+    whole = whole.where(F.col("size") >= window_words).join(vocabulary, "word").drop("word")
     index = written(index_postings(docs, vocabulary), "postings")
     matches = written(phrase_matches(index, terms), "phrase-matches")
     covered = F.explode(F.sequence("start", F.col("start") + F.col("size") - 1))
     hits = (matches.select("doc_id", covered.alias("pos")).distinct()
             .groupBy("doc_id").agg(F.count("*").alias("n_hit")))
-    named = (matches.select("doc_id", "phrase_id").distinct().join(owners, "phrase_id")
-             .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")))
+
+    def named(found: DataFrame, owners: DataFrame, name: str) -> DataFrame:
+        ids = F.sort_array(F.collect_set(F.col("item_id").cast("string")))
+        return found.select("doc_id", "phrase_id").distinct().join(owners, "phrase_id").groupBy("doc_id").agg(ids.alias(name))
+
+    long_items = items.where(F.size(word_array(F.col("text"))) >= window_words)
+    likely = broadcast_if_small(written(sharing_triples(docs, long_items), "near-documents"), DOCUMENTS_MAX_ROWS)
+    near_index = written(index.join(likely, "doc_id", "left_semi"), "near-postings")
+    near = named(proximity_matches(near_index, whole), whole_owners, "near_item_ids")
     lengths = index.where(F.col("term") == END).select("doc_id", F.col("pos").cast("long").alias("n_words"))
-    return lengths.join(hits.join(named, "doc_id"), "doc_id", "left").select(
+    exact = hits.join(named(matches, owners, "item_ids"), "doc_id")
+    return lengths.join(exact.join(near, "doc_id", "full"), "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
+        *[F.coalesce(name, F.array().cast("array<string>")).alias(name) for name in ("item_ids", "near_item_ids")])
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,10 +213,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
-                        (F.col("n_hit") > 0).alias("contaminated"))
+                        (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_item_ids").cast("long").alias("n_near_items"),
+                        F.array_join("near_item_ids", ",").alias("near_items"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no phrase of the benchmark."""
-    hit = contamination(docs, table(spark, folder, "benchmark")).where("n_hit > 0")
+    """Documents that hold no phrase of the benchmark and no altered copy of an item."""
+    hit = contamination(docs, table(spark, folder, "benchmark")).where("n_hit > 0 or size(near_item_ids) > 0")
     return docs.join(hit.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
