@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 import numpy as np
@@ -222,6 +223,18 @@ def test_numbers_beyond_calculation_do_not_stop_a_fit(bad):
     assert models._fit([(None, segment)], spec).status in ("degenerate", "not_converged")
 
 
+def test_infinite_reading_spoils_only_its_own_large_pool(spark, folder):
+    frames = modelling.clustered_pool_frames(spark, folder)
+    first = frames.orderBy("pool_id", "member_order", "day").limit(31).collect()[-1]
+    here = (F.col("pool_id") == first.pool_id) & (F.col("member_order") == first.member_order) & (F.col("day") == first.day)
+    spoilt = frames.withColumn("energy_sum", F.when(here, float("inf")).otherwise(F.col("energy_sum")))
+    spec = dataclasses.replace(modelling.POOLED_SPEC, max_iter=2)
+    status = {r.pool_id: r.status for r in models.fit_models(
+        spoilt, ("pool_id",), "member_order", spec, group_max_rows=0).collect()}
+    assert status.pop(first.pool_id) == "degenerate"
+    assert status and set(status.values()) & {"ok", "not_converged"}
+
+
 def test_unit_root_tests_return_every_household(spark):
     from wattcast.operators.stationarity import stationarity, stationarity_quick
     rng = np.random.default_rng(4)

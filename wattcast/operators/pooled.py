@@ -30,7 +30,10 @@ POOLS_PER_CHUNK = 1000
 
 
 def _sums(members: DataFrame, key: str, member_key: str, regressors: list[str], fn) -> dict:
-    """Per pool, the element-wise sum over members of ``fn(pool, segment)`` (None skips)."""
+    """Per pool, the element-wise sum over members of ``fn(pool, segment)`` (None skips).
+
+    Arrow turns NaN within lists into null; it counts as NaN again, so that no sum leaves it out.
+    """
     schema = T.StructType([members.schema[key],
                            T.StructField("vals", T.ArrayType(T.DoubleType()))])
 
@@ -47,32 +50,42 @@ def _sums(members: DataFrame, key: str, member_key: str, regressors: list[str],
     contrib = spread(members, key, member_key).groupBy(key, member_key).applyInPandas(
         per_member, schema)
     summed = (contrib.select(key, F.posexplode("vals").alias("pos", "v"))
-                     .groupBy(key, "pos").agg(F.sum("v").alias("v")))
+                     .groupBy(key, "pos").agg(F.sum(F.coalesce("v", F.lit(math.nan))).alias("v")))
     out: dict = {}
     for row in summed.collect():
         out.setdefault(row[key], {})[row["pos"]] = row["v"]
     return {k: np.array([d[i] for i in range(len(d))]) for k, d in out.items()}
 
 
+def _guarded(f: sarima.LMFit, step, *args):
+    """One step of a pool's fit; numbers beyond calculation make this pool 'degenerate', not the job fail."""
+    try:
+        with np.errstate(all="ignore"):
+            return step(*args)
+    except (np.linalg.LinAlgError, ValueError, OverflowError):
+        f.status, f.phase = "degenerate", "done"
+        return None
+
+
 def _fit_chunk(members: DataFrame, key: str, member_key: str, spec) -> dict:
     o, k, regs = spec.order, len(spec.regressors), list(spec.regressors)
     fits: dict = {}
     terms = _sums(members, key, member_key, regs, lambda pool, seg: sarima.series_terms(seg, o, k))
     for pool, t in terms.items():
         fits[pool] = sarima.LMFit(o, k, spec.min_rows, spec.max_iter)
-        fits[pool].observe_terms(t)
+        _guarded(fits[pool], fits[pool].observe_terms, t)
     state = {p: (f.layout.active, f.beta0) for p, f in fits.items() if f.phase == "ar"}
     if state:
         ar = _sums(members.filter(F.col(key).isin(list(state))), key, member_key, regs,
                    lambda pool, seg: sarima.ar_start_terms(seg, o, *state[pool])
                    if pool in state else None)
         for pool, t in ar.items():
-            fits[pool].observe_ar(t)
+            _guarded(fits[pool], fits[pool].observe_ar, t)
     while True:
         trials = {}
         for pool, f in fits.items():
             if not f.done:
-                cands = f.candidates()
+                cands = _guarded(f, f.candidates)
                 if not f.done:
                     trials[pool] = (f.layout, cands)
         if not trials:
@@ -91,7 +104,10 @@ def _fit_chunk(members: DataFrame, key: str, member_key: str, spec) -> dict:
             f, n = fits[pool], width[pool]
             parts = [vec[i * n:(i + 1) * n] for i in range(len(trials[pool][1]))]
             index = next((i for i, t in enumerate(parts) if f.acceptable(float(t[0]))), None)
-            f.observe(index, parts[index] if index is not None else None)
+            if index is None and f.phase == "init":
+                f.status, f.phase = "degenerate", "done"
+                continue
+            _guarded(f, f.observe, index, parts[index] if index is not None else None)
 
 
 def fit_large_pools(train: DataFrame, key: str, member_key: str, spec,
@@ -109,7 +125,7 @@ def fit_large_pools(train: DataFrame, key: str, member_key: str, spec,
                 else members
             for pool, f in _fit_chunk(part, key, member_key, spec).items():
                 rec = {key: pool, "members": f.members}
-                rec.update(record(f.result(), spec))
+                rec.update(record(_guarded(f, f.result) or f.result(), spec))
                 rows.append(rec)
         spark = train.sparkSession
         return spark.createDataFrame(pd.DataFrame(rows, columns=schema.fieldNames()), schema)
