@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wattcast.llm import (bpe, chat, common, components, decontamination, language, neighbours, passages, secret_scan,
@@ -175,6 +176,12 @@ def test_secrets_by_pattern_and_by_model(documents):
     assert clean[0].count("[secret]") == 1 and clean[70] == texts[70] and clean[200] is None
 
 
+def test_unlabelled_texts_pass_the_language_stage(documents, spark):
+    docs = documents(TEXTS | {20: "12 — 3", 21: "é"}).withColumn("lang", F.lit(None).cast("string"))
+    kept = {r.doc_id for r in language.keep_known_languages(spark, docs, "").collect()}
+    assert kept == (set(TEXTS) | {21}) - {4, 5, 6}
+
+
 def test_language_of_held_out_and_mixed_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     learning = ~language.held_out(4, 2)

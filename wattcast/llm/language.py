@@ -110,7 +110,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that can be told; texts without letters are dropped."""
+    """Documents in a language that can be told; null texts and texts without letters are dropped.
+
+    Where no document has a language label to learn from, all texts with a letter stay.
+    """
     names, model = fit(docs.where(~held_out(4, 2)))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rejected = predict(docs, names, model).where(F.col("lang_pred") == UNDETERMINED)
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
