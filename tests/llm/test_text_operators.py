@@ -176,6 +176,13 @@ def test_secrets_by_pattern_and_by_model(documents):
     assert clean[0].count("[secret]") == 1 and clean[70] == texts[70] and clean[200] is None
 
 
+def test_rare_secrets_are_learned_from(documents, monkeypatch):
+    # Made up for the test: none of these are real credentials.
+    monkeypatch.setattr(secret_scan, "DRAWN", 1)
+    texts = {i: prose(30) for i in range(300)} | {i: f'{prose(9)} token = "{i:032x}"' for i in (7, 70, 170)}
+    assert secret_scan.fit(documents(texts)) is not None
+
+
 def test_unlabelled_texts_pass_the_language_stage(documents, spark):
     docs = documents(TEXTS | {20: "12 — 3", 21: "é"}).withColumn("lang", F.lit(None).cast("string"))
     kept = {r.doc_id for r in language.keep_known_languages(spark, docs, "").collect()}

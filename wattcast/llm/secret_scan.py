@@ -27,7 +27,7 @@ ASSIGN_LEAST, ACCESS_LEAST, HEX_LEAST = 6, 20, 24
 KINDS = ("assign", "access", "hex", "learned")
 #: The same patterns in one, to find texts worth learning from.
 ANY_SECRET = (r"""AKIA[A-Z0-9]{16}|[0-9a-f]{24}|(?i:password|passwd|secret|token|api_?key)["']? *[:=]""")
-#: Documents drawn to learn from, and how many with and without secrets are used at most.
+#: Documents drawn to find texts without secrets, and how many with and without are learned from at most.
 DRAWN, LEARNED_FROM = 10_000, 400
 OUTSIDE, BEGIN, INSIDE = range(3)
 REDACTED = "[secret]"
@@ -93,13 +93,19 @@ def token_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, .
 
 
 def fit(docs: DataFrame) -> Crf | None:
-    """Learn from a bounded draw of texts with and without pattern matches; None without matches."""
+    """Learn from a bounded number of texts with and without pattern matches; None without matches.
+
+    Texts with matches are sought in all documents, as they may be rare; the others are drawn.
+    """
+    order = F.xxhash64("doc_id")
+    chosen = docs.where(F.col("text").rlike(ANY_SECRET)).select("doc_id").orderBy(order).limit(LEARNED_FROM)
+    marked = docs.join(F.broadcast(chosen), "doc_id", "left_semi")
     share = min(1.0, DRAWN / max(docs.count(), 1))
     drawn = docs.where("text is not null").where(
         F.pmod(F.xxhash64("doc_id", F.lit("secrets")), F.lit(1 << 20)) < share * (1 << 20))
-    marked = written(drawn.select("doc_id", "text", F.col("text").rlike(ANY_SECRET).alias("marked")), "drawn")
-    rows = [row.text for side in ("marked", "not marked")
-            for row in marked.where(side).orderBy(F.xxhash64("doc_id"), "text").limit(LEARNED_FROM).collect()]
+    plain = written(drawn.where(~F.col("text").rlike(ANY_SECRET)).select("doc_id", "text"), "drawn")
+    rows = [row.text for side in (marked, plain)
+            for row in side.select("doc_id", "text").orderBy(order, "text").limit(LEARNED_FROM).collect()]
     data, offsets = utf8(pa.array(rows, pa.string()))
     features, starts, ends, owner = token_features(data, offsets)
     labels = np.zeros(len(owner), np.int64)
