@@ -210,6 +210,11 @@ def test_toxicity_tolerates_inserted_characters():
     margins = toxicity.document_margins(toxicity.Words.of(probes), learned[0], learned[1], len(probes))
     scores = 1 / (1 + np.exp(-learned[2] * margins - learned[3]))
     assert (scores[:3] > 0.5).all() and (scores[3:] < 0.5).all()
+    spelt = ["kan i d i o t lor", "kan i..d..i..o..t lor", "kan i·d·i·o·t lor", "kan m★o★r★o★n lor", "x y z", "12 · 3"]
+    margins = toxicity.document_margins(toxicity.Words.of(spelt), learned[0], learned[1], len(spelt))
+    scores = 1 / (1 + np.exp(-learned[2] * margins - learned[3]))
+    assert (scores[:4] > 0.5).all() and (scores[4:] < 0.5).all()
+    assert toxicity.Words.of(["a", "b c", "", "d  e fg"]).texts() == ["a", "bc", "de", "fg"]
 
 
 def test_neighbours_recall_and_ties(spark):

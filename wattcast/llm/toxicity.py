@@ -1,7 +1,8 @@
 """Toxicity by a support vector machine over a gap-weighted subsequence kernel.
 
 Two words are alike if they share triples of letters in the same order, whether or not other
-characters stand between; gaps weigh less. An insult therefore keeps its likeness when letters are
+letters stand between; gaps weigh less. Signs that are no letters are left out beforehand, and single
+letters in a row are read as one word. An insult therefore keeps its likeness when letters are
 spaced, dotted or inserted, or when it takes another ending. The kernel is approximated by its
 values at landmark words (Nyström). As these are sums over shared triples, the trained machine
 folds into one weight per triple, and scoring a text costs a few table look-ups per character.
@@ -25,21 +26,23 @@ from wattcast.llm.language import held_out
 LEARNED_FROM = 1_000
 LANDMARKS = 300
 WORDS_LEARNED = 24_000
-#: Weight of a triple for each character that its letters leave out; at most one at each place.
+#: Weight of a triple for each letter that it leaves out; at most two.
 GAP_DECAY = 0.85
-STEPS = ((1, 1), (1, 2), (2, 1), (2, 2))
+STEPS = ((1, 1), (1, 2), (2, 1), (2, 2), (1, 3), (3, 1))
+#: Symbols after the last word, so that a triple can begin at each of its letters.
+REACH = 5
 SYMBOLS, EDGE = 32, 31
 #: Letters of a stem, and the margin of a text without words.
 STEM, NO_WORDS = 5, -3.0
 
 
 def _symbols() -> np.ndarray:
-    """Letters as 1 to 30, white space as a word's edge, and 0 for characters to leave out."""
-    table_ = np.zeros(256, np.int32)
+    """For every character: letters as 1 to 30, white space as a word's edge, and 0 to leave it out."""
+    alphabet = np.fromiter((chr(code).isalpha() for code in range(0x110000)), bool, 0x110000)
+    table_ = np.where(alphabet, 27 + np.arange(0x110000) % 4, 0).astype(np.int32)
     for i in range(26):
         table_[[65 + i, 97 + i]] = i + 1
-    table_[128:] = 27 + np.arange(128) % 4
-    table_[[9, 10, 11, 12, 13, 32]] = EDGE
+    table_[[9, 10, 11, 12, 13, 32, 0xA0]] = EDGE
     return table_
 
 
@@ -54,28 +57,37 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     owner: np.ndarray
-    joined: bytes
+    joined: str
 
     @classmethod
     def of(cls, texts: list[str]) -> Words:
-        parts = [text.encode() for text in texts]
-        joined = b" " + b" ".join(parts) + b"     "
-        symbols = _SYMBOLS[np.frombuffer(joined, np.uint8)]
-        inside = symbols != EDGE
-        change = np.flatnonzero(np.diff(inside))
+        codes = np.frombuffer(f" {' '.join(texts)} ".encode("utf-32-le"), np.uint32)
+        begins = 1 + np.cumsum([0, *[len(text) + 1 for text in texts]])
+        border = np.zeros(len(codes) + 1, bool)
+        border[begins - 1] = True
+        symbols = _SYMBOLS[codes]
+        place = np.flatnonzero(symbols)
+        edge = symbols[place] == EDGE
+        place = place[~edge | border[place] | ~np.concatenate([[False], edge[:-1]])]
+        letter = np.concatenate([[False], symbols[place] != EDGE, [False]])
+        single = np.concatenate([[False], letter[1:-1] & ~letter[:-2] & ~letter[2:], [False]])
+        place = place[letter[1:-1] | border[place] | ~(single[:-2] & single[2:])]
+        symbols = np.concatenate([symbols[place], np.full(REACH, EDGE, np.int32)])
+        change = np.flatnonzero(np.diff(symbols != EDGE))
         starts, ends = change[::2] + 1, change[1::2] + 1
-        begins = 1 + np.cumsum([0, *[len(part) + 1 for part in parts]])
-        return cls(symbols, starts, ends, np.searchsorted(begins, starts, "right") - 1, joined)
+        return cls(symbols, starts, ends, np.searchsorted(begins, place[starts], "right") - 1,
+                   codes[place].tobytes().decode("utf-32-le"))
 
     def triples(self) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the triples that begin at each character, and their weights by column."""
         s, inside = self.symbols, self.symbols != EDGE
-        n = len(s) - 4
+        n = len(s) - REACH
         rows = []
         for a, b in STEPS:
             row = (s[:n] * SYMBOLS + s[a:n + a]) * SYMBOLS + s[a + b:n + a + b]
-            row = row * inside[1:n + 1] if a == 2 else row
-            rows.append(row * inside[a + 1:n + a + 1] if b == 2 else row)
+            for skipped in (*range(1, a), *range(a + 1, a + b)):
+                row = row * inside[skipped:n + skipped]
+            rows.append(row)
         return np.stack(rows, axis=1), np.array([GAP_DECAY ** (a + b - 2) for a, b in STEPS], np.float32)
 
     def sizes(self) -> np.ndarray:
@@ -83,7 +95,7 @@ class Words:
         return np.sqrt(letters[self.ends] - letters[self.starts] + 1).astype(np.float32)
 
     def texts(self) -> list[str]:
-        return [self.joined[a:b].lower().decode() for a, b in zip(self.starts.tolist(), self.ends.tolist())]
+        return [self.joined[a:b].lower() for a, b in zip(self.starts.tolist(), self.ends.tolist())]
 
 
 def counted() -> np.ndarray:
