@@ -11,7 +11,7 @@ DAY_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 def without_outer_space(text: Column) -> Column:
     """Text without white space of any kind at its start and end."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text, F.lit(" \t\n\x0b\f\r"))
 
 
 def parse_day_text(text: Column) -> Column:

@@ -2,9 +2,10 @@
 
 Meter deliveries are validated row by row; among valid rows for one household
 and date the latest delivery wins (``received_at``, then ``delivery_id``).
-The winner is chosen with a ``max`` over a struct, an aggregate Spark combines
-on the map side, so a household that resends the same day thousands of times
-is reduced before the shuffle instead of landing whole in one task.
+The winner is chosen with ``max_by`` on one packed number, which Spark combines
+in a hash table on the map side: nothing is sorted, and a household that resends
+the same day thousands of times is reduced before the shuffle instead of
+landing whole in one task.
 """
 
 from __future__ import annotations
@@ -43,18 +44,18 @@ def clean_meter_days(raw: DataFrame, stats: bool = True) -> DataFrame:
     household_id, day, energy_sum, received_at and delivery_id are carried,
     so jobs that need just the energy read five columns of the deliveries.
     """
-    valid = validate_meter_rows(raw).filter(F.col("reason").isNull())
-    extra = [*ENERGY_STATS, "energy_count"] if stats else []
-    payload = F.struct(
-        "received_at", "delivery_id", "energy_sum",
-        *[nan_to_null(F.col(c)).alias(c) if c in ENERGY_STATS else F.col(c) for c in extra],
-    )
-    winners = (valid.groupBy("household_id", "parsed_day")
-                    .agg(F.max(payload).alias("w")))
-    return winners.select(
-        "household_id", F.col("parsed_day").alias("day"), "w.energy_sum",
-        *[f"w.{c}" for c in extra], "w.received_at", "w.delivery_id",
-    )
+    valid = validate_meter_rows(raw).filter(F.col("reason").isNull()).withColumn("latest", delivery_order())
+    columns = ["energy_sum", *(ENERGY_STATS if stats else []), *(["energy_count"] if stats else []),
+               "received_at", "delivery_id"]
+    return valid.groupBy("household_id", F.col("parsed_day").alias("day")).agg(*[
+        F.max_by(nan_to_null(F.col(c)) if c in ENERGY_STATS else F.col(c), "latest").alias(c) for c in columns])
+
+
+def delivery_order() -> F.Column:
+    """One number that orders deliveries by ``received_at``, then ``delivery_id``; null comes first."""
+    received = F.coalesce(F.unix_micros(F.col("received_at").cast("timestamp")), F.lit(-10 ** 17)).cast("decimal(18,0)")
+    above_any_id = F.lit(str(2 * 10 ** 19)).cast("decimal(20,0)")
+    return (received * above_any_id + F.coalesce("delivery_id", F.lit(-2 ** 63))).cast("decimal(38,0)")
 
 
 def meter_day_rejects(raw: DataFrame) -> DataFrame:
@@ -88,7 +89,8 @@ def day_text_parsing(raw: DataFrame) -> DataFrame:
                .select("day_text", parse_day_text(F.col("day_text")).alias("parsed"), "rows"))
 
 
-def _complete(df: DataFrame) -> F.Column:
+def complete_measures() -> F.Column:
+    """Whether all weather measures of a row are numbers."""
     cond = F.lit(True)
     for c in WEATHER_MEASURES:
         cond = cond & is_number(F.col(c))
@@ -102,7 +104,7 @@ def clean_weather_days(raw: DataFrame, day=day_of) -> DataFrame:
     a date that still has two different rows is dropped wholly. ``day`` maps
     the ``time`` column to a date (as stored by default).
     """
-    complete = raw.filter(_complete(raw)).withColumn("day", day(F.col("time")))
+    complete = raw.filter(complete_measures()).withColumn("day", day(F.col("time")))
     # Rows with equal time are copies, so a date holds one distinct row exactly
     # when its earliest and latest times agree; one aggregate, no distinct expansion.
     per_day = complete.groupBy("day").agg(
@@ -116,7 +118,7 @@ def clean_weather_days(raw: DataFrame, day=day_of) -> DataFrame:
 def weather_day_rejects(raw: DataFrame, day=day_of) -> DataFrame:
     """Weather rows left out of clean weather: 'incomplete' or 'conflicting_day'."""
     rows = raw.dropDuplicates(["time"]).select(
-        "time", day(F.col("time")).alias("day"), _complete(raw).alias("complete"))
+        "time", day(F.col("time")).alias("day"), complete_measures().alias("complete"))
     complete_on_day = F.sum(F.col("complete").cast("int")).over(Window.partitionBy("day"))
     reason = (F.when(~F.col("complete"), F.lit("incomplete"))
                .when(complete_on_day > 1, F.lit("conflicting_day")))

@@ -48,6 +48,18 @@ WEATHER_DAYS = T.StructType([
     T.StructField("precip_type", T.StringType()),
 ])
 
+WEATHER_FORECASTS = T.StructType([
+    T.StructField("time", T.TimestampNTZType()),
+    T.StructField("issued_at", T.TimestampNTZType()),
+    *[T.StructField(c, T.DoubleType()) for c in WEATHER_MEASURES],
+])
+
+HALF_HOURS = T.StructType([
+    T.StructField("household_id", T.StringType()),
+    T.StructField("started_at", T.TimestampNTZType()),
+    T.StructField("energy", T.DoubleType()),
+])
+
 BANK_HOLIDAYS = T.StructType([
     T.StructField("holiday_date", T.StringType()),
     T.StructField("holiday_name", T.StringType()),
@@ -63,6 +75,8 @@ SCHEMAS = {
     "meter_days": METER_DAYS,
     "households": HOUSEHOLDS,
     "weather_days": WEATHER_DAYS,
+    "weather_forecasts": WEATHER_FORECASTS,
+    "half_hours": HALF_HOURS,
     "bank_holidays": BANK_HOLIDAYS,
     "model_pools": MODEL_POOLS,
 }
@@ -95,6 +109,14 @@ class RawTables:
     def weather_days(self) -> DataFrame:
         return self.table("weather_days")
 
+    @property
+    def weather_forecasts(self) -> DataFrame:
+        return self.table("weather_forecasts")
+
+    @property
+    def half_hours(self) -> DataFrame:
+        return self.table("half_hours")
+
     @property
     def bank_holidays(self) -> DataFrame:
         return self.table("bank_holidays")
