@@ -11,12 +11,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattcast.operators import clustering, ingest, models
 from wattcast.operators.frame import build_model_frame
 from wattcast.sources.tables import RawTables
 
 SPEC = models.ModelSpec()
+HOUSEHOLDS_PER_WRITE = 20_000
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
@@ -41,17 +43,25 @@ def _stage(spark: SparkSession, path: str, build) -> DataFrame:
     return read_if_present(spark, path)
 
 
-def _append_missing(spark: SparkSession, path: str, keys: DataFrame, build) -> DataFrame:
-    """Add rows for the households that ``path`` lacks; return the whole table."""
+def _append_missing(spark: SparkSession, path: str, keys: DataFrame, build, per_write: int = HOUSEHOLDS_PER_WRITE) -> DataFrame:
+    """Add rows for the households that ``path`` lacks; return the whole table.
+
+    Households are done in groups of about ``per_write``, and each group is kept once it is written, so a
+    stop loses the group at work and no other.
+    """
     existing = read_if_present(spark, path)
     if existing is not None:
         keys = keys.join(existing.select("household_id").distinct(), "household_id", "left_anti")
-    if existing is None or not keys.isEmpty():
+    groups = -(-keys.count() // per_write)
+    for group in range(groups):
+        write_part(build(keys.filter(F.pmod(F.xxhash64("household_id"), F.lit(groups)) == group)), path)
+    if existing is None and not groups:
         write_part(build(keys), path)
     return read_if_present(spark, path)
 
 
-def household_forecast_tables(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def household_forecast_tables(spark: SparkSession, folder: str, out: str,
+                              per_write: int = HOUSEHOLDS_PER_WRITE) -> DataFrame:
     """Run (or resume) the chain and return the predictions table."""
     raw = RawTables(spark, folder)
     _stage(spark, f"{out}/meter_day_rejects", lambda: ingest.meter_day_rejects(raw.meter_days))
@@ -64,10 +74,10 @@ def household_forecast_tables(spark: SparkSession, folder: str, out: str) -> Dat
     households = frame.select("household_id").distinct()
     fitted = _append_missing(
         spark, f"{out}/models", households,
-        lambda todo: models.fit_models(frame.join(todo, "household_id", "left_semi"), spec=SPEC))
+        lambda todo: models.fit_models(frame.join(todo, "household_id", "left_semi"), spec=SPEC), per_write)
     return _append_missing(
         spark, f"{out}/predictions", households,
         lambda todo: models.forecast_holdout(
             frame.join(todo, "household_id", "left_semi"),
             fitted.join(todo, "household_id", "left_semi"), spec=SPEC).select(
-                "household_id", "day", "step", "energy_sum", "predicted"))
+                "household_id", "day", "step", "energy_sum", "predicted"), per_write)

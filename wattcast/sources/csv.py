@@ -8,6 +8,7 @@ it ``_c0``) would otherwise shift every column by one.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,10 @@ from pyspark.sql import types as T
 
 
 # Spaces around text, quotes and line breaks within it survive writing and reading.
-EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "quoteAll": True, "escape": '"'}
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+# Files hold nothing for null and two quotes for empty text. The reader replaces a missing field by its null
+# value before it compares, so one that no text equals keeps the two apart.
+EXACT_FIELDS = EXACT_TEXT | {"header": True, "multiLine": True, "nullValue": "\x00"}
 
 
 def write_csv(df: DataFrame, path: str, date_format: str = "yyyy-MM-dd") -> None:
@@ -35,7 +39,7 @@ def read_csv_by_name(spark: SparkSession, path: str | list[str],
     index) are ignored and missing ones are reported by Spark's analyser.
     Dates are parsed as year-month-day; numbers with the usual casts.
     """
-    raw = spark.read.option("header", True).options(multiLine=True, **EXACT_TEXT).csv(path)
+    raw = spark.read.options(**EXACT_FIELDS).csv(path)
     out = []
     for field in columns.fields:
         col = F.col(f"`{field.name}`")
@@ -56,6 +60,16 @@ def snake_case(name: str) -> str:
     return re.sub(r"[\s\-]+", "_", spaced).lower()
 
 
+def header_layouts(spark: SparkSession, path: str | list[str]) -> list[list[str]]:
+    """CSV files grouped by their first line: one list of files for every different header."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    return [row.files for row in headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+            .orderBy("header").collect()]
+
+
 def read_feed_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """Read CSV exports with a header into ``schema``, binding columns by name.
 
@@ -63,15 +77,15 @@ def read_feed_csv(spark: SparkSession, path: str | list[str], schema: T.StructTy
     a daily-readings export (``LCLid``, ``day``, ``energy_sum``), the
     daily weather export (``temperatureMax``, ...) or the holiday calendar
     (``Bank holidays``, ``Type``) lands in the raw table layouts the ingest
-    jobs validate. Columns the file lacks are NULL; extra columns, such as an
-    unnamed index, are ignored. Several files of one layout are read as one.
+    jobs validate. Columns a file lacks are NULL; extra columns, such as an
+    unnamed index, are ignored; numbers and times that can't be read are NULL.
+    Several files are read as one, each by its own header, so their columns may differ in order.
     """
-    raw = spark.read.option("header", True).options(multiLine=True, **EXACT_TEXT).csv(path)
-    named = {EXPORT_NAMES.get(c, snake_case(c)): c for c in raw.columns}
-    out = []
-    for field in schema.fields:
-        if field.name in named:
-            out.append(F.col(f"`{named[field.name]}`").cast(field.dataType).alias(field.name))
-        else:
-            out.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(*out)
+    parts = []
+    for files in header_layouts(spark, path):
+        raw = spark.read.options(**EXACT_FIELDS).csv(files)
+        named = {EXPORT_NAMES.get(c, snake_case(c)): c for c in raw.columns}
+        parts.append(raw.select(*[
+            (F.col(f"`{named[field.name]}`") if field.name in named else F.lit(None))
+            .try_cast(field.dataType).alias(field.name) for field in schema.fields]))
+    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], schema)
