@@ -9,7 +9,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["meter_days", "households", "weather_days", "bank_holidays", "model_pools"]
+TABLES = ["meter_days", "households", "weather_days", "bank_holidays", "model_pools",
+          "half_hours", "weather_forecasts"]
 
 
 def run_sql(folder: str, sql: str) -> pd.DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same
-from wattcast.operators import aggregates, frame, ingest, joins_sql, series_sql
+from wattcast.operators import (
+    aggregates, frame, half_hours, ingest, joins_sql, outliers, series_sql,
+)
 from wattcast.plans import jobs
 
 CASES = {
@@ -53,6 +55,10 @@ CASES = {
     "energy_percentiles": (jobs.energy_percentiles, aggregates.ENERGY_PERCENTILES_SQL),
     "temperature_band_energy": (jobs.temperature_band_energy,
                                 aggregates.TEMPERATURE_BAND_ENERGY_SQL),
+    "daily_from_half_hours": (jobs.daily_from_half_hours, half_hours.DAILY_FROM_HALF_HOURS_SQL),
+    "half_hour_reconciliation": (jobs.half_hour_reconciliation,
+                                 half_hours.half_hour_reconciliation_sql(ingest.CLEAN_METER_DAYS_SQL)),
+    "energy_outliers": (jobs.energy_outliers, outliers.ENERGY_OUTLIERS_SQL),
 }
 
 

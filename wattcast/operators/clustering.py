@@ -93,20 +93,14 @@ def _sq(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
 
 
-def _collect(points: DataFrame, fn, schema: str) -> list:
-    """Run ``fn`` over every partition's Arrow batches and bring back its few summary rows."""
-    return points.mapInPandas(fn, schema).collect()
-
-
-def _init_centres(points: DataFrame, configs: list[tuple[int, int]], seed: int) -> list[np.ndarray]:
+def _init_centres(points: DataFrame, columns: list[str], configs: list[tuple[int, int]], seed: int) -> list[np.ndarray]:
     """Seeded k-means++ starts: each pick is the row with the smallest exponential key.
 
-    A row's key is -log(u) / D^2, with u drawn from a hash of its household
-    and day (Efraimidis and Spirakis, 2006), so picks follow the D^2
+    A row's key is -log(u) / D^2, with u drawn from a hash of the row's
+    identity (Efraimidis and Spirakis, 2006), so picks follow the D^2
     weighting and do not depend on row order or partitioning.
     """
     centres: list[list] = [[] for _ in configs]
-    schema = "cfg int, key double, " + ", ".join(f"{c} double" for c in SCALED)
     for j in range(max(k for k, _ in configs)):
         todo = [i for i, (k, _) in enumerate(configs) if k > j]
         current = {i: np.array(centres[i], dtype=float) for i in todo}
@@ -114,7 +108,7 @@ def _init_centres(points: DataFrame, configs: list[tuple[int, int]], seed: int)
         def pick(batches, todo=todo, current=current, j=j):
             best = {}
             for pdf in batches:
-                x = pdf[SCALED].to_numpy(dtype=float)
+                x = pdf[columns].to_numpy(dtype=float)
                 h = pdf["h"].to_numpy().astype(np.int64).view(np.uint64)
                 for i in todo:
                     u = _uniform(h, seed, i, j)
@@ -126,129 +120,131 @@ def _init_centres(points: DataFrame, configs: list[tuple[int, int]], seed: int)
                             key = np.where(d2 > 0, -np.log(u) / d2, np.inf)
                     r = int(np.argmin(key)) if len(key) else -1
                     if r >= 0 and np.isfinite(key[r]) and (i not in best or key[r] < best[i][0]):
-                        best[i] = (float(key[r]), *x[r])
-            yield pd.DataFrame([(i, *v) for i, v in best.items()],
-                               columns=["cfg", "key", *SCALED])
-
-        chosen: dict[int, tuple] = {}
-        for row in _collect(points, pick, schema):
-            cand = (row["key"], *[row[c] for c in SCALED])
-            if row["cfg"] not in chosen or cand < chosen[row["cfg"]]:
-                chosen[row["cfg"]] = cand
-        for i, cand in chosen.items():
-            centres[i].append(list(cand[1:]))
+                        best[i] = (float(key[r]), x[r].tolist())
+            yield pd.DataFrame([(i, *v) for i, v in best.items()], columns=["cfg", "key", "point"])
+
+        picks = points.mapInPandas(pick, "cfg int, key double, point array<double>")
+        for row in picks.groupBy("cfg").agg(F.min(F.struct("key", "point")).alias("best")).collect():
+            centres[row["cfg"]].append(list(row["best"]["point"]))
     return [np.array(c, dtype=float) for c in centres]
 
 
-def _lloyd_step(points: DataFrame, centres: list[np.ndarray]):
+def _lloyd_step(points: DataFrame, columns: list[str], centres: list[np.ndarray]):
     """Assign every row to its nearest centre for every start, and return the new centres.
 
     Partitions return per (start, label) counts and fixed-point integer sums,
-    which add exactly, so the centres do not depend on partitioning.
+    which Spark adds exactly, so the centres do not depend on partitioning. A
+    centre without rows moves to the row that is farthest from its own.
     """
     scale = float(1 << FIXED_POINT_BITS)
-    schema = ("cfg int, label int, n long, cost double, "
-              + ", ".join(f"{c}_hi long, {c}_lo long" for c in SCALED))
+    schema = "cfg int, label int, n long, cost double, sums array<long>, far struct<d:double,point:array<double>>"
 
     def assign(batches):
         acc: dict[tuple, list] = {}
         for pdf in batches:
-            x = pdf[SCALED].to_numpy(dtype=float)
+            x = pdf[columns].to_numpy(dtype=float)
             q = np.rint(x * scale).astype(np.int64)
             for i, c in enumerate(centres):
                 d = _sq(x, c)
                 label = d.argmin(axis=1)
                 dist = d[np.arange(len(x)), label]
                 for j in np.unique(label):
-                    sel = label == j
-                    a = acc.setdefault((i, int(j)), [0, 0.0, 0, 0, 0])
-                    a[0] += int(sel.sum())
+                    sel = np.flatnonzero(label == j)
+                    a = acc.setdefault((i, int(j)), [0, 0.0, [0] * len(columns), (-1.0, [])])
+                    a[0] += len(sel)
                     a[1] += float(dist[sel].sum())
-                    for f in range(len(SCALED)):
-                        a[2 + f] += int(q[sel, f].sum())
+                    a[2] = [total + int(one) for total, one in zip(a[2], q[sel].sum(axis=0))]
+                    far = sel[dist[sel].argmax()]
+                    a[3] = max(a[3], (float(dist[far]), x[far].tolist()))
         rows = []
-        for (i, j), a in acc.items():
-            parts = []
-            for total in a[2:]:
-                parts += [total >> 31, total & ((1 << 31) - 1)]
-            rows.append((i, j, a[0], a[1], *parts))
-        yield pd.DataFrame(rows, columns=["cfg", "label", "n", "cost",
-                                          *[f"{c}_{p}" for c in SCALED for p in ("hi", "lo")]])
-
-    new = [c.copy() for c in centres]
-    totals: dict[tuple, list] = {}
+        for (i, j), (n, cost, sums, far) in acc.items():
+            halves = [half for total in sums for half in (total >> 31, total & ((1 << 31) - 1))]
+            rows.append((i, j, n, cost, halves, {"d": far[0], "point": far[1]}))
+        yield pd.DataFrame(rows, columns=["cfg", "label", "n", "cost", "sums", "far"])
+
+    found = points.mapInPandas(assign, schema).groupBy("cfg", "label").agg(
+        F.sum("n").alias("n"), F.sum("cost").alias("cost"),
+        F.array(*[F.sum(F.col("sums")[i]) for i in range(2 * len(columns))]).alias("sums"), F.max("far").alias("far")).collect()
+    new = [np.full(c.shape, np.nan) for c in centres]
     inertia = [0.0] * len(centres)
-    for row in _collect(points, assign, schema):
-        key = (row["cfg"], row["label"])
-        t = totals.setdefault(key, [0] + [0] * len(SCALED))
-        t[0] += row["n"]
-        for f, c in enumerate(SCALED):
-            t[1 + f] += (row[f"{c}_hi"] << 31) + row[f"{c}_lo"]
+    for row in found:
+        totals = [(high << 31) + low for high, low in zip(row["sums"][::2], row["sums"][1::2])]
+        new[row["cfg"]][row["label"]] = [v / (scale * row["n"]) for v in totals]
         inertia[row["cfg"]] += row["cost"]
-    for (i, j), t in totals.items():
-        new[i][j] = [v / (scale * t[0]) for v in t[1:]]
+    for i, c in enumerate(new):
+        far = sorted((tuple(row["far"]) for row in found if row["cfg"] == i), reverse=True)
+        for j, (_, point) in zip(np.flatnonzero(np.isnan(c).any(axis=1)), far):
+            c[j] = point
+        c[np.isnan(c)] = centres[i][np.isnan(c)]
     return new, inertia
 
 
-def kmeans_all(frame: DataFrame, configs: list[tuple[int, int]], max_iter: int = MAX_ITER,
-               seed: int = SEED):
+def kmeans_all(frame: DataFrame, configs: list[tuple[int, int]], max_iter: int = MAX_ITER, seed: int = SEED,
+               columns: Sequence[str] = SCALED, keys: Sequence[str] = ("household_id", "day")):
     """Distributed k-means for several (k, start) configurations at once.
 
+    ``columns`` are the features, all within [0, 1], and ``keys`` identify a row.
     Every iteration is one pass over the persisted points; only k centres
     per configuration travel to and from the driver. Returns per
     configuration the centres (numbered lexicographically by feature), the
-    within-cluster sum of squares and the iterations used. Distinct points
-    cap k.
+    within-cluster sum of squares and the iterations used. Once a start has settled
+    and its centres are numbered, it goes on until it settles in that order, so ties
+    go to the lower number and each centre stays the mean of its rows. Distinct points cap k.
     """
     ship_package()
-    points = frame.select(*SCALED, F.xxhash64("household_id", "day").alias("h")).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    columns = list(columns)
+    points = frame.select(*columns, F.xxhash64(*keys).alias("h")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        distinct = points.select(*SCALED).distinct().limit(max(k for k, _ in configs)).count()
+        distinct = points.select(*columns).distinct().limit(max(k for k, _ in configs)).count()
+        if not distinct:
+            return [(config, np.zeros((0, len(columns))), 0.0, 0) for config in configs]
         configs = [(min(k, distinct), s) for k, s in configs]
-        centres = _init_centres(points, configs, seed)
+        centres = _init_centres(points, columns, configs, seed)
         inertia = [0.0] * len(configs)
         iters = [0] * len(configs)
         done = [False] * len(configs)
         for _ in range(max_iter):
             active = [i for i in range(len(configs)) if not done[i]]
-            new, cost = _lloyd_step(points, [centres[i] for i in active])
+            new, cost = _lloyd_step(points, columns, [centres[i] for i in active])
             for pos, i in enumerate(active):
                 iters[i] += 1
                 inertia[i] = cost[pos]
-                done[i] = np.array_equal(new[pos], centres[i])
-                centres[i] = new[pos]
+                ordered = new[pos][np.lexsort(new[pos].T[::-1])]
+                settled = np.array_equal(new[pos], centres[i])
+                done[i] = settled and np.array_equal(ordered, new[pos])
+                centres[i] = ordered if settled else new[pos]
             if all(done):
                 break
-        out = []
-        for i in range(len(configs)):
-            order = np.lexsort(centres[i].T[::-1])
-            out.append((configs[i], centres[i][order], inertia[i], iters[i]))
-        return out
+        return list(zip(configs, centres, inertia, iters))
     finally:
         points.unpersist()
 
 
-def _nearest(centres: np.ndarray) -> Column:
+def _nearest(centres: np.ndarray, columns: Sequence[str] = SCALED) -> Column:
     """Label of the nearest centre; ties go to the lower label."""
-    dists = [sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(SCALED, centre))
+    dists = [sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(columns, centre))
              for centre in centres]
-    if len(dists) == 1:
+    if len(dists) < 2:
         return F.lit(0)
     best = F.least(*dists)
     return F.coalesce(*[F.when(d == best, F.lit(j)) for j, d in enumerate(dists)])
 
 
-def cluster_weather(frame: DataFrame, k: int = K, n_init: int = N_INIT,
-                    max_iter: int = MAX_ITER, seed: int = SEED) -> DataFrame:
-    """One k-means over all households' modelling days; each row's weather_cluster.
+def nearest_centre_types(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], name: str, k: int = K,
+                         n_init: int = N_INIT, max_iter: int = MAX_ITER, seed: int = SEED) -> DataFrame:
+    """One k-means over all rows: ``keys`` and the row's type under ``name``.
 
     The best of ``n_init`` starts by within-cluster sum of squares is kept.
     """
-    results = kmeans_all(frame, [(k, s) for s in range(n_init)], max_iter, seed)
+    results = kmeans_all(rows, [(k, s) for s in range(n_init)], max_iter, seed, columns, keys)
     best = min(results, key=lambda r: r[2])
-    return frame.select("household_id", "day",
-                        _nearest(best[1]).cast("int").alias("weather_cluster"))
+    return rows.select(*keys, _nearest(best[1], columns).cast("int").alias(name))
+
+
+def cluster_weather(frame: DataFrame, k: int = K, n_init: int = N_INIT,
+                    max_iter: int = MAX_ITER, seed: int = SEED) -> DataFrame:
+    """One k-means over all households' modelling days; each row's weather_cluster."""
+    return nearest_centre_types(frame, SCALED, ["household_id", "day"], "weather_cluster", k, n_init, max_iter, seed)
 
 
 def cluster_elbow_whole_table(frame: DataFrame, ks: Sequence[int] = ELBOW_KS, n_init: int = 10,

@@ -9,21 +9,23 @@ One bad household never fails the job: its status says why it has no model.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattcast.kernels import sarima
 from wattcast.kernels.kmeans import kmeans
 from wattcast.operators import clustering
-from wattcast.operators.frame import SCALED
-from wattcast.workers import ship_package
+from wattcast.operators.frame import FEATURES, SCALED
 from wattcast.operators.partitioning import spread
+from wattcast.operators.series import DROP_LAST, HOLDOUT, position_from_end
+from wattcast.workers import ship_package
 
 SERIES_REGRESSORS = ("weather_cluster", "holiday_ind")
 PROFILE_REGRESSORS = tuple(f"acorn_value{i}" for i in range(1, 5))
@@ -263,10 +265,29 @@ def forecast_holdout(rows: DataFrame, models: DataFrame, model_keys=("household_
     return _apply_models(rows, models, model_keys, member_key, spec, "forecast", schema)
 
 
-def forecast_households(frame: DataFrame, spec: ModelSpec = ModelSpec(),
-                        k: int = clustering.K, n_init: int = clustering.N_INIT,
-                        max_iter: int = clustering.MAX_ITER,
-                        seed: int = clustering.SEED) -> DataFrame:
+def modelled_household(rows: pd.DataFrame, spec: ModelSpec = ModelSpec(), k: int = clustering.K,
+                       n_init: int = clustering.N_INIT, max_iter: int = clustering.MAX_ITER,
+                       seed: int = clustering.SEED) -> pd.DataFrame:
+    """Cluster one household's model frame, fit its model, and add ``step`` and ``predicted``.
+
+    Train rows get their fitted energy and step 0, test rows their forecast; other rows are left out.
+    """
+    rows = rows.sort_values("day", kind="stable").reset_index(drop=True)
+    labels = kmeans(rows[SCALED].to_numpy(dtype=float), k, n_init, max_iter, seed).labels
+    rows = rows.assign(weather_cluster=labels.astype("int32"))
+    train, test = rows[rows["split"] == "train"], rows[rows["split"] == "test"]
+    (_, segment), = series_segments(train, None, spec)
+    model = _fit([(train, segment)], spec)
+    if model.status in ("ok", "not_converged"):
+        fitted = sarima.fitted_values(model, segment)
+        ahead = sarima.forecast(model, segment, test[list(spec.regressors)].to_numpy(float))
+    else:
+        fitted, ahead = np.full(len(train), np.nan), np.full(len(test), np.nan)
+    steps = np.r_[np.zeros(len(train), "int32"), np.arange(1, len(test) + 1, dtype="int32")]
+    return pd.concat([train, test]).assign(step=steps, predicted=np.r_[fitted, ahead].astype("float64"))
+
+
+def forecast_households(frame: DataFrame, spec: ModelSpec = ModelSpec()) -> DataFrame:
     """Cluster, fit and forecast each household in one grouped stage.
 
     The same kernels as ``with_weather_clusters``, ``fit_models`` and
@@ -274,24 +295,64 @@ def forecast_households(frame: DataFrame, spec: ModelSpec = ModelSpec(),
     Returns one row per test row.
     """
     ship_package()
-    data = frame.select("household_id", "day", "energy_sum", "holiday_ind", "split", *SCALED)
-    schema = ("household_id string, day date, step int, energy_sum double, predicted double")
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("day", kind="stable").reset_index(drop=True)
-        labels = kmeans(pdf[SCALED].to_numpy(dtype=float), k, n_init, max_iter, seed).labels
-        pdf = pdf.assign(weather_cluster=labels.astype("int32"))
-        segs = series_segments(pdf[pdf["split"] == "train"], None, spec)
-        model = _fit(segs, spec) if segs else None
-        test = pdf[pdf["split"] == "test"]
-        usable = model is not None and model.status in ("ok", "not_converged")
-        if usable and len(test):
-            pred = sarima.forecast(model, segs[0][1], test[list(spec.regressors)].to_numpy(float))
-        else:
-            pred = np.full(len(test), np.nan)
-        return pd.DataFrame({"household_id": test["household_id"], "day": test["day"],
-                             "step": np.arange(1, len(test) + 1, dtype="int32"),
-                             "energy_sum": test["energy_sum"],
-                             "predicted": np.asarray(pred, dtype="float64")})
+    columns = ["household_id", "day", "step", "energy_sum", "predicted"]
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        done = modelled_household(rows, spec)
+        return done.loc[done["step"] > 0, columns]
+
+    return modelled_groups(frame, "household_id").applyInPandas(
+        run, "household_id string, day date, step int, energy_sum double, predicted double")
+
+
+def modelled_groups(frame: DataFrame, *keys: str) -> GroupedData:
+    """The columns of a model frame that ``modelled_household`` needs, grouped by ``keys``."""
+    data = frame.select(*keys, "day", "energy_sum", "holiday_ind", "split", *SCALED)
+    return spread(data, *keys).groupBy(*keys)
 
-    return spread(data, "household_id").groupBy("household_id").applyInPandas(run, schema)
+
+def modelled_days(frame: DataFrame, days: Sequence[dt.date], spec: ModelSpec = ModelSpec()) -> DataFrame:
+    """Train and test rows on the given dates, with the household model's fitted or forecast energy."""
+    ship_package()
+    wanted, columns = set(days), ["household_id", "day", "split", "energy_sum", "predicted"]
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        if not rows["day"].isin(wanted).any():
+            return rows.head(0).assign(predicted=0.0)[columns]
+        done = modelled_household(rows, spec)
+        return done.loc[done["day"].isin(wanted), columns]
+
+    return modelled_groups(frame, "household_id").applyInPandas(
+        run, "household_id string, day date, split string, energy_sum double, predicted double")
+
+
+def backtest(frame: DataFrame, folds: int = 6, spec: ModelSpec = ModelSpec()) -> DataFrame:
+    """Forecast each household from several points in its past, refitting every time.
+
+    For fold ``f`` the last ``30 * f`` rows are removed, and the rest is split, scaled, clustered and
+    fitted as if it were the whole history. Folds are independent, so each household's
+    folds are spread over the cluster like households of their own.
+    """
+    ship_package()
+    rows = frame.select("household_id", "day", "energy_sum", "holiday_ind", *FEATURES, position_from_end().alias("left"))
+    latest = F.least(F.lit(folds - 1), F.floor((F.col("left") - 1) / HOLDOUT).cast("int"))
+    rows = rows.withColumn("fold", F.explode(F.sequence(F.lit(0), latest))).drop("left")
+    columns = ["household_id", "fold", "day", "step", "energy_sum", "predicted"]
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("day", kind="stable")
+        left = np.arange(len(rows), 0, -1)
+        split = np.select([left > HOLDOUT, left > DROP_LAST], ["train", "test"], "dropped")
+        features = rows[FEATURES].to_numpy(dtype=float)
+        scaled = scaled_by(features, features.min(axis=0), features.max(axis=0))
+        done = modelled_household(rows.assign(split=split, **dict(zip(SCALED, scaled.T))), spec)
+        return done.loc[done["step"] > 0, columns]
+
+    return spread(rows, "household_id", "fold").groupBy("household_id", "fold").applyInPandas(
+        run, "household_id string, fold int, day date, step int, energy_sum double, predicted double")
+
+
+def scaled_by(features: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Features as shares of the way from ``low`` to ``high``; 0 where the two are equal."""
+    width = high - low
+    return np.where(width == 0, 0.0, (features - low) / np.where(width == 0, 1.0, width))

@@ -19,6 +19,15 @@ def holiday_week_days(holidays: DataFrame, radius: int = HOLIDAY_WEEK_RADIUS) ->
                        F.col("offset").cast("int").alias("offset"))
 
 
+def labelled_days(rows: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Rows with a ``label``: the name of the holiday on their ``day``, or else the weekday."""
+    names = broadcast_if_small(
+        holidays.select(F.col("holiday_date").alias("day"), F.col("holiday_name").alias("_name")),
+        DATE_DIMENSION_MAX_ROWS)
+    return rows.join(names, "day", "left").withColumn(
+        "label", F.coalesce("_name", weekday_abbrev(F.col("day")))).drop("_name")
+
+
 def holiday_week_actuals(readings: DataFrame, holidays: DataFrame,
                          radius: int = HOLIDAY_WEEK_RADIUS) -> DataFrame:
     """Readings within ``radius`` days of every holiday, labelled by holiday name or weekday.
@@ -27,13 +36,9 @@ def holiday_week_actuals(readings: DataFrame, holidays: DataFrame,
     holiday date, joined on day; a reading near two holidays appears once for each.
     """
     week = broadcast_if_small(holiday_week_days(holidays, radius), DATE_DIMENSION_MAX_ROWS)
-    names = broadcast_if_small(
-        holidays.select(F.col("holiday_date").alias("day"), F.col("holiday_name").alias("_name")),
-        DATE_DIMENSION_MAX_ROWS)
     rows = readings.select("household_id", "day", "energy_sum").join(week, "day")
-    rows = rows.join(names, "day", "left")
-    return rows.select("holiday_date", "household_id", "day", "offset", "energy_sum",
-                       F.coalesce("_name", weekday_abbrev(F.col("day"))).alias("label"))
+    return labelled_days(rows, holidays).select(
+        "holiday_date", "household_id", "day", "offset", "energy_sum", "label")
 
 
 def energy_vs_temperature(readings_weather: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.operators import aggregates, ingest, joins, reports, series
+from wattcast.operators import aggregates, half_hours, ingest, joins, outliers, reports, series
 from wattcast.operators import frame as frames
 from wattcast.operators.frame import build_model_frame, pool_member_frames
 from wattcast.session import run_dir
@@ -211,6 +211,30 @@ def enrich_readings(spark: SparkSession, folder: str, out: str | None = None) ->
     return read_csv_by_name(spark, path, schema)
 
 
+# Half-hours and data quality --------------------------------------------------
+
+def daily_from_half_hours(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write and return the daily readings table built from half-hourly readings."""
+    daily = half_hours.daily_from_half_hours(RawTables(spark, folder).half_hours)
+    return _write_parquet(daily, f"{_out(spark, out, 'half_hours')}/daily")
+
+
+def half_hour_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered daily energy beside its half-hours, for the households that have any."""
+    daily = daily_from_half_hours(spark, folder)
+    return half_hours.reconciliation(readings(spark, folder, households=daily), daily)
+
+
+def load_shape_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Households grouped by the shape of their average day."""
+    profiles_ = half_hours.load_profiles(RawTables(spark, folder).half_hours)
+    return half_hours.load_shape_types(_write_parquet(profiles_, f"{run_dir(spark, 'load_profiles')}/profiles"))
+
+
+def energy_outliers(spark: SparkSession, folder: str, threshold: float = outliers.THRESHOLD) -> DataFrame:
+    return outliers.energy_outliers(readings(spark, folder), threshold)
+
+
 # Series ---------------------------------------------------------------------
 
 def row_ordinals(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,21 +9,29 @@ re-reads files instead of replaying the whole chain.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.operators import aggregates, clustering, diagnostics, models, reports, stationarity
+from wattcast.operators import (
+    aggregates, clustering, diagnostics, issued, models, reports, stationarity, unmetered,
+)
 from wattcast.operators.frame import POOL_MEMBER
 from wattcast.operators.joins import (
     PROFILE_MAX_ROWS, SEGMENTS, broadcast_if_small, segment_households,
 )
 from wattcast.plans import jobs
 from wattcast.session import run_dir
+from wattcast.sources.csv import read_feed_csv
+from wattcast.sources.tables import SCHEMAS, RawTables
 
 SPEC = models.ModelSpec()
 PROFILED_SPEC = models.ModelSpec(static_regressors=models.PROFILE_REGRESSORS)
 POOLED_SPEC = models.ModelSpec(static_regressors=models.PROFILE_REGRESSORS)
 SHOWN = 15
+CHRISTMAS = tuple(dt.date(2013, 12, day) for day in range(22, 30))
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -54,8 +62,13 @@ def cluster_weather_by_household(spark: SparkSession, folder: str) -> DataFrame:
     return frame.select("household_id", "day", "weather_cluster")
 
 
+def stored_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """The model frame as a written table, for jobs that pass over it more than once."""
+    return _stored(jobs.model_frame(spark, folder), f"{run_dir(spark, 'model_frame')}/model_frame")
+
+
 def cluster_weather(spark: SparkSession, folder: str) -> DataFrame:
-    return clustering.cluster_weather(jobs.model_frame(spark, folder))
+    return clustering.cluster_weather(stored_frame(spark, folder))
 
 
 def cluster_elbow(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,6 +158,18 @@ def household_forecast(spark: SparkSession, folder: str, out: str | None = None,
         "household_id", "day", "step", "energy_sum", "predicted")
 
 
+def forecast_from_csv(spark: SparkSession, feeds: str, out: str | None = None, shown: int = SHOWN) -> DataFrame:
+    """``household_forecast`` from CSV exports: folders ``meter_days``, ``weather_days`` and ``bank_holidays``.
+
+    Text with line breaks keeps Spark from splitting a CSV file, so every feed is read once and
+    written as Parquet under ``out``; all later stages read those tables.
+    """
+    out = _out(spark, out, "forecast_from_csv")
+    for name in ("meter_days", "weather_days", "bank_holidays"):
+        read_feed_csv(spark, f"{feeds}/{name}/*", SCHEMAS[name]).write.mode("overwrite").parquet(f"{out}/feeds/{name}.parquet")
+    return household_forecast(spark, f"{out}/feeds", out, shown)
+
+
 def prediction_error(spark: SparkSession, folder: str) -> DataFrame:
     pred = models.forecast_households(jobs.model_frame(spark, folder), SPEC)
     return aggregates.error_summary(pred, ["household_id"])
@@ -167,6 +192,36 @@ def forecast_skill(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.forecast_skill(models.forecast_households(frame, SPEC), frame)
 
 
+def forecast_backtest(spark: SparkSession, folder: str, folds: int = 6) -> DataFrame:
+    """Held-out forecasts from ``folds`` points in every household's past, a month apart."""
+    return models.backtest(jobs.model_frame(spark, folder), folds, SPEC)
+
+
+def forecast_with_issued_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out forecasts that use the weather as it was forecast the evening before, not as it came."""
+    return issued.forecast_with_issued_weather(
+        jobs.model_frame(spark, folder), RawTables(spark, folder).weather_forecasts, SPEC)
+
+
+def next_week_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Every household's energy on the seven days after its last reading."""
+    return issued.next_week_forecast(jobs.model_frame(spark, folder), RawTables(spark, folder).weather_forecasts,
+                                     jobs.holidays(spark, folder), SPEC)
+
+
+def new_household_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each household's test days as forecast without any reading of its own."""
+    frame = jobs.model_frame(spark, folder, households=jobs.profiles(spark, folder))
+    return unmetered.new_household_forecast(frame, jobs.profiles(spark, folder))
+
+
+def chosen_days_report(spark: SparkSession, folder: str, days: Sequence[dt.date] = CHRISTMAS) -> DataFrame:
+    """Actual and modelled energy on a list of dates, each labelled with its holiday or weekday."""
+    rows = models.modelled_days(jobs.model_frame(spark, folder), days, SPEC)
+    return reports.labelled_days(rows, jobs.holidays(spark, folder)).select(
+        "household_id", "day", "label", "split", "energy_sum", "predicted")
+
+
 def profiled_household_fit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """In-sample fit with the four scores as (static) regressors, beside the actuals."""
     out = _out(spark, out, "profiled_models")
