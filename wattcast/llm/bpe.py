@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from wattcast.llm.common import blocks, lists, map_arrow, table, tokenizer_path, worker_store
@@ -26,9 +26,11 @@ from wattcast.llm.lexicon import Lexicon, compile_lexicon
 
 TOKENIZER = "word_bpe_49k.json"
 LEXICON_WORDS = 40_000
-#: Merged words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
-SPACE, LETTER, DIGIT, OTHER = range(4)
+#: Merged words that a worker remembers before it starts afresh: about 30 MB.
+REMEMBERED_WORDS = 250_000
+#: Bytes of text encoded at once.
+BLOCK_BYTES = 1 << 20
+SPACE, LETTER, DIGIT, OTHER, UNKNOWN = range(5)
 
 
 def byte_letters() -> list[str]:
@@ -51,12 +53,11 @@ class Merger:
 
 
 def character_kinds() -> np.ndarray:
-    """White space, letter, digit or other, for every code point."""
+    """White space, letter, digit, other, or not known to this Python, for every code point."""
     kinds = np.full(0x110000, OTHER, np.uint8)
     for code in range(0x110000):
-        group = unicodedata.category(chr(code))[0]
-        if group != "C":
-            kinds[code] = {"L": LETTER, "N": DIGIT, "Z": SPACE}.get(group, OTHER)
+        category = unicodedata.category(chr(code))
+        kinds[code] = UNKNOWN if category == "Cn" else {"L": LETTER, "N": DIGIT, "Z": SPACE}.get(category[0], OTHER)
     kinds[[9, 10, 11, 12, 13, 0x85]] = SPACE
     return kinds
 
@@ -72,15 +73,12 @@ class WordEncoder:
         self.special = [one["content"] for one in json.loads(definition)["added_tokens"]]
         self.kinds = character_kinds()
         self.lexicon = Lexicon(compiled)
-        self.n_known = len(ordered)
-        self.outputs = [self.merger.ids(word) for word in ordered]
+        found = [self.merger.ids(word) for word in ordered]
+        self.sizes = np.array([len(ids) for ids in found], np.int32)
+        self.flat = np.fromiter((i for ids in found for i in ids), np.int32, int(self.sizes.sum()))
+        self.known = len(self.sizes), len(self.flat)
+        self.begins = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
         self.learned: dict[str, int] = {}
-        self.pack()
-
-    def pack(self) -> None:
-        self.sizes = np.array([len(ids) for ids in self.outputs], np.int64)
-        self.begins = np.cumsum(self.sizes) - self.sizes
-        self.flat = np.fromiter((i for ids in self.outputs for i in ids), np.int32, int(self.sizes.sum()))
 
     def split(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Code points of normalised texts, and the start and end of every word among them."""
@@ -102,43 +100,45 @@ class WordEncoder:
         return points, starts[keep], ends[keep]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and how many each text has."""
-        odd = {i: self.whole.encode(text, add_special_tokens=False).ids for i, text in enumerate(texts)
-               if any(mark in text for mark in self.special)}
+        """The ids of all texts in a row, and how many each text has.
+
+        Texts with a special token's string, or a character newer than this Python, go to the tokenizer whole.
+        """
+        odd = {i for i, text in enumerate(texts) if any(mark in text for mark in self.special)}
         plain = ["" if i in odd else self.normal(text) for i, text in enumerate(texts)]
         text = "\n".join([*plain, ""])
         points, starts, ends = self.split(text)
+        bounds = np.cumsum([len(one) + 1 for one in plain])
+        odd.update(np.searchsorted(bounds, np.flatnonzero(self.kinds[points] == UNKNOWN), "right").tolist())
         numbers = self.lexicon.numbers(points, starts, ends)
         unknown = np.flatnonzero(numbers < 0)
         if len(self.learned) > REMEMBERED_WORDS:
             self.learned.clear()
-            del self.outputs[self.n_known:]
-            self.pack()
+            self.sizes, self.begins = self.sizes[:self.known[0]].copy(), self.begins[:self.known[0]].copy()
+            self.flat = self.flat[:self.known[1]].copy()
         numbers[unknown] = self.merged([text[a:b] for a, b in zip(starts[unknown].tolist(), ends[unknown].tolist())])
-        sizes = self.sizes[numbers]
+        sizes = self.sizes[numbers].astype(np.int64)
         places = np.repeat(self.begins[numbers] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         ids = self.flat[places]
-        bounds = np.cumsum([len(one) + 1 for one in plain])
-        totals = np.concatenate([[0], np.cumsum(sizes)])
-        until = totals[np.searchsorted(starts, bounds)]
+        until = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, bounds)]
         counts = np.diff(until, prepend=0)
         if odd:
             pieces = np.split(ids, until[:-1])
-            pieces = [np.array(odd.get(i, piece), np.int32) for i, piece in enumerate(pieces)]
+            for i in odd:
+                pieces[i] = np.array(self.whole.encode(texts[i], add_special_tokens=False).ids, np.int32)
             ids, counts = np.concatenate(pieces), np.array([len(piece) for piece in pieces])
         return ids, counts
 
     def merged(self, words: list[str]) -> np.ndarray:
-        learned, before = self.learned, len(self.outputs)
-        for word in set(words).difference(learned):
-            learned[word] = len(self.outputs)
-            self.outputs.append(self.merger.ids(word))
-        if new := self.outputs[before:]:
-            sizes = np.array([len(ids) for ids in new], np.int64)
-            self.begins = np.concatenate([self.begins, len(self.flat) + np.cumsum(sizes) - sizes])
-            self.sizes = np.concatenate([self.sizes, sizes])
-            self.flat = np.concatenate([self.flat, np.fromiter((i for ids in new for i in ids), np.int32)])
-        return np.fromiter(map(learned.__getitem__, words), np.int64, len(words))
+        """The numbers of words that the lexicon lacks; their ids are kept in flat arrays only."""
+        new = list(set(words).difference(self.learned))
+        self.learned.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
+        found = [self.merger.ids(word) for word in new]
+        sizes = np.array([len(ids) for ids in found], np.int32)
+        self.begins = np.concatenate([self.begins, len(self.flat) + np.cumsum(sizes, dtype=np.int64) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.flat = np.concatenate([self.flat, np.fromiter((i for ids in found for i in ids), np.int32)])
+        return np.fromiter(map(self.learned.__getitem__, words), np.int64, len(words))
 
     @staticmethod
     def normal(text: str) -> str:
@@ -156,11 +156,13 @@ def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
     return [row.word for row in top] + list(string.punctuation + string.digits)
 
 
-def encode(docs: DataFrame, tokenizer_file: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, lexicon_words: int = LEXICON_WORDS,
+           decoded: str | None = None) -> DataFrame:
     """The documents with a column ``ids``, as the tokenizer's own library encodes the whole text.
 
-    All columns stay, but for one already named ``ids``, which is replaced. Null and empty texts
-    have no ids. The lexicon only saves time: ids don't depend on it.
+    All rows and columns stay, repeated ones too, but for a column already named ``ids``, which is
+    replaced. Null and empty texts have no ids. The lexicon only saves time: ids don't depend on it. With
+    ``decoded``, a column of that name holds the text that the ids stand for, as ``decode`` gives it.
     """
     context = docs.sparkSession.sparkContext
     compiled, ordered = compile_lexicon(frequent_words(docs, lexicon_words))
@@ -169,42 +171,57 @@ def encode(docs: DataFrame, tokenizer_file: str, lexicon_words: int = LEXICON_WO
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_store(key, lambda: WordEncoder(*shared.value))
-        for batch in blocks(batches):
+        names = decoded and worker_store(f"{key}-names", lambda: token_names(shared.value[0]))
+        for batch in blocks(batches, limit=BLOCK_BYTES):
             ids, counts = encoder.encode(batch.column("text").fill_null("").to_pylist())
-            yield pa.record_batch([*batch.columns, lists(ids, counts, pa.int32())], [*batch.schema.names, "ids"])
+            columns = dict(zip(batch.schema.names, batch.columns)) | {"ids": lists(ids, counts, pa.int32())}
+            if decoded:
+                columns[decoded] = joined_names(columns["ids"], names)
+            yield pa.record_batch(list(columns.values()), list(columns))
+
+    kept = docs.select([name for name in docs.columns if name not in ("ids", decoded)])
+    more = [StructField("ids", ArrayType(IntegerType())), *([StructField(decoded, StringType())] if decoded else [])]
+    return map_arrow(kept, run, StructType([*kept.schema.fields, *more]))
 
-    kept = docs.select([name for name in docs.columns if name != "ids"])
-    return map_arrow(kept, run, StructType([*kept.schema.fields, StructField("ids", ArrayType(IntegerType()))]))
+
+def token_names(definition: str) -> list[str]:
+    """The text of every id of a tokenizer; unused ids are empty."""
+    parts = json.loads(definition)
+    names = {number: name for name, number in parts["model"]["vocab"].items()}
+    names |= {one["id"]: one["content"] for one in parts["added_tokens"]}
+    return [names.get(i, "") for i in range(max(names) + 1)]
+
+
+def joined_names(ids: pa.Array, names: list[str]) -> pa.Array:
+    known = range(len(names))
+    return pa.array([None if one is None else " ".join([names[i] for i in one if i in known])
+                     for one in ids.to_pylist()], pa.string())
 
 
 def decode(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``(doc_id, ids, text)``: ids as text, the vocabulary's tokens joined by single spaces."""
-    definition = json.loads(Path(tokenizer_file).read_text())
-    names = {number: name for name, number in definition["model"]["vocab"].items()}
-    names |= {one["id"]: one["content"] for one in definition["added_tokens"]}
-    shared = tokens.sparkSession.sparkContext.broadcast([names.get(i, "") for i in range(max(names) + 1)])
+    """``(doc_id, ids, text)``: ids as text, the vocabulary's tokens joined by single spaces.
+
+    Null ``ids`` give a null text; an id that is null or beyond the vocabulary has no text and is passed over.
+    """
+    shared = tokens.sparkSession.sparkContext.broadcast(token_names(Path(tokenizer_file).read_text()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = shared.value.__getitem__
         for whole in batches:
             for first in range(0, len(whole), 500):
                 batch = whole.slice(first, 500)
-                texts = [" ".join(map(name, ids)) for ids in batch.column(1).to_pylist()]
-                yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
-                                      ["doc_id", "ids", "text"])
+                yield pa.record_batch([*batch.columns, joined_names(batch.column(1), shared.value)], ["doc_id", "ids", "text"])
 
     return map_arrow(tokens.select("doc_id", "ids"), run, "doc_id long, ids array<int>, text string")
 
 
 def encoded_and_decoded(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Every document's ids and the text they decode to, as counts and digests."""
-    tokenizer_file = tokenizer_file or tokenizer_path(TOKENIZER)
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    found = decode(encode(docs, tokenizer_file), tokenizer_file)
+    found = encode(docs, tokenizer_file or tokenizer_path(TOKENIZER), decoded="decoded")
     return found.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

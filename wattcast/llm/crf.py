@@ -14,6 +14,8 @@ from wattcast.llm.common import ROLL
 
 FEATURE_BITS = 18
 WINDOW = 64
+#: Tokens at each end of a window that only give context when labels are read; a neighbour labels them.
+MARGIN = 8
 
 
 def feature(kind: int, values: np.ndarray) -> np.ndarray:
@@ -22,18 +24,23 @@ def feature(kind: int, values: np.ndarray) -> np.ndarray:
     return np.maximum(codes >> np.uint64(64 - FEATURE_BITS), 1).astype(np.int32)
 
 
-def windows(owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut each document's tokens into windows: token numbers and which of them exist.
+def windows(owner: np.ndarray, margin: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut each document's tokens into windows: token numbers, which exist, and which are the window's own.
 
-    ``owner`` is the document of every token, in order. Both results have a row per position.
+    ``owner`` is the document of every token, in order. All results have a row per position. With a
+    ``margin``, windows overlap, so each token but a document's first and last has that much context
+    on both sides; every token is the own token of exactly one window.
     """
     first = np.flatnonzero(np.diff(owner, prepend=-1))
     counts = np.diff(first, append=len(owner))
-    parts = -(-counts // WINDOW)
-    start = np.repeat(first, parts) + WINDOW * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
-    index = start[None, :] + np.arange(WINDOW)[:, None]
-    alive = index < np.repeat(first + counts, parts)[None, :]
-    return np.where(alive, index, 0), alive
+    stride = WINDOW - 2 * margin
+    parts = -(-counts // stride)
+    begin = stride * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+    start, offset = np.maximum(begin - margin, 0), np.repeat(first, parts)
+    place = start[None, :] + np.arange(WINDOW)[:, None]
+    alive = place < np.repeat(counts, parts)[None, :]
+    own = alive & (place >= begin[None, :]) & (place < begin[None, :] + stride)
+    return np.where(alive, offset[None, :] + place, 0), alive, own
 
 
 @dataclass
@@ -50,7 +57,7 @@ class Crf:
         size = 1 << FEATURE_BITS
         model = cls(np.zeros((size, n_labels), np.float32), np.zeros((n_labels, n_labels)))
         steps, turn_steps = np.full((size, n_labels), 1e-3, np.float32), np.full((n_labels, n_labels), 1.0)
-        index, alive = windows(owner)
+        index, alive, _ = windows(owner)
         rng = np.random.default_rng(seed)
         for _ in range(epochs):
             order = rng.permutation(index.shape[1])
@@ -80,11 +87,11 @@ class Crf:
             scores = scores + self.weights[features[:, column]]
         return scores
 
-    def by_position(self, features: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        index, alive = windows(owner)
+    def by_position(self, features: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
+        index, alive, own = windows(owner, MARGIN)
         scores = self.emissions(features)[index]
         scores[~alive] = 0
-        return scores, index, alive
+        return scores, index, alive, own
 
     def marginals(self, scores: np.ndarray, alive: np.ndarray, with_pairs: bool = False):
         """Forward-backward: each label's probability at each position, and expected label pairs."""
@@ -113,8 +120,8 @@ class Crf:
         """The probability of each label for every token, given its whole window."""
         out = np.zeros((len(owner), self.transitions.shape[0]), np.float32)
         if len(owner):
-            scores, index, alive = self.by_position(features, owner)
-            out[index[alive]] = self.marginals(scores, alive)[0][alive]
+            scores, index, alive, own = self.by_position(features, owner)
+            out[index[own]] = self.marginals(scores, alive)[0][own]
         return out
 
     def best_path(self, features: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -122,7 +129,7 @@ class Crf:
         labels = np.zeros(len(owner), np.int64)
         if not len(owner):
             return labels
-        scores, index, alive = self.by_position(features, owner)
+        scores, index, alive, own = self.by_position(features, owner)
         came = np.zeros(scores.shape, np.int8)
         best = scores[0]
         for t in range(1, len(scores)):
@@ -132,7 +139,6 @@ class Crf:
         now = best.argmax(axis=1)
         column = np.arange(scores.shape[1])
         for t in range(len(scores) - 1, -1, -1):
-            here = alive[t]
-            labels[index[t][here]] = now[here]
-            now = np.where(here, came[t][column, now], now)
+            labels[index[t][own[t]]] = now[own[t]]
+            now = np.where(alive[t], came[t][column, now], now)
         return labels

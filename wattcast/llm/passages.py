@@ -182,9 +182,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Per document, the ranges of phrases that also stand in a document with a smaller id."""
     candidates = written(stretches(docs, written(recurring_ranges(docs), "recurring"))
                          .withColumn("stretch", F.xxhash64("words", F.lit(1))), "stretches")
-    different = written(candidates.groupBy("route", "stretch", "words")
-                        .agg(F.min("doc_id").alias("first")), "different-stretches")
-    n_shards = different.count() // SHARD_STRETCHES + 1
+    different = candidates.groupBy("route", "stretch", "words").agg(F.min("doc_id").alias("first"))
+    n_shards = candidates.count() // SHARD_STRETCHES + 1
     shards = different.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(max(n_shards, 12))))
     located = shards.groupBy("shard").applyInPandas(locate, "route long, stretch long, firsts array<long>")
     hit = candidates.select("route", "stretch", "doc_id", "start").join(located, ["route", "stretch"])

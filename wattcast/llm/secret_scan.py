@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.llm.common import blocks, map_arrow, runs, table, utf8, word_hashes, written
+from wattcast.llm.common import blocks, map_arrow, runs, table, utf8, word_hashes
 from wattcast.llm.crf import Crf, feature
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -29,6 +29,8 @@ KINDS = ("assign", "access", "hex", "learned")
 ANY_SECRET = (r"""AKIA[A-Z0-9]{16}|[0-9a-f]{24}|(?i:password|passwd|secret|token|api_?key)["']? *[:=]""")
 #: Documents drawn to find texts without secrets, and how many with and without are learned from at most.
 DRAWN, LEARNED_FROM = 10_000, 400
+#: Characters learned from on each side of a text's first match, or of a place drawn in a text without.
+AROUND = 1_500
 OUTSIDE, BEGIN, INSIDE = range(3)
 REDACTED = "[secret]"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -95,17 +97,22 @@ def token_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, .
 def fit(docs: DataFrame) -> Crf | None:
     """Learn from a bounded number of texts with and without pattern matches; None without matches.
 
-    Texts with matches are sought in all documents, as they may be rare; the others are drawn.
+    Texts with matches are sought in all documents, as they may be rare; the others are drawn. Only ids are
+    compared to choose them, and only a stretch of each chosen text is brought to the driver.
     """
     order = F.xxhash64("doc_id")
-    chosen = docs.where(F.col("text").rlike(ANY_SECRET)).select("doc_id").orderBy(order).limit(LEARNED_FROM)
-    marked = docs.join(F.broadcast(chosen), "doc_id", "left_semi")
     share = min(1.0, DRAWN / max(docs.count(), 1))
-    drawn = docs.where("text is not null").where(
-        F.pmod(F.xxhash64("doc_id", F.lit("secrets")), F.lit(1 << 20)) < share * (1 << 20))
-    plain = written(drawn.where(~F.col("text").rlike(ANY_SECRET)).select("doc_id", "text"), "drawn")
-    rows = [row.text for side in (marked, plain)
-            for row in side.select("doc_id", "text").orderBy(order, "text").limit(LEARNED_FROM).collect()]
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("secrets")), F.lit(1 << 20)) < share * (1 << 20)
+    marked = F.col("text").rlike(ANY_SECRET)
+    place = F.when(marked, F.regexp_instr("text", F.lit(ANY_SECRET))).otherwise(
+        F.pmod(order, F.greatest(F.length("text"), F.lit(1))).cast("int"))
+    rows = []
+    for wanted in (docs.where(marked), docs.where(drawn & ~marked)):
+        chosen = wanted.select("doc_id").orderBy(order).limit(LEARNED_FROM)
+        stretch = F.substring("text", F.greatest(place - AROUND, F.lit(1)), F.lit(2 * AROUND))
+        found = docs.join(F.broadcast(chosen), "doc_id", "left_semi").where("text is not null")
+        rows += sorted((row.doc_id, row.text) for row in found.select("doc_id", stretch.alias("text")).collect())
+    rows = [text for _, text in rows]
     data, offsets = utf8(pa.array(rows, pa.string()))
     features, starts, ends, owner = token_features(data, offsets)
     labels = np.zeros(len(owner), np.int64)
@@ -127,7 +134,7 @@ def secret_spans(docs: DataFrame, model: Crf | None) -> DataFrame:
     """``(doc_id, spans)``: every secret's kind, start and end in characters, end exclusive.
 
     Pattern matches always stay; tagged secrets are added where they touch no pattern match. Spans are
-    ordered by start, then kind. Null and empty texts have none.
+    ordered by start, then kind. Null and empty texts have none; repeated rows each give a row.
     """
     find = secret_finder(docs, model)
 

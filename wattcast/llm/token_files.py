@@ -7,86 +7,50 @@ groups that cannot hold a wanted document.
 
 from __future__ import annotations
 
+import json
 import zlib
-from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from wattcast.llm.bpe import byte_letters
 from wattcast.llm.common import blocks, lists, map_arrow, table, tokenizer_path, worker_store, written
 from wattcast.session import run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
-#: Pieces of text whose ids a worker remembers before it starts afresh: about 250 MB.
-REMEMBERED_PIECES = 1_000_000
-#: How a byte-level vocabulary shows the space before a word.
-SPACE = "\u0120"
+#: How byte-level tokenizers cut text into parts that are never merged with each other.
+PARTS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 WRITE_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
                  "orc.row.index.stride": "1000", "compression": "snappy"}
 
 
-class PieceEncoder:
-    """Encodes with a byte-level tokenizer, asking it once for each different piece of text.
+class ByteEncoder:
+    """Encodes with the vocabulary of a byte-level tokenizer, in merge order, as its own library does.
 
-    Byte-level tokenizers join a space to the word after it, so a text may be cut before any single
-    space that follows and precedes other characters. Texts with longer runs of white space around a
-    space go to the tokenizer whole.
+    Texts that hold a special token's string go to that library, which knows them.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes | bool] = {}
-        self.short: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> bytes:
-        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def part(self, shown: str) -> bytes:
-        """The ids of one part that the tokenizer never joins to its neighbours."""
-        found = self.short.get(shown)
-        if found is None:
-            found = packed([token.id for token in self.tokenizer.model.tokenize(shown)])
-            if len(shown) == 1:
-                self.short[shown] = found
-        return found
-
-    def learn(self, piece: str) -> bytes | bool:
-        """Remember and return the ids of a piece with the space before it; False if it isn't safe."""
-        if not piece or piece[0].isspace():
-            found = False
-        elif piece.isascii() and piece.isalpha():
-            found = self.part(SPACE + piece)
-        elif piece[-1] in ".,|" and piece[:-1].isalpha():
-            found = (self.known.get(piece[:-1]) or self.learn(piece[:-1])) + self.part(piece[-1])
-        elif "<" in piece:
-            found = self.ids(" " + piece)
-        else:
-            found = b"".join(self.part(shown) for shown, _ in
-                             self.tokenizer.pre_tokenizer.pre_tokenize_str(" " + piece))
-        self.known[piece] = found
-        return found
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        pieces = text.split(" ")
-        found = list(map(self.known.get, pieces))
-        found[0] = self.ids(pieces[0])
-        if None in found:
-            found = [self.learn(piece) if ids is None else ids for piece, ids in zip(pieces, found)]
-        return self.ids(text) if False in found else b"".join(found)
-
-
-def packed(ids: list[int]) -> bytes:
-    return array("I", ids).tobytes()
+        parts = json.loads(definition)
+        self.special = [one["content"] for one in parts["added_tokens"]]
+        byte = {letter: number for number, letter in enumerate(byte_letters())}
+        ranks = {bytes(map(byte.__getitem__, name)): number for name, number in parts["model"]["vocab"].items()
+                 if name not in self.special}
+        self.ranked = tiktoken.Encoding("ranks", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        if any(mark in text for mark in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.ranked.encode_to_numpy(text, disallowed_special=())
 
 
 def encoded(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
@@ -95,12 +59,12 @@ def encoded(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_store(f"encoder-{zlib.crc32(definition.value.encode())}",
-                               lambda: PieceEncoder(definition.value))
-        end = np.uint32(end_id).tobytes()
+                               lambda: ByteEncoder(definition.value))
+        end = np.array([end_id], np.uint32)
         for batch in blocks(batches):
             found = [encoder.encode(text) for text in batch.column(1).fill_null("").to_pylist()]
-            counts = np.array([len(one) // 4 + 1 for one in found])
-            ids = np.frombuffer(end.join(found) + end, np.int32)
+            counts = np.array([len(one) + 1 for one in found], np.int64)
+            ids = np.concatenate([part for one in found for part in (one, end)]).view(np.int32)
             yield pa.record_batch([batch.column(0), lists(ids, counts, pa.int32())], ["doc_id", "ids"])
 
     return map_arrow(docs.select("doc_id", "text"), run, "doc_id long, ids array<int>")
