@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import assert_same
 from wattcast.operators import (
-    aggregates, frame, half_hours, ingest, joins_sql, outliers, series_sql,
+    aggregates, frame, gaps, half_hours, history, ingest, joins_sql, outliers, peers, savings, series_sql,
 )
 from wattcast.plans import jobs
 
@@ -59,6 +59,10 @@ CASES = {
     "half_hour_reconciliation": (jobs.half_hour_reconciliation,
                                  half_hours.half_hour_reconciliation_sql(ingest.CLEAN_METER_DAYS_SQL)),
     "energy_outliers": (jobs.energy_outliers, outliers.ENERGY_OUTLIERS_SQL),
+    "weather_corrected_energy": (jobs.weather_corrected_energy, savings.WEATHER_CORRECTED_ENERGY_SQL),
+    "peer_comparison": (jobs.peer_comparison, peers.PEER_COMPARISON_SQL),
+    "reading_history": (jobs.reading_history, history.READING_HISTORY_SQL),
+    "fill_missing_days": (jobs.fill_missing_days, gaps.FILL_MISSING_DAYS_SQL),
 }
 
 

@@ -1,4 +1,5 @@
-"""Half-hourly readings: daily energy and its statistics, reconciliation with delivered days, load shapes."""
+"""Half-hourly readings: daily energy and its statistics, reconciliation with delivered days, load shapes
+and forecasts by half-hour."""
 
 from __future__ import annotations
 
@@ -6,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattcast.operators.clustering import nearest_centre_types
+from wattcast.operators.joins import with_holidays
 
 SLOTS = 48
 
@@ -69,6 +71,51 @@ def load_shape_types(profiles: DataFrame) -> DataFrame:
     return profiles.join(types, "household_id", "left").select("household_id", "load_type", "profile")
 
 
+def half_hour_means(raw: DataFrame, first_days: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Per household, a map from the half-hour of the day to its mean energy on free, working and all days.
+
+    Only half-hours before the household's ``first_day`` count. Saturdays, Sundays and holidays are free.
+    """
+    rows = valid_half_hours(raw).join(first_days, "household_id").filter(F.col("day") < F.col("first_day"))
+    rows = with_holidays(rows, holidays).withColumn("is_free", is_free())
+    energy, free = F.col("energy"), F.col("is_free")
+    means = rows.groupBy("household_id", slot_of(F.col("started_at")).alias("slot")).agg(
+        F.avg(F.when(free, energy)).alias("free"), F.avg(F.when(~free, energy)).alias("working"), F.avg(energy).alias("all"))
+    return means.groupBy("household_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", F.struct("free", "working", "all")))).alias("means"))
+
+
+def is_free() -> Column:
+    """Whether a row's ``day`` is a Saturday, a Sunday or marked by ``holiday_ind``."""
+    return F.dayofweek("day").isin(1, 7) | (F.col("holiday_ind") == 1)
+
+
+def half_hour_forecast(daily: DataFrame, raw: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Spread forecast days over their half-hours as the household has used energy on such days before.
+
+    ``daily`` holds ``household_id``, ``day``, ``holiday_ind`` and ``predicted``. A kind of day that lacks a half-hour
+    takes the means of all days; if one is missing there too, or all are 0, the shares are null. Households
+    without earlier half-hours are left out.
+    """
+    first_days = daily.groupBy("household_id").agg(F.min("day").alias("first_day"))
+    slots = F.sequence(F.lit(0), F.lit(SLOTS - 1))
+
+    def means(kind: str) -> Column:
+        return F.transform(slots, lambda slot: F.try_element_at("means", slot)[kind])
+
+    def complete(values: str) -> Column:
+        return F.forall(values, lambda one: one.isNotNull())
+
+    days = (daily.join(half_hour_means(raw, first_days, holidays), "household_id")
+            .withColumn("alike", F.when(is_free(), means("free")).otherwise(means("working")))
+            .withColumn("alike", F.when(complete("alike"), F.col("alike")).otherwise(means("all")))
+            .withColumn("total", F.aggregate("alike", F.lit(0.0), lambda a, b: a + b)))
+    shares = F.transform("alike", lambda one: F.when(F.col("total") != 0, one / F.col("total")))
+    start = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("slot") * (24 * 60 // SLOTS))
+    return days.select("household_id", "day", "predicted", F.posexplode(shares).alias("slot", "share")).select(
+        "household_id", start.alias("started_at"), "share", (F.col("share") * F.col("predicted")).alias("predicted"))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables.
 
 VALID_HALF_HOURS_SQL = """

@@ -45,11 +45,12 @@ def latest_issues(forecasts: DataFrame, days_ahead: int = 1) -> DataFrame:
         "first_day", "day", "latest.issued_at", *[F.col("latest")[c].alias(i) for c, i in zip(FEATURES, ISSUED)])
 
 
-def forecast_ahead(history: pd.DataFrame, ahead: pd.DataFrame, spec: ModelSpec) -> pd.DataFrame:
+def forecast_ahead(history: pd.DataFrame, ahead: pd.DataFrame, spec: ModelSpec, recent: int = 0) -> pd.DataFrame:
     """Fit one household's model on its history and forecast the days ahead, in order.
 
     Adds ``step``, ``weather_cluster`` and ``predicted``. A day without a weather forecast has neither type nor
-    prediction; as its weather acts on that day alone, the days after it are forecast all the same.
+    prediction; as its weather acts on that day alone, the days after it are forecast all the same. Where no
+    model can be fitted, the prediction is the mean of the last ``recent`` rows, or null if that is 0.
     """
     known = ahead[ISSUED].notna().all(axis=1).to_numpy()
     types, predicted = np.zeros(len(ahead), int), np.full(len(ahead), np.nan)
@@ -64,19 +65,21 @@ def forecast_ahead(history: pd.DataFrame, ahead: pd.DataFrame, spec: ModelSpec)
         if model.status in ("ok", "not_converged"):
             regressors = ahead.assign(weather_cluster=types)[list(spec.regressors)].to_numpy(dtype=float)
             predicted = np.where(known, sarima.forecast(model, segment, regressors), np.nan)
+        elif recent:
+            predicted = np.where(known, segment.y[-recent:].mean(), np.nan)
     return ahead.assign(step=np.arange(1, len(ahead) + 1, dtype="int32"), predicted=predicted,
                         weather_cluster=pd.array(np.where(known & bool(len(history)), types, -1), "Int32")
                         ).replace({"weather_cluster": {-1: pd.NA}})
 
 
-def _forecast(rows: DataFrame, spec: ModelSpec, schema: str) -> DataFrame:
+def _forecast(rows: DataFrame, spec: ModelSpec, schema: str, recent: int = 0) -> DataFrame:
     """Group rows by household; those with ``is_ahead`` are forecast from the others."""
     ship_package()
     columns = [part.split()[0] for part in schema.split(", ")]
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("day", kind="stable")
-        return forecast_ahead(group[~group["is_ahead"]], group[group["is_ahead"]], spec)[columns]
+        return forecast_ahead(group[~group["is_ahead"]], group[group["is_ahead"]], spec, recent)[columns]
 
     return spread(rows, "household_id").groupBy("household_id").applyInPandas(run, schema)
 
@@ -96,11 +99,11 @@ def forecast_with_issued_weather(frame: DataFrame, forecasts: DataFrame, spec: M
 
 
 def next_week_forecast(frame: DataFrame, forecasts: DataFrame, holidays: DataFrame,
-                       spec: ModelSpec = ModelSpec(), days: int = WEEK) -> DataFrame:
+                       spec: ModelSpec = ModelSpec(), days: int = WEEK, recent: int = 0) -> DataFrame:
     """Forecast the ``days`` calendar days after each household's last row, as seen on its last day.
 
     The model is fitted on all of the household's rows. The days ahead grow out of the last row, so the
-    frame is computed once.
+    frame is computed once. With ``recent``, a household without a model gets the mean of that many last rows.
     """
     issues = broadcast_if_small(latest_issues(forecasts, days), DATE_DIMENSION_MAX_ROWS)
     ahead = F.explode(F.when(F.col("from_end") == 1, F.sequence(F.lit(0), F.lit(days))).otherwise(F.array(F.lit(0))))
@@ -110,4 +113,4 @@ def next_week_forecast(frame: DataFrame, forecasts: DataFrame, holidays: DataFra
     rows = with_holidays(rows, holidays).join(issues, ["first_day", "day"], "left")
     rows = rows.select("household_id", "day", "energy_sum", "holiday_ind", *FEATURES, "issued_at", *ISSUED, "is_ahead")
     return _forecast(rows, spec, "household_id string, day date, step int, holiday_ind int, "
-                                 "issued_at timestamp_ntz, weather_cluster int, predicted double")
+                                 "issued_at timestamp_ntz, weather_cluster int, predicted double", recent)

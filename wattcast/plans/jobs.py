@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.operators import aggregates, half_hours, ingest, joins, outliers, reports, series
+from wattcast.operators import (
+    aggregates, gaps, half_hours, history, ingest, joins, outliers, peers, reports, savings, series,
+)
 from wattcast.operators import frame as frames
 from wattcast.operators.frame import build_model_frame, pool_member_frames
 from wattcast.session import run_dir
@@ -211,6 +213,29 @@ def enrich_readings(spark: SparkSession, folder: str, out: str | None = None) ->
     return read_csv_by_name(spark, path, schema)
 
 
+def weather_corrected_energy(spark: SparkSession, folder: str, base: float = savings.HEATING_BASE) -> DataFrame:
+    """Each household's monthly energy in normal weather, beside the same month a year earlier."""
+    return savings.weather_corrected_energy(readings(spark, folder), weather(spark, folder), base)
+
+
+def peer_comparison(spark: SparkSession, folder: str, most: int = peers.PEERS) -> DataFrame:
+    """Each household's monthly energy beside that of the households most like it."""
+    monthly = _write_parquet(monthly_energy(spark, folder), f"{run_dir(spark, 'peer_comparison')}/monthly")
+    return peers.peer_comparison(monthly, profiles(spark, folder), most)
+
+
+def reading_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write and return every value that a household's day has had, with the time during which it held."""
+    versions = history.reading_history(RawTables(spark, folder).meter_days)
+    return _write_parquet(versions, f"{_out(spark, out, 'reading_history')}/history")
+
+
+def fill_missing_days(spark: SparkSession, folder: str, reach: int = gaps.REACH) -> DataFrame:
+    """Every household's series without gaps: missing days are estimated and marked."""
+    clean = _write_parquet(readings(spark, folder), f"{run_dir(spark, 'fill_missing_days')}/readings")
+    return gaps.fill_missing_days(clean, aggregates.daily_energy_totals(clean), reach)
+
+
 # Half-hours and data quality --------------------------------------------------
 
 def daily_from_half_hours(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

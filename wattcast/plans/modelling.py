@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattcast.operators import (
-    aggregates, clustering, diagnostics, issued, models, reports, stationarity, unmetered,
+    aggregates, clustering, diagnostics, half_hours, issued, models, reconciled, reports, stationarity, unmetered,
 )
 from wattcast.operators.frame import POOL_MEMBER
 from wattcast.operators.joins import (
@@ -209,6 +209,25 @@ def next_week_forecast(spark: SparkSession, folder: str) -> DataFrame:
                                      jobs.holidays(spark, folder), SPEC)
 
 
+def half_hour_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The coming week of every household with half-hourly readings, half-hour by half-hour."""
+    raw, holidays = RawTables(spark, folder).half_hours, jobs.holidays(spark, folder)
+    frame = jobs.model_frame(spark, folder, households=raw)
+    week = issued.next_week_forecast(frame, RawTables(spark, folder).weather_forecasts, holidays, SPEC)
+    daily = _stored(week, f"{run_dir(spark, 'half_hour_forecast')}/daily")
+    return half_hours.half_hour_forecast(daily, raw, holidays)
+
+
+def reconciled_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The same week for households, segments and everyone together, so that each level adds up to the next."""
+    out, frame = run_dir(spark, "reconciled_forecast"), stored_frame(spark, folder)
+    rows, series = reconciled.series_of_levels(frame, jobs.profiles(spark, folder), reconciled.latest_busy_day(frame))
+    week = issued.next_week_forecast(rows, RawTables(spark, folder).weather_forecasts, jobs.holidays(spark, folder),
+                                     SPEC, recent=issued.WEEK)
+    week = week.select(F.col("household_id").alias("series"), "day", F.col("predicted").alias("separate"))
+    return reconciled.reconciled(_stored(series.join(week, "series"), f"{out}/separate"))
+
+
 def new_household_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each household's test days as forecast without any reading of its own."""
     frame = jobs.model_frame(spark, folder, households=jobs.profiles(spark, folder))
