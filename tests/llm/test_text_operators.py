@@ -232,6 +232,30 @@ def test_neighbours_recall_and_ties(spark):
     assert ids[120] == exact[120] and len(found) == 200
 
 
+def test_neighbours_of_unequal_vectors(spark):
+    """Long vectors win by length, not by angle; some lack their last components."""
+    numbers = np.random.default_rng(3)
+    points = numbers.standard_normal((2_000, 64)) * numbers.lognormal(0, 0.7, (2_000, 1))
+    points[::7, 50:] = 0
+    rows = [(i, [float(x) for x in (p[:50] if i % 7 == 0 else p)]) for i, p in enumerate(points)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0")).collect()
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    exact = {(i, int(j)) for i in range(0, 2_000, 20) for j in np.argsort(-scores[i])[:20]}
+    assert len(found) == 2_000 and len(exact & {(r.query_id, r.vec_id) for r in found}) > 0.9 * len(exact)
+    assert all(np.isclose(r.score, scores[r.query_id, r.vec_id]) for r in found)
+
+
+def test_frequent_words_fit_their_number(documents):
+    texts = {i: " ".join(["often"] * 9 + ["Also"] * 5 + [f"once{chr(97 + i)}", "4", "a1"]) for i in range(20)}
+    signs = bpe.frequent_words(documents(texts), 0)
+    assert not any(sign.isalpha() for sign in signs)
+    assert bpe.frequent_words(documents(texts), 1) == ["often", *signs]
+    assert bpe.frequent_words(documents(texts), 21) == ["also", "often", *signs]
+    assert len(bpe.frequent_words(documents(texts), 22)) == 22 + len(signs)
+
+
 def test_empty_tables(documents, spark):
     none = documents({})
     items = spark.createDataFrame([], "item_id long, text string")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from wattcast.llm.common import blocks, lists, map_arrow, table, tokenizer_path, worker_store
+from wattcast.llm.common import blocks, lists, map_arrow, table, tokenizer_path, worker_store, written
 from wattcast.llm.lexicon import Lexicon, compile_lexicon
 
 TOKENIZER = "word_bpe_49k.json"
@@ -149,11 +149,22 @@ class WordEncoder:
 
 
 def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
-    """The corpus's most frequent words between spaces, counted over all documents, and single signs."""
+    """At most ``most`` of the corpus's frequent words, counted over all documents, and single signs.
+
+    Words are taken by level of frequency, sixteen levels for each doubling, as long as a whole level still fits. So
+    only the words that are kept reach the driver, however many tasks have counted them.
+    """
     words = F.explode(F.split(F.lower("text"), " "))
-    top = (docs.select(words.alias("word")).groupBy("word").count().where(F.col("word").rlike(r"^\p{L}+$"))
-           .orderBy(F.desc("count"), "word").limit(most).collect())
-    return [row.word for row in top] + list(string.punctuation + string.digits)
+    counts = written(docs.select(words.alias("word")).groupBy("word").count().where(F.col("word").rlike(r"^\p{L}+$")), "word-counts")
+    counts = counts.withColumn("level", F.floor(16 * F.log2("count")))
+    kept, least = 0, None
+    for row in sorted(counts.groupBy("level").agg(F.count("*").alias("words")).collect(), reverse=True):
+        kept += row.words
+        if kept > most:
+            break
+        least = row.level
+    found = [] if least is None else counts.where(F.col("level") >= least).select("word").collect()
+    return sorted(row.word for row in found) + list(string.punctuation + string.digits)
 
 
 def encode(docs: DataFrame, tokenizer_file: str, lexicon_words: int = LEXICON_WORDS,

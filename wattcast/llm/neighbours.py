@@ -5,6 +5,11 @@ strings sorted. A query descends to the longest prefix that it shares with any s
 all trees ascend together, one bit at a time, and collect the vectors under ever shorter prefixes
 until there are enough candidates. The vectors are dealt to shards of bounded size with a forest
 each, and the queries visit every shard in blocks.
+
+Hash strings tell angles, while an inner product also grows with a vector's length. So vectors of a shard are
+ranged by length, each range with a forest of its own, and a query collects more from longer ranges. Within a
+range, every vector gets one more component before it is hashed, which brings all to the same length; a query
+gets 0 there. Then a smaller angle always means a larger inner product.
 """
 
 from __future__ import annotations
@@ -22,8 +27,10 @@ from wattcast.workers import ship_package
 #: Vectors in a shard and queries in a block, on average.
 SHARD_ROWS, BLOCK_QUERIES = 4_096, 4_096
 TREES, HASH_BITS = 24, 48
+#: Ranges of length in a shard, at most.
+RANGES = 8
 #: Candidates that a query collects, as a share of each shard's different vectors.
-CANDIDATES = 0.6
+CANDIDATES = 0.65
 TIE_DIGITS = 12
 
 
@@ -35,6 +42,38 @@ def usable(vectors: DataFrame) -> DataFrame:
             .where(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists("embedding", lambda x: x != 0)))
 
 
+def stacked(embeddings: pd.Series, width: int) -> np.ndarray:
+    """Vectors as rows of a matrix; shorter ones go on with zeros."""
+    rows = np.zeros((len(embeddings), width))
+    for row, values in zip(rows, embeddings):
+        row[:len(values)] = values
+    return rows
+
+
+def of_equal_length(vectors: np.ndarray) -> np.ndarray:
+    """Vectors scaled alike, with one more component that brings each to the length of the longest."""
+    scaled = vectors / np.abs(vectors).max()
+    squares = (scaled ** 2).sum(axis=1)
+    return np.column_stack([scaled, np.sqrt(squares.max() - squares)])
+
+
+def length_ranges(lengths: np.ndarray) -> list[np.ndarray]:
+    """Positions of vectors by length, from the longest down, in ranges that each span a factor of about 1.4."""
+    steps = np.minimum(2 * np.log2(lengths.max() / np.maximum(lengths, 1e-9)), RANGES - 1).astype(int)
+    return [np.flatnonzero(steps == step) for step in np.unique(steps)]
+
+
+def wanted_of(ranges: list[np.ndarray], lengths: np.ndarray, share: float) -> list[int]:
+    """How many vectors to collect from each range: ``share`` of all, dealt by squared length."""
+    sizes = np.array([len(one) for one in ranges])
+    weights = np.square([max(lengths[one].max() / lengths.max(), 1e-9) for one in ranges])
+    low, high = 0.0, 1 / weights.min()
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if (sizes * np.minimum(1, middle * weights)).sum() < share * sizes.sum() else (low, middle)
+    return np.ceil(sizes * np.minimum(1, high * weights)).astype(int).tolist()
+
+
 class Forest:
     """Sorted hash strings of some vectors in several trees."""
 
@@ -75,6 +114,13 @@ class Forest:
         return found
 
 
+def without_noise(scores: np.ndarray) -> np.ndarray:
+    """Scores rounded so that equal vectors tie; those too large to round stay."""
+    with np.errstate(over="ignore"):
+        rounded = np.round(scores, TIE_DIGITS)
+    return np.where(np.isfinite(rounded), rounded, scores)
+
+
 def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
                  top: int) -> pd.DataFrame:
     """The ``top`` best candidates of one shard for each query, by exact inner product."""
@@ -82,19 +128,27 @@ def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     ids, vectors = ids[order], vectors[order]
     different, group = np.unique(vectors, axis=0, return_inverse=True)
     group = group.ravel()
-    forest = Forest(different)
-    wanted = max(4 * top, int(np.ceil(CANDIDATES * len(different))))
+    lengths = np.linalg.norm(different / np.abs(different).max(), axis=1)
+    ranges = length_ranges(lengths)
+    forests = [Forest(of_equal_length(different[one])) for one in ranges]
+    share = min(1.0, max(4 * top / len(different), CANDIDATES))
+    wanted = wanted_of(ranges, lengths, share)
     parts = []
     for at in range(0, len(queries), 256):
         mine = queries[at:at + 256]
-        scores = np.where(forest.candidates(mine, wanted), np.round(mine @ different.T, TIE_DIGITS), -np.inf)[:, group]
-        scores[query_ids[at:at + 256, None] == ids[None, :]] = -np.inf
-        kept = min(top, len(ids))
-        least = -np.partition(-scores, kept - 1, axis=1)[:, kept - 1]
-        for query, row, bound in zip(range(at, at + len(mine)), scores, least.tolist()):
-            above, equal = np.flatnonzero(row > bound), np.flatnonzero(row == bound)
+        mine = np.column_stack([mine, np.zeros(len(mine))])
+        collected = np.zeros((len(mine), len(different)), bool)
+        for one, forest, most in zip(ranges, forests, wanted):
+            collected[:, one] = forest.candidates(mine, most)
+        for query, candidates in enumerate(collected, at):
+            scores = np.full(len(different), -np.inf)
+            scores[candidates] = without_noise(different[candidates] @ queries[query])
+            scores = np.where(ids == query_ids[query], -np.inf, scores[group])
+            kept = min(top, len(ids))
+            least = -np.partition(-scores, kept - 1)[kept - 1]
+            above, equal = np.flatnonzero(scores > least), np.flatnonzero(scores == least)
             best = np.concatenate([above, equal[:kept - len(above)]])
-            best = best[row[best] > -np.inf]
+            best = best[scores[best] > -np.inf]
             parts.append((np.full(len(best), query), best))
     rows, best = (np.concatenate(side) for side in zip(*parts))
     return pd.DataFrame({"query_id": query_ids[rows], "vec_id": ids[best],
@@ -106,7 +160,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20) -> DataFrame:
 
     Scores are inner products in double precision; ties go to the smaller ``vec_id``. Unusable vectors
     (null, zero, or with null or non-finite parts) take no part on either side. Equal vectors stand in
-    the forest once, so any number of copies costs no candidates.
+    the forest once, so any number of copies costs no candidates. Where vectors differ in their number of
+    components, the shorter ones count as if they went on with zeros.
     """
     ship_package()
     vectors, queries = written(usable(vectors), "vectors"), written(usable(queries), "queries")
@@ -121,8 +176,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20) -> DataFrame:
         if not len(shard) or not len(block):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype(
                 {"query_id": "int64", "vec_id": "int64"})
-        return search_shard(shard.vec_id.to_numpy(), np.stack(shard.embedding), block.vec_id.to_numpy(),
-                            np.stack(block.embedding), top)
+        width = max(shard.embedding.map(len).max(), block.embedding.map(len).max())
+        return search_shard(shard.vec_id.to_numpy(), stacked(shard.embedding, width), block.vec_id.to_numpy(),
+                            stacked(block.embedding, width), top)
 
     shards = dealt(vectors, "shard", n_shards, "block", n_blocks).groupBy("shard", "block")
     blocks = dealt(queries, "block", n_blocks, "shard", n_shards).groupBy("shard", "block")
