@@ -91,6 +91,12 @@ def test_close_fingerprints_link(spark):
                                            if (prints[i] ^ prints[j]).bit_count() <= 2}
 
 
+def test_anchor_visits_are_never_broadcast(spark):
+    links = simhash.near_links(spark.range(9).selectExpr("id", "id as fingerprint"))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_fingerprints_and_groups(documents):
     def by_hand(text: str | None) -> int:
         own = re.sub(rb"[A-Z]", lambda m: m[0].lower(), (text or "").encode()).split()

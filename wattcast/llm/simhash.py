@@ -122,7 +122,9 @@ def near_anchors(prints: np.ndarray, threshold: int) -> tuple[np.ndarray, np.nda
 def near_links(distinct: DataFrame, threshold: int = 2) -> DataFrame:
     """Links ``(a, b)`` between ids whose fingerprints differ in 1 to ``threshold`` bits.
 
-    ``distinct`` has one row ``(id, fingerprint)`` per different fingerprint.
+    ``distinct`` has one row ``(id, fingerprint)`` per different fingerprint. Every fingerprint visits
+    dozens of anchors, which Spark's size estimate leaves out, so the join is told to shuffle both sides:
+    neither may be gathered in the driver to be broadcast.
     """
     def run(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -141,7 +143,8 @@ def near_links(distinct: DataFrame, threshold: int = 2) -> DataFrame:
     visiting = map_arrow(rows, lambda batches: run(batches, threshold), schema).select(
         F.explode("anchors").alias("anchor"), F.col("id").alias("b"), F.col("fingerprint").alias("fb"))
     close = F.bit_count(F.col("fa").bitwiseXOR(F.col("fb"))) <= threshold
-    return (at_home.join(visiting, (at_home.anchor == visiting.anchor) & (F.col("a") < F.col("b")) & close)
+    return (at_home.hint("merge")
+            .join(visiting, (at_home.anchor == visiting.anchor) & (F.col("a") < F.col("b")) & close)
             .select("a", "b"))
 
 
@@ -155,7 +158,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, threshold: int = 2)
     """
     prints = written(fingerprints(docs, shingle_words), "fingerprints")
     distinct = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "distinct-prints")
-    component = smallest_reachable(near_links(distinct, threshold))
+    component = smallest_reachable(written(near_links(distinct, threshold), "near-links"))
     groups = distinct.join(component, "id", "left").select(
         "fingerprint", F.coalesce("component_id", "id").alias("component_id"))
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
