@@ -137,3 +137,13 @@ def test_pooled_fit_of_one_series_equals_single_and_ignores_member_order():
     ba = sarima.fit([sarima.Segment(y2, x2), sarima.Segment(y, x)])
     assert np.allclose(ab.theta(), ba.theta(), atol=1e-8)
     assert ab.n_obs == 550
+
+
+def test_forecasts_of_short_series():
+    order = sarima.Order()
+    y, x = _simulate(400, [0.3, 0, 0, 0, 0, 0, 0], [0.2], 0.3, [1.0, 2.0])
+    model = sarima.fit([sarima.Segment(y, x)], order, x.shape[1])
+    for n, known in ((0, False), (5, False), (12, False), (13, True), (20, True), (33, True)):
+        for steps in (3, 29):
+            got = sarima.forecast(model, sarima.Segment(y[:n], x[:n]), x[n:n + steps])
+            assert len(got) == steps and np.isfinite(got).all() == known and np.isnan(got).all() != known

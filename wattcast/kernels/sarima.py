@@ -537,13 +537,17 @@ def fitted_values(model: Fit, seg: Segment) -> np.ndarray:
 
 
 def forecast(model: Fit, seg: Segment, x_future: np.ndarray) -> np.ndarray:
-    """Forecast len(x_future) rows after the end of ``seg``, future errors zero."""
+    """Forecast len(x_future) rows after the end of ``seg``, future errors zero.
+
+    Differenced rows from before the start of a short series count as zero. A series with fewer
+    rows than the differencing needs has no level to start from: its forecasts are NaN.
+    """
     o = model.order
     h = len(x_future)
-    if h == 0:
-        return np.zeros(0)
-    c, beta, a, A, m = _coefficients(model)
     n = len(seg.y)
+    if h == 0 or n < o.diff_rows:
+        return np.full(h, np.nan)
+    c, beta, a, A, m = _coefficients(model)
     e = one_step_errors(model, seg)
     dpoly = diff_poly(o)
     x = np.vstack([seg.x, x_future]) if seg.x.size or len(beta) else np.zeros((n + h, 0))
@@ -556,7 +560,7 @@ def forecast(model: Fit, seg: Segment, x_future: np.ndarray) -> np.ndarray:
     # residual of diff-row u is e[u - ar_lags]
     for t in range(n, n + h):
         u = t - o.diff_rows
-        val = c - sum(phi[j] * v[u - j] for j in range(1, len(phi)))
+        val = c - sum(phi[j] * v[u - j] for j in range(1, min(len(phi), u + 1)))
         for j in range(1, o.q + 1):
             r = u - j - o.ar_lags
             if 0 <= r < len(e) and u - j < len(w):
