@@ -147,3 +147,13 @@ def test_forecasts_of_short_series():
         for steps in (3, 29):
             got = sarima.forecast(model, sarima.Segment(y[:n], x[:n]), x[n:n + steps])
             assert len(got) == steps and np.isfinite(got).all() == known and np.isnan(got).all() != known
+
+
+def test_starting_centres_serve_every_smaller_k():
+    pts = np.random.default_rng(4).random((300, 3))
+    starts = kmeans.starting_centres(pts, 8, 5, 1)
+    for k in range(1, 9):
+        shared, own = kmeans.kmeans(pts, k, 5, 100, 1, starts), kmeans.kmeans(pts, k, 5, 100, 1)
+        assert np.array_equal(shared.labels, own.labels) and shared.inertia == own.inertia
+        d = ((pts[:, None] - own.centres) ** 2).sum(axis=2)
+        assert np.array_equal(own.labels, d.argmin(axis=1))
