@@ -149,6 +149,22 @@ def test_forecasts_of_short_series():
             assert len(got) == steps and np.isfinite(got).all() == known and np.isnan(got).all() != known
 
 
+def test_trial_steps_are_worked_out_one_by_one(monkeypatch):
+    checked = []
+    monkeypatch.setattr(sarima, "admissible", lambda *parts, real=sarima.admissible: checked.append(1) or real(*parts))
+    y, x = _simulate(400, [0.3, 0, 0, 0, 0, 0, 0], [0.2], 0.3, [1.0, 2.0])
+    model = sarima.fit([sarima.Segment(y, x)], sarima.Order(), x.shape[1])
+    assert model.status == "ok" and len(checked) <= 3 * model.iterations + 20
+
+
+def test_admissible_agrees_with_the_roots():
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        a = rng.normal(size=rng.integers(2, 8)) * 0.5
+        outside = np.abs(np.roots(np.r_[1.0, -a][::-1])) > 1.0001
+        assert sarima.admissible(a, np.zeros(1), np.zeros(1)) == outside.all()
+
+
 def test_starting_centres_serve_every_smaller_k():
     pts = np.random.default_rng(4).random((300, 3))
     starts = kmeans.starting_centres(pts, 8, 5, 1)

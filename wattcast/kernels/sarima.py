@@ -21,6 +21,7 @@ and their squares are summed.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -65,9 +66,8 @@ def _apply(poly: np.ndarray, x: np.ndarray, start: int) -> np.ndarray:
     """sum_j poly[j] x[t-j] for t = start .. len(x)-1 (x may be 2-D, rows are time)."""
     n = x.shape[0]
     out = np.zeros((n - start,) + x.shape[1:])
-    for j, coef in enumerate(poly):
-        if coef != 0.0:
-            out += coef * x[start - j:n - j]
+    for j in np.flatnonzero(poly).tolist():
+        out += poly[j] * x[start - j:n - j]
     return out
 
 
@@ -145,8 +145,17 @@ def admissible(a: np.ndarray, A: np.ndarray, m: np.ndarray, margin: float = 1e-4
             return True
         if len(coefs) == 1:  # 1 + c z has its root at -1/c
             return bool(abs(coefs[0]) < 1.0 / (1.0 + margin))
-        roots = np.roots(np.r_[1.0, coefs][::-1])
-        return bool(np.all(np.abs(roots) > 1.0 + margin))
+        if not np.isfinite(coefs).all():
+            raise np.linalg.LinAlgError("coefficients are not finite")
+        # Stretched by the margin, the roots must lie outside the unit circle: all reflection
+        # coefficients of the step-down recursion are then below 1.
+        rest = (coefs * (1.0 + margin) ** np.arange(1, len(coefs) + 1)).tolist()
+        while rest:
+            last = rest.pop()
+            if not abs(last) < 1.0:
+                return False
+            rest = [(c - last * d) / (1.0 - last * last) for c, d in zip(rest, rest[::-1])]
+        return True
     return roots_outside(-a) and roots_outside(-A) and roots_outside(m)
 
 
@@ -173,10 +182,11 @@ def _residuals(theta: np.ndarray, layout: Layout, prep: list[Prepared], jacobian
             es.append(_recursive_filter(q, -m[0] if o.q else 0.0))
             continue
         cols = [np.full(len(q), -1.0)]
-        for i in range(layout.k):
-            cols.append(-_apply(phi, seg.z[:, i], start))
+        if layout.k:
+            cols.append(-_apply(phi, seg.z, start))
+        lagged = _apply(-ss, v, o.P * o.s)
         for i in range(1, o.p + 1):
-            cols.append(_apply(np.convolve(_shifted([-1.0], i), ss), v, start))
+            cols.append(lagged[o.p - i:len(lagged) - i])
         for j in range(1, o.P + 1):
             cols.append(_apply(np.convolve(ns, _shifted([-1.0], j * o.s)), v, start))
         dq = np.column_stack(cols)
@@ -185,8 +195,8 @@ def _residuals(theta: np.ndarray, layout: Layout, prep: list[Prepared], jacobian
             js.append(dq)
             continue
         if o.q == 1:
-            e = _recursive_filter(q, -m[0])
-            de = _recursive_filter(dq, -m[0])
+            both = _recursive_filter(np.column_stack([q, dq]), -m[0])
+            e, de = np.ascontiguousarray(both[:, 0]), both[:, 1:]
             prev = np.r_[0.0, e[:-1]]
             dm = _recursive_filter(-prev, -m[0])
             es.append(e)
@@ -211,6 +221,11 @@ def _residuals(theta: np.ndarray, layout: Layout, prep: list[Prepared], jacobian
     return e, (np.vstack(js) if js else np.zeros((0, layout.size)))
 
 
+def _sse(theta: np.ndarray, layout: Layout, prep: list[Prepared]) -> float:
+    e, _ = _residuals(theta, layout, prep, False)
+    return e @ e
+
+
 @dataclass
 class Fit:
     status: str
@@ -385,14 +400,18 @@ class LMFit:
         self.phase = "init"
 
     def candidates(self) -> list[np.ndarray]:
+        return list(self.trials())
+
+    def trials(self) -> Iterator[np.ndarray]:
+        """The candidates one by one, so that none is worked out beyond the one that is taken."""
         if self.phase == "init":
-            return [self.theta]
+            yield self.theta
         if self.phase != "search":
-            return []
+            return
         scale = np.diag(self.h).copy()
         scale[scale <= 0] = 1.0
-        lam, ladder = self.lam_try, []
-        while lam <= 1e10 and len(ladder) < self.LADDER:
+        lam, self.ladder = self.lam_try, []
+        while lam <= 1e10 and len(self.ladder) < self.LADDER:
             try:
                 step = np.linalg.solve(self.h + lam * np.diag(scale), -self.g)
             except np.linalg.LinAlgError:
@@ -401,12 +420,12 @@ class LMFit:
             cand = self.theta + step
             _, _, a, A, m = self.layout.unpack(cand)
             if admissible(a, A, m):
-                ladder.append((lam, cand))
+                self.ladder.append((lam, cand))
+                yield cand
             lam *= 10
-        self.ladder, self.lam_next = ladder, lam
-        if not ladder:
+        self.lam_next = lam
+        if not self.ladder:
             self.status, self.phase = "ok", "done"
-        return [c for _, c in ladder]
 
     def acceptable(self, sse: float) -> bool:
         return bool(np.isfinite(sse) and (self.phase == "init" or sse <= self.sse))
@@ -483,20 +502,17 @@ def fit(segments: list[Segment], order: Order = Order(), n_regressors: int = 2,
         e, jac = _residuals(theta, f.layout, prep, True)
         return np.r_[e @ e, jac.T @ e, (jac.T @ jac).ravel()]
 
+    f.observe(0, full(f.theta))
     while not f.done:
-        cands = f.candidates()
-        if f.done:
-            break
-        if f.phase == "init":
-            f.observe(0, full(cands[0]))
-            continue
-        index = None
-        for i, cand in enumerate(cands):
-            e, _ = _residuals(cand, f.layout, prep, False)
-            if f.acceptable(float(e @ e)):
-                index = i
+        index = terms = None
+        for i, cand in enumerate(f.trials()):
+            # The first trial is mostly taken, so its derivatives are worked out along with it.
+            tried = full(cand) if i == 0 else None
+            if f.acceptable(float(_sse(cand, f.layout, prep) if tried is None else tried[0])):
+                index, terms = i, full(cand) if tried is None else tried
                 break
-        f.observe(index, full(cands[index]) if index is not None else None)
+        if not f.done:
+            f.observe(index, terms)
     return f.result()
 
 
