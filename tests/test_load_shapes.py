@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from wattcast.operators import clustering, half_hours
+from wattcast.operators import clustering, half_hours, outliers
 from wattcast.plans import jobs
 
 
@@ -47,3 +47,9 @@ def test_fewer_households_than_types(spark):
     assert {r.household_id: r.load_type for r in half_hours.load_shape_types(profiles).collect()} == {"a": 0, "b": 0, "c": None}
     empty = half_hours.load_shape_types(profiles.where("household_id = 'c'"))
     assert [r.load_type for r in empty.collect()] == [None]
+
+
+def test_outlier_medians_are_worked_out_once_per_row(spark):
+    readings = spark.sql("SELECT 'a' AS household_id, DATE'2013-01-01' AS day, 1.0D AS energy_sum, 'x' AS delivery_id")
+    plan = outliers.energy_outliers(readings)._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_sort" not in plan and 0 < plan.count("sort_array") <= 6

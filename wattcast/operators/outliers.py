@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,10 +14,15 @@ REACH, THRESHOLD = 7, 10.0
 NORMAL_SPREAD = 1.4826
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def middle(values: Column) -> Column:
     """Median of an array without nulls."""
-    ordered, half = F.array_sort(values), F.floor(F.size(values) / 2).cast("int")
-    return (F.get(ordered, F.floor((F.size(values) - 1) / 2).cast("int")) + F.get(ordered, half)) / 2
+    half, below = F.floor(F.size(values) / 2).cast("int"), F.floor((F.size(values) - 1) / 2).cast("int")
+    return once(F.sort_array(values), lambda ordered: (F.get(ordered, below) + F.get(ordered, half)) / 2)
 
 
 def energy_outliers(readings: DataFrame, threshold: float = THRESHOLD, reach: int = REACH) -> DataFrame:
@@ -27,8 +34,8 @@ def energy_outliers(readings: DataFrame, threshold: float = THRESHOLD, reach: in
     near = Window.partitionBy("household_id").orderBy("day").rowsBetween(-reach, reach)
     rows = (readings.select("household_id", "day", "energy_sum", "delivery_id", F.collect_list("energy_sum").over(near).alias("near"))
             .withColumn("typical", middle(F.col("near"))))
-    off = F.transform("near", lambda one: F.abs(one - F.col("typical")))
-    rows = rows.withColumn("spread", NORMAL_SPREAD * middle(off))
+    off = once(F.col("typical"), lambda typical: F.transform("near", lambda one: F.abs(one - typical)))
+    rows = rows.withColumn("spread", NORMAL_SPREAD * once(off, middle))
     return rows.filter(F.abs(F.col("energy_sum") - F.col("typical")) > threshold * F.col("spread")).select(
         "household_id", "day", "energy_sum", "typical", "spread", "delivery_id")
 
