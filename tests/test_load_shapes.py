@@ -53,3 +53,11 @@ def test_outlier_medians_are_worked_out_once_per_row(spark):
     readings = spark.sql("SELECT 'a' AS household_id, DATE'2013-01-01' AS day, 1.0D AS energy_sum, 'x' AS delivery_id")
     plan = outliers.energy_outliers(readings)._jdf.queryExecution().optimizedPlan().toString()
     assert "array_sort" not in plan and 0 < plan.count("sort_array") <= 6
+
+
+def test_tasks_follow_the_number_of_half_hours(spark, monkeypatch):
+    monkeypatch.setattr(half_hours, "TASK_ROWS", 10)
+    raw = spark.sql("SELECT 'a' AS household_id, TIMESTAMP_NTZ'2013-01-01' + make_dt_interval(0, 0, 30 * id) AS started_at, "
+                    "1.0D AS energy FROM range(1000)")
+    valid = half_hours.valid_half_hours(raw.union(raw))
+    assert valid.count() == 1000 and valid.rdd.getNumPartitions() == 200

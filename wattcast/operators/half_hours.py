@@ -10,17 +10,20 @@ from wattcast.operators.clustering import nearest_centre_types
 from wattcast.operators.joins import with_holidays
 
 SLOTS = 48
+TASK_ROWS = 500_000  # half-hours that one task holds to remove copies
 
 
 def valid_half_hours(raw: DataFrame) -> DataFrame:
     """Half-hours with a finite energy of at least 0, each once, with their ``day``.
 
     Rows are dealt by household and day, so neither the removal of copies nor a grouping by day that
-    follows shuffles them again.
+    follows shuffles them again. Half-hours compress so well that partitions of a given number of bytes would
+    hold tens of millions of them; the number of partitions therefore follows the number of rows.
     """
     energy = F.col("energy")
+    tasks = max(2 * raw.sparkSession.sparkContext.defaultParallelism, -(-raw.count() // TASK_ROWS))
     return (raw.filter(energy.isNotNull() & (energy >= 0) & (energy < float("inf")))
-            .withColumn("day", F.to_date("started_at")).repartition("household_id", "day")
+            .withColumn("day", F.to_date("started_at")).repartition(tasks, "household_id", "day")
             .dropDuplicates(["household_id", "day", "started_at", "energy"]))
 
 
