@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from wattcast.kernels import kmeans, sarima, unit_root
+from wattcast.operators.partitioning import whole_groups
 
 
 def _simulate(n, a, A, m, beta, c=0.0, seed=1):
@@ -173,3 +175,29 @@ def test_starting_centres_serve_every_smaller_k():
         assert np.array_equal(shared.labels, own.labels) and shared.inertia == own.inertia
         d = ((pts[:, None] - own.centres) ** 2).sum(axis=2)
         assert np.array_equal(own.labels, d.argmin(axis=1))
+
+
+@pytest.mark.parametrize("order", [sarima.Order(), sarima.Order(q=0), sarima.Order(p=1), sarima.Order(p=0, P=0), sarima.Order(P=0)])
+def test_series_fitted_together_equal_single_fits(order, monkeypatch):
+    series = [sarima.Segment(*_simulate(180 + 15 * i, [0.3, 0, 0, 0, 0, 0, 0], [0.2], 0.3, [1.0, 2.0])) for i in range(20)]
+    series += [sarima.Segment(series[0].y[:20], series[0].x[:20]), sarima.Segment(np.ones(200), series[3].x[:200]),
+               sarima.Segment(np.full(200, np.inf), series[3].x[:200]), sarima.Segment(series[1].y, series[1].x * [1, 0])]
+    passes = []
+    monkeypatch.setattr(sarima, "_terms_together", lambda *parts, real=sarima._terms_together: passes.append(1) or real(*parts))
+    together = sarima.fit_many(series, order, 2)
+    singles = [sarima.fit([one], order, 2) for one in series[:22] + series[23:]]
+    assert together[22].status == "degenerate"
+    for one, other in zip(singles, together[:22] + together[23:]):
+        assert (one.status, one.iterations, one.n_resid) == (other.status, other.iterations, other.n_resid)
+        if one.status == "ok":
+            assert np.allclose(one.theta(), other.theta(), rtol=1e-5, atol=1e-7)
+            assert np.isclose(one.log_likelihood, other.log_likelihood, rtol=1e-9)
+    assert len(passes) < sum(one.iterations for one in singles)
+
+
+def test_groups_stay_whole_between_batches():
+    rows = pd.DataFrame({"a": ["x"] * 7 + ["y"] * 2 + [None] * 3, "b": [1] * 3 + [2] * 5 + [1] * 4, "n": range(12)})
+    for size in (1, 2, 5, 12):
+        for limit in (1, 4, 100):
+            runs = list(whole_groups((rows[i:i + size] for i in range(0, 12, size)), ["a", "b"], limit))
+            assert [group["n"].tolist() for run in runs for group in run] == [[0, 1, 2], [3, 4, 5, 6], [7], [8], [9, 10, 11]]

@@ -14,6 +14,8 @@ import numpy as np
 
 #: Far above the rounding error of a distance between features scaled to [0, 1].
 ROUNDING = 1e-9
+#: Up to so many centres, comparing every point with all of them costs less than keeping bounds.
+FEW_CENTRES = 5
 
 
 @dataclass
@@ -61,6 +63,13 @@ def _nearest(columns: np.ndarray, centres: np.ndarray, cell: np.ndarray, labels:
     centre; their bounds are renewed in place.
     """
     k, n = centres.shape[1], len(columns[0])
+    if k <= FEW_CENTRES:
+        own, labels = _sqdist(columns, centres[:, 0]), np.zeros_like(labels)
+        for j in range(1, k):
+            d = _sqdist(columns, centres[:, j])
+            np.copyto(labels, j, where=d < own)
+            np.minimum(own, d, out=own)
+        return own, labels
     flat = centres.reshape(-1, len(columns))
     own = (columns[0] - flat[:, 0][cell]) ** 2
     for f in range(1, len(columns)):

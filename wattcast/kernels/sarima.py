@@ -516,6 +516,169 @@ def fit(segments: list[Segment], order: Order = Order(), n_regressors: int = 2,
     return f.result()
 
 
+# Many series at once ------------------------------------------------------------------
+# Arrays hold one series per position of the first axis and time along the last.
+
+TOGETHER_ROWS = 500_000  # rows of all series, padded to the longest, that are fitted together
+CACHED_SERIES = 16       # series whose derivatives fit a processor's cache
+
+
+def _filter_together(x: np.ndarray, r: np.ndarray) -> None:
+    """In place: y[t] = x[t] + r y[t-1], with one ``r`` below 1 per series, as 1 / (1 - rB) = (1 + rB)(1 + r^2 B^2)..."""
+    lag, power = 1, r[:, None, None]
+    while lag < x.shape[2] and (np.abs(power) > 1e-20).any():
+        x[:, :, lag:] += power * x[:, :, :-lag]
+        lag, power = 2 * lag, power * power
+
+
+def _roots_outside_together(coefs: np.ndarray, margin: float = 1e-4) -> np.ndarray:
+    """``admissible`` for the polynomials 1 + coefs[0] z + ... of many series."""
+    if len(coefs) == 1:
+        return np.abs(coefs[0]) < 1.0 / (1.0 + margin)
+    inside = np.ones(coefs.shape[1], bool)
+    rest = coefs * (1.0 + margin) ** np.arange(1, len(coefs) + 1)[:, None]
+    while len(rest):
+        last, rest = rest[-1], rest[:-1]
+        inside &= np.abs(last) < 1.0
+        rest = (rest - last * rest[::-1]) / (1.0 - last * last)
+    return inside
+
+
+def _terms_together(theta: np.ndarray, layout: Layout, w: np.ndarray, z: np.ndarray, rows: np.ndarray):
+    """Per series e'e, J'e and J'J, as ``candidate_terms`` gives them for one.
+
+    Residuals and derivatives are sums of lagged series, so the moving average is taken out of the series once
+    and not of every lag. What that carries over from before the first residual is subtracted.
+    """
+    o, k, size = layout.order, layout.k, layout.size
+    season, products = o.P * o.s, np.empty((len(theta), 1 + size, 1 + size))
+    for first in range(0, len(theta), CACHED_SERIES):
+        now = slice(first, first + CACHED_SERIES)
+        c, beta, a, A, m = (part[..., None] for part in layout.unpack(theta[now].T))
+        n = int(rows[now].max())
+        r = -m[0, :, 0] if o.q else np.zeros(len(c))
+        series = np.zeros((len(c), 1 + k, n + 1))
+        series[:, 0, 1:], series[:, 1:, 1:] = w[now, :n], z[now, :, :n]
+        for i in range(k):
+            series[:, 0] -= beta[i] * series[:, 1 + i]
+        _filter_together(series, r)
+        seasonal, plain = series[:, :, season:].copy(), series[:, 0, o.p:].copy()
+        for j in range(1, o.P + 1):
+            seasonal -= A[j - 1][:, None] * series[:, :, season - j * o.s:n + 1 - j * o.s]
+        out = np.empty((len(c), 1 + size, n + 1 - o.ar_lags))
+        full, width = seasonal[:, :, o.p:].copy(), seasonal.shape[2]
+        for i in range(1, o.p + 1):
+            full -= a[i - 1][:, None] * seasonal[:, :, o.p - i:width - i]
+            plain -= a[i - 1] * series[:, 0, o.p - i:n + 1 - i]
+            np.negative(seasonal[:, 0, o.p - i:width - i], out=out[:, 1 + k + i])
+        for j in range(1, o.P + 1):
+            np.negative(plain[:, season - j * o.s:plain.shape[1] - j * o.s], out=out[:, 1 + k + o.p + j])
+        out[:, 0], out[:, 1], out[:, 2:2 + k] = full[:, 0], 0.0, -full[:, 1:]
+        before, out = out[:, :, :1], out[:, :, 1:]
+        fading = np.multiply.accumulate(np.repeat(r[:, None], out.shape[2], axis=1), axis=1)
+        if o.q:
+            out[:, :-1] -= before[:, :-1] * fading[:, None]
+        out[:, 1] = (fading - 1.0) / (1.0 - r[:, None])
+        out[:, 0] += c * out[:, 1]
+        if o.q:
+            out[:, -1, 0], out[:, -1, 1:] = 0.0, -out[:, 0, :-1]
+            _filter_together(out[:, -1:], r)
+        for i, end in enumerate((rows[now] - o.ar_lags).tolist()):
+            out[i, :, end:] = 0.0
+        np.matmul(out, out.transpose(0, 2, 1), out=products[now])
+    return products[:, 0, 0], products[:, 1:, 0], products[:, 1:, 1:]
+
+
+def _steps_together(h: np.ndarray, g: np.ndarray, lam: np.ndarray) -> np.ndarray:
+    """Damped Gauss-Newton steps; not a number where a series has none."""
+    scale = np.diagonal(h, axis1=1, axis2=2).copy()
+    scale[scale <= 0] = 1.0
+    damped = h + (lam[:, None] * scale)[:, :, None] * np.eye(h.shape[1])
+    try:
+        return np.linalg.solve(damped, -g[:, :, None])[:, :, 0]
+    except np.linalg.LinAlgError:
+        if len(h) == 1:
+            return np.full_like(g, np.nan)
+        return np.concatenate([_steps_together(h[i:i + 1], g[i:i + 1], lam[i:i + 1]) for i in range(len(h))])
+
+
+def _search_together(fits: list[LMFit], series: list[Segment]) -> None:
+    """Take fits with the same layout from their starting coefficients to the end of their search."""
+    layout, max_iter, tol = fits[0].layout, fits[0].max_iter, fits[0].tol
+    prep = _prepare(series, layout.order, layout.active)
+    rows = np.array([len(one.w) for one in prep])
+    w, z = np.zeros((len(prep), rows.max())), np.zeros((len(prep), layout.k, rows.max()))
+    for i, one in enumerate(prep):
+        w[i, :rows[i]], z[i, :, :rows[i]] = one.w, one.z.T
+    theta = np.array([f.theta for f in fits])
+    sse, g, h = _terms_together(theta, layout, w, z, rows)
+    lam, iterations = np.array([f.lam for f in fits]), np.ones(len(fits), int)
+    status, open_ = np.full(len(fits), "ok", object), np.arange(len(fits))
+    while len(open_):
+        trial = theta[open_] + _steps_together(h[open_], g[open_], lam[open_])
+        _, _, a, A, m = layout.unpack(trial.T)
+        fine = np.isfinite(trial).all(axis=1)
+        for coefs in (-a, -A, m):
+            fine &= _roots_outside_together(coefs)
+        tried, trial = open_[fine], trial[fine]
+        new = _terms_together(trial, layout, w[tried], z[tried], rows[tried])
+        better = np.isfinite(new[0]) & (new[0] <= sse[tried])
+        taken, trial = tried[better], trial[better]
+        gain, step = sse[taken] - new[0][better], np.abs(trial - theta[taken]).max(axis=1)
+        theta[taken], sse[taken], g[taken], h[taken] = trial, *(term[better] for term in new)
+        settled = (gain <= tol * np.maximum(sse[taken], 1e-300)) & (step < 1e-6 * (1 + np.abs(trial).max(axis=1)))
+        spent = ~settled & (iterations[taken] >= max_iter)
+        status[taken[spent]] = "not_converged"
+        iterations[taken[~settled & ~spent]] += 1
+        refused = np.setdiff1d(open_, taken)
+        lam[taken], lam[refused] = np.maximum(lam[taken] / 10, 1e-12), lam[refused] * 10
+        open_ = np.sort(np.r_[taken[~settled & ~spent], refused[lam[refused] <= 1e10]])
+    for i, f in enumerate(fits):
+        f.theta, f.sse, f.g, f.h = theta[i], float(sse[i]), g[i], h[i]
+        f.iterations, f.status, f.phase = int(iterations[i]), status[i], "done"
+
+
+def fit_many(series: list[Segment], order: Order = Order(), n_regressors: int = 2,
+             min_rows: int | None = None, max_iter: int = 200, tol: float = 1e-10) -> list[Fit]:
+    """One model per series: the estimator and steps of ``fit``, many series per array operation.
+
+    A series with numbers beyond calculation gets the status 'degenerate'.
+    """
+    def attempt(i: int, work):
+        try:
+            return work()
+        except (np.linalg.LinAlgError, ValueError, OverflowError):
+            out[i] = Fit("degenerate", order, n_regressors, len(series[i].y), beta=[None] * n_regressors)
+
+    out: list = [None] * len(series)
+    with np.errstate(all="ignore"):
+        if order.q > 1:
+            for i, one in enumerate(series):
+                out[i] = attempt(i, lambda: fit([one], order, n_regressors, min_rows, max_iter, tol)) or out[i]
+            return out
+        fits = [LMFit(order, n_regressors, min_rows, max_iter, tol) for _ in series]
+        alike: dict[tuple, list[int]] = {}
+
+        def start(f: LMFit, one: Segment) -> None:
+            f.observe_terms(series_terms(one, order, n_regressors))
+            if not f.done:
+                f.observe_ar(ar_start_terms(one, order, f.layout.active, f.beta0))
+
+        for i in sorted(range(len(series)), key=lambda i: len(series[i].y)):
+            attempt(i, lambda: start(fits[i], series[i]))
+            if out[i] is None and not fits[i].done:
+                alike.setdefault(tuple(fits[i].layout.active), []).append(i)
+        for members in alike.values():
+            while members:
+                size = max(1, TOGETHER_ROWS // len(series[members[-1]].y))
+                now, members = members[-size:], members[:-size]
+                _search_together([fits[i] for i in now], [series[i] for i in now])
+        for i, f in enumerate(fits):
+            if out[i] is None:
+                out[i] = attempt(i, f.result) or out[i]
+    return out
+
+
 def _coefficients(model: Fit):
     beta = np.array([0.0 if b is None else b for b in model.beta], float)
     return (float(model.intercept), beta, np.asarray(model.ar, float),

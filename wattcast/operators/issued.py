@@ -8,6 +8,8 @@ history, and a day ahead gets the type with the nearest centre.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,10 +22,9 @@ from wattcast.operators import clustering
 from wattcast.operators.frame import FEATURES
 from wattcast.operators.ingest import complete_measures
 from wattcast.operators.joins import DATE_DIMENSION_MAX_ROWS, broadcast_if_small, with_holidays
-from wattcast.operators.models import ModelSpec, _fit, scaled_by, series_segments
-from wattcast.operators.partitioning import spread
+from wattcast.operators.models import ModelSpec, fit_each, scaled_by, series_segments
+from wattcast.operators.partitioning import map_groups
 from wattcast.operators.series import position_from_end
-from wattcast.workers import ship_package
 
 ISSUED = [f"{c}_issued" for c in FEATURES]
 WEEK = 7
@@ -45,43 +46,52 @@ def latest_issues(forecasts: DataFrame, days_ahead: int = 1) -> DataFrame:
         "first_day", "day", "latest.issued_at", *[F.col("latest")[c].alias(i) for c, i in zip(FEATURES, ISSUED)])
 
 
-def forecast_ahead(history: pd.DataFrame, ahead: pd.DataFrame, spec: ModelSpec, recent: int = 0) -> pd.DataFrame:
-    """Fit one household's model on its history and forecast the days ahead, in order.
+def forecast_ahead(households: Sequence[tuple[pd.DataFrame, pd.DataFrame]], spec: ModelSpec,
+                   recent: int = 0) -> list[pd.DataFrame]:
+    """Fit each household's model on its history and forecast its days ahead, in order.
 
     Adds ``step``, ``weather_cluster`` and ``predicted``. A day without a weather forecast has neither type nor
     prediction; as its weather acts on that day alone, the days after it are forecast all the same. Where no
     model can be fitted, the prediction is the mean of the last ``recent`` rows, or null if that is 0.
     """
-    known = ahead[ISSUED].notna().all(axis=1).to_numpy()
-    types, predicted = np.zeros(len(ahead), int), np.full(len(ahead), np.nan)
-    if len(history) and len(ahead):
-        features = history[FEATURES].to_numpy(dtype=float)
-        low, high = features.min(axis=0), features.max(axis=0)
-        found = kmeans(scaled_by(features, low, high), clustering.K, clustering.N_INIT, clustering.MAX_ITER, clustering.SEED)
-        coming = scaled_by(ahead[ISSUED].fillna(0.0).to_numpy(dtype=float), low, high)
-        types = ((coming[:, None, :] - found.centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-        (rows, segment), = series_segments(history.assign(weather_cluster=found.labels), None, spec)
-        model = _fit([(rows, segment)], spec)
-        if model.status in ("ok", "not_converged"):
-            regressors = ahead.assign(weather_cluster=types)[list(spec.regressors)].to_numpy(dtype=float)
-            predicted = np.where(known, sarima.forecast(model, segment, regressors), np.nan)
-        elif recent:
-            predicted = np.where(known, segment.y[-recent:].mean(), np.nan)
-    return ahead.assign(step=np.arange(1, len(ahead) + 1, dtype="int32"), predicted=predicted,
-                        weather_cluster=pd.array(np.where(known & bool(len(history)), types, -1), "Int32")
-                        ).replace({"weather_cluster": {-1: pd.NA}})
+    typed = {i: with_types(*pair, spec) for i, pair in enumerate(households) if all(map(len, pair))}
+    fitted = dict(zip(typed, fit_each([segment for _, segment in typed.values()], spec)))
+    out = []
+    for i, (history, ahead) in enumerate(households):
+        known = ahead[ISSUED].notna().all(axis=1).to_numpy()
+        types, predicted = np.zeros(len(ahead), int), np.full(len(ahead), np.nan)
+        if i in typed:
+            (types, segment), model = typed[i], fitted[i]
+            if model.status in ("ok", "not_converged"):
+                regressors = ahead.assign(weather_cluster=types)[list(spec.regressors)].to_numpy(dtype=float)
+                predicted = np.where(known, sarima.forecast(model, segment, regressors), np.nan)
+            elif recent:
+                predicted = np.where(known, segment.y[-recent:].mean(), np.nan)
+        out.append(ahead.assign(step=np.arange(1, len(ahead) + 1, dtype="int32"), predicted=predicted,
+                                weather_cluster=pd.array(np.where(known & bool(len(history)), types, -1), "Int32")
+                                ).replace({"weather_cluster": {-1: pd.NA}}))
+    return out
+
+
+def with_types(history: pd.DataFrame, ahead: pd.DataFrame, spec: ModelSpec) -> tuple[np.ndarray, sarima.Segment]:
+    """Weather types of the days ahead, and the history as a series with its own types."""
+    features = history[FEATURES].to_numpy(dtype=float)
+    low, high = features.min(axis=0), features.max(axis=0)
+    found = kmeans(scaled_by(features, low, high), clustering.K, clustering.N_INIT, clustering.MAX_ITER, clustering.SEED)
+    coming = scaled_by(ahead[ISSUED].fillna(0.0).to_numpy(dtype=float), low, high)
+    types = ((coming[:, None, :] - found.centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    return types, series_segments(history.assign(weather_cluster=found.labels), None, spec)[0][1]
 
 
 def _forecast(rows: DataFrame, spec: ModelSpec, schema: str, recent: int = 0) -> DataFrame:
     """Group rows by household; those with ``is_ahead`` are forecast from the others."""
-    ship_package()
     columns = [part.split()[0] for part in schema.split(", ")]
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("day", kind="stable")
-        return forecast_ahead(group[~group["is_ahead"]], group[group["is_ahead"]], spec, recent)[columns]
+    def run(groups: list[pd.DataFrame]) -> pd.DataFrame:
+        households = [(group[~group["is_ahead"]], group[group["is_ahead"]]) for group in groups]
+        return pd.concat(forecast_ahead(households, spec, recent))[columns]
 
-    return spread(rows, "household_id").groupBy("household_id").applyInPandas(run, schema)
+    return map_groups(rows, ["household_id"], run, schema)
 
 
 def forecast_with_issued_weather(frame: DataFrame, forecasts: DataFrame, spec: ModelSpec = ModelSpec()) -> DataFrame:

@@ -1,7 +1,8 @@
 """Seasonal regression-with-ARIMA-errors models: fit, fitted values and forecasts.
 
 Every household (or pool) is one group of a grouped Spark stage; the group's
-rows are sorted by day and handed to the NumPy estimator. Models are rows of
+rows are sorted by day and handed to the NumPy estimator, which fits many
+households side by side. Models are rows of
 a DataFrame with array columns, so fitted values and forecasts pair each
 group with its model through ``cogroup`` rather than through the driver.
 One bad household never fails the job: its status says why it has no model.
@@ -15,15 +16,15 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattcast.kernels import sarima
 from wattcast.kernels.kmeans import kmeans
 from wattcast.operators import clustering
-from wattcast.operators.frame import FEATURES, SCALED
-from wattcast.operators.partitioning import spread
+from wattcast.operators.frame import FEATURES, HOUSEHOLD, SCALED
+from wattcast.operators.partitioning import map_groups, spread
 from wattcast.operators.series import DROP_LAST, HOLDOUT, position_from_end
 from wattcast.workers import ship_package
 
@@ -98,6 +99,11 @@ def _fit(segments, spec: ModelSpec) -> sarima.Fit:
         return sarima.Fit("degenerate", spec.order, k, sum(len(s.y) for _, s in segments), beta=[None] * k)
 
 
+def fit_each(segments: Sequence[sarima.Segment], spec: ModelSpec) -> list[sarima.Fit]:
+    """A model of its own for every series."""
+    return sarima.fit_many(list(segments), spec.order, len(spec.regressors), spec.min_rows, spec.max_iter)
+
+
 def _model_record(model: sarima.Fit, spec: ModelSpec) -> dict:
     estimated = model.status in ("ok", "not_converged")
     beta = list(model.beta) + [None] * len(spec.static_regressors)
@@ -176,11 +182,18 @@ def _fit_groups(rows: DataFrame, model_keys: Sequence[str], member_key: str | No
     extra = [T.StructField("members", T.LongType())] if member_key else []
     schema = T.StructType(_group_schema(rows, keys) + extra + MODEL_FIELDS)
 
+    def fit_households(groups: list[pd.DataFrame]) -> pd.DataFrame:
+        segments = [series_segments(pdf[pdf["split"] == "train"], None, spec)[0][1] for pdf in groups]
+        return pd.DataFrame([{**{k: pdf[k].iloc[0] for k in keys}, **_model_record(model, spec)}
+                             for pdf, model in zip(groups, fit_each(segments, spec))])
+
+    if member_key is None:
+        return map_groups(data, keys, fit_households, schema)
+
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         segments = series_segments(pdf[pdf["split"] == "train"], member_key, spec)
         rec = {k: pdf[k].iloc[0] for k in keys}
-        if member_key:
-            rec["members"] = len(segments)
+        rec["members"] = len(segments)
         rec.update(_model_record(_fit(segments, spec), spec))
         return pd.DataFrame([rec])
 
@@ -265,26 +278,30 @@ def forecast_holdout(rows: DataFrame, models: DataFrame, model_keys=("household_
     return _apply_models(rows, models, model_keys, member_key, spec, "forecast", schema)
 
 
-def modelled_household(rows: pd.DataFrame, spec: ModelSpec = ModelSpec(), k: int = clustering.K,
-                       n_init: int = clustering.N_INIT, max_iter: int = clustering.MAX_ITER,
-                       seed: int = clustering.SEED) -> pd.DataFrame:
-    """Cluster one household's model frame, fit its model, and add ``step`` and ``predicted``.
+def modelled_households(groups: Sequence[pd.DataFrame], spec: ModelSpec = ModelSpec(), k: int = clustering.K,
+                        n_init: int = clustering.N_INIT, max_iter: int = clustering.MAX_ITER,
+                        seed: int = clustering.SEED) -> list[pd.DataFrame]:
+    """Cluster each household's model frame, fit its model, and add ``step`` and ``predicted``.
 
     Train rows get their fitted energy and step 0, test rows their forecast; other rows are left out.
     """
-    rows = rows.sort_values("day", kind="stable").reset_index(drop=True)
-    labels = kmeans(rows[SCALED].to_numpy(dtype=float), k, n_init, max_iter, seed).labels
-    rows = rows.assign(weather_cluster=labels.astype("int32"))
-    train, test = rows[rows["split"] == "train"], rows[rows["split"] == "test"]
-    (_, segment), = series_segments(train, None, spec)
-    model = _fit([(train, segment)], spec)
-    if model.status in ("ok", "not_converged"):
-        fitted = sarima.fitted_values(model, segment)
-        ahead = sarima.forecast(model, segment, test[list(spec.regressors)].to_numpy(float))
-    else:
-        fitted, ahead = np.full(len(train), np.nan), np.full(len(test), np.nan)
-    steps = np.r_[np.zeros(len(train), "int32"), np.arange(1, len(test) + 1, dtype="int32")]
-    return pd.concat([train, test]).assign(step=steps, predicted=np.r_[fitted, ahead].astype("float64"))
+    parts, segments, out = [], [], []
+    for rows in groups:
+        rows = rows.sort_values("day", kind="stable").reset_index(drop=True)
+        labels = kmeans(rows[SCALED].to_numpy(dtype=float), k, n_init, max_iter, seed).labels
+        rows = rows.assign(weather_cluster=labels.astype("int32"))
+        train, test = rows[rows["split"] == "train"], rows[rows["split"] == "test"]
+        parts.append((train, test))
+        segments.append(series_segments(train, None, spec)[0][1])
+    for (train, test), segment, model in zip(parts, segments, fit_each(segments, spec)):
+        if model.status in ("ok", "not_converged"):
+            fitted = sarima.fitted_values(model, segment)
+            ahead = sarima.forecast(model, segment, test[list(spec.regressors)].to_numpy(float))
+        else:
+            fitted, ahead = np.full(len(train), np.nan), np.full(len(test), np.nan)
+        steps = np.r_[np.zeros(len(train), "int32"), np.arange(1, len(test) + 1, dtype="int32")]
+        out.append(pd.concat([train, test]).assign(step=steps, predicted=np.r_[fitted, ahead].astype("float64")))
+    return out
 
 
 def forecast_households(frame: DataFrame, spec: ModelSpec = ModelSpec()) -> DataFrame:
@@ -294,36 +311,30 @@ def forecast_households(frame: DataFrame, spec: ModelSpec = ModelSpec()) -> Data
     ``forecast_holdout``, fused so the household's rows are shuffled once.
     Returns one row per test row.
     """
-    ship_package()
     columns = ["household_id", "day", "step", "energy_sum", "predicted"]
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        done = modelled_household(rows, spec)
+    def run(groups: list[pd.DataFrame]) -> pd.DataFrame:
+        done = pd.concat(modelled_households(groups, spec))
         return done.loc[done["step"] > 0, columns]
 
-    return modelled_groups(frame, "household_id").applyInPandas(
-        run, "household_id string, day date, step int, energy_sum double, predicted double")
+    return map_groups(modelling_columns(frame), HOUSEHOLD, run, "household_id string, day date, step int, energy_sum double, predicted double")
 
 
-def modelled_groups(frame: DataFrame, *keys: str) -> GroupedData:
-    """The columns of a model frame that ``modelled_household`` needs, grouped by ``keys``."""
-    data = frame.select(*keys, "day", "energy_sum", "holiday_ind", "split", *SCALED)
-    return spread(data, *keys).groupBy(*keys)
+def modelling_columns(frame: DataFrame) -> DataFrame:
+    """The columns of a model frame that ``modelled_households`` needs."""
+    return frame.select("household_id", "day", "energy_sum", "holiday_ind", "split", *SCALED)
 
 
 def modelled_days(frame: DataFrame, days: Sequence[dt.date], spec: ModelSpec = ModelSpec()) -> DataFrame:
     """Train and test rows on the given dates, with the household model's fitted or forecast energy."""
-    ship_package()
     wanted, columns = set(days), ["household_id", "day", "split", "energy_sum", "predicted"]
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        if not rows["day"].isin(wanted).any():
-            return rows.head(0).assign(predicted=0.0)[columns]
-        done = modelled_household(rows, spec)
+    def run(groups: list[pd.DataFrame]) -> pd.DataFrame:
+        found = modelled_households([rows for rows in groups if rows["day"].isin(wanted).any()], spec)
+        done = pd.concat([groups[0].head(0).assign(predicted=0.0), *found])
         return done.loc[done["day"].isin(wanted), columns]
 
-    return modelled_groups(frame, "household_id").applyInPandas(
-        run, "household_id string, day date, split string, energy_sum double, predicted double")
+    return map_groups(modelling_columns(frame), HOUSEHOLD, run, "household_id string, day date, split string, energy_sum double, predicted double")
 
 
 def backtest(frame: DataFrame, folds: int = 6, spec: ModelSpec = ModelSpec()) -> DataFrame:
@@ -333,23 +344,24 @@ def backtest(frame: DataFrame, folds: int = 6, spec: ModelSpec = ModelSpec()) ->
     fitted as if it were the whole history. Folds are independent, so each household's
     folds are spread over the cluster like households of their own.
     """
-    ship_package()
     rows = frame.select("household_id", "day", "energy_sum", "holiday_ind", *FEATURES, position_from_end().alias("left"))
     latest = F.least(F.lit(folds - 1), F.floor((F.col("left") - 1) / HOLDOUT).cast("int"))
     rows = rows.withColumn("fold", F.explode(F.sequence(F.lit(0), latest))).drop("left")
     columns = ["household_id", "fold", "day", "step", "energy_sum", "predicted"]
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("day", kind="stable")
+    def split_and_scaled(rows: pd.DataFrame) -> pd.DataFrame:
         left = np.arange(len(rows), 0, -1)
         split = np.select([left > HOLDOUT, left > DROP_LAST], ["train", "test"], "dropped")
         features = rows[FEATURES].to_numpy(dtype=float)
         scaled = scaled_by(features, features.min(axis=0), features.max(axis=0))
-        done = modelled_household(rows.assign(split=split, **dict(zip(SCALED, scaled.T))), spec)
+        return rows.assign(split=split, **dict(zip(SCALED, scaled.T)))
+
+    def run(groups: list[pd.DataFrame]) -> pd.DataFrame:
+        done = pd.concat(modelled_households([split_and_scaled(rows) for rows in groups], spec))
         return done.loc[done["step"] > 0, columns]
 
-    return spread(rows, "household_id", "fold").groupBy("household_id", "fold").applyInPandas(
-        run, "household_id string, fold int, day date, step int, energy_sum double, predicted double")
+    return map_groups(rows, ["household_id", "fold"], run,
+                      "household_id string, fold int, day date, step int, energy_sum double, predicted double")
 
 
 def scaled_by(features: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ candidate models the same differenced series. Candidates need different
 warm-ups (p + P * 12 lagged rows), so each one skips as many leading rows as
 makes its residuals start where the longest warm-up ends: all candidates of
 a household are scored on exactly the same rows, and their log-likelihoods
-can be compared. The fits run in one grouped stage per household; the
+can be compared. The fits run in one grouped stage, many households side by side; the
 criteria and the ranking are Spark expressions over the fitted rows.
 """
 
@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from wattcast.kernels import sarima
 from wattcast.operators.models import ModelSpec, series_segments
-from wattcast.operators.partitioning import spread
-from wattcast.workers import ship_package
+from wattcast.operators.partitioning import map_groups
 
 # Candidate (p, q, P); d, D and the period come from the household model's order.
 CANDIDATES = ((7, 1, 1), (7, 0, 1), (1, 1, 1), (1, 0, 1), (7, 1, 0), (0, 1, 0))
@@ -52,13 +51,19 @@ def n_params(fit: sarima.Fit) -> int:
 def fit_candidates(segment: sarima.Segment, orders: list[sarima.Order],
                    n_regressors: int, max_iter: int) -> list[tuple[sarima.Order, sarima.Fit]]:
     """Fit every order to the same residual rows of one series."""
+    return fit_all_candidates([segment], orders, n_regressors, max_iter)[0]
+
+
+def fit_all_candidates(segments: Sequence[sarima.Segment], orders: list[sarima.Order],
+                       n_regressors: int, max_iter: int) -> list[list[tuple[sarima.Order, sarima.Fit]]]:
+    """``fit_candidates`` of many series, fitted side by side: one list of fits per series."""
     longest = max(o.warmup for o in orders)
-    out = []
+    found = []
     for o in orders:
         skip = longest - o.warmup
-        trimmed = sarima.Segment(segment.y[skip:], segment.x[skip:])
-        out.append((o, sarima.fit([trimmed], o, n_regressors, max_iter=max_iter)))
-    return out
+        trimmed = [sarima.Segment(one.y[skip:], one.x[skip:]) for one in segments]
+        found.append([(o, fit) for fit in sarima.fit_many(trimmed, o, n_regressors, max_iter=max_iter)])
+    return [list(fits) for fits in zip(*found)]
 
 
 def select_orders(frame: DataFrame, spec: ModelSpec = ModelSpec(),
@@ -69,19 +74,19 @@ def select_orders(frame: DataFrame, spec: ModelSpec = ModelSpec(),
     split and the spec's regressors). Ranks order a household's usable fits
     by AIC, 1 the best; ``chosen`` marks it.
     """
-    ship_package()
     orders = candidate_orders(spec, candidates)
     cols = ["household_id", "day", "energy_sum", "split", *spec.regressors]
     train = frame.filter(F.col("split") == "train").select(*cols)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        segments = series_segments(pdf, None, spec)
-        segment = segments[0][1]
+    def run(groups: list[pd.DataFrame]) -> pd.DataFrame:
+        segments = [series_segments(pdf, None, spec)[0][1] for pdf in groups]
+        candidates = fit_all_candidates(segments, orders, len(spec.regressors), spec.max_iter)
         rows = []
-        for o, fit in fit_candidates(segment, orders, len(spec.regressors), spec.max_iter):
+        for household, o, fit in ((pdf["household_id"].iloc[0], o, fit)
+                                  for pdf, fits in zip(groups, candidates) for o, fit in fits):
             usable = fit.status in ("ok", "not_converged")
             rows.append({
-                "household_id": pdf["household_id"].iloc[0], "model": order_name(o),
+                "household_id": household, "model": order_name(o),
                 **dict(zip(ORDER_COLUMNS, (o.p, o.d, o.q, o.P, o.D, o.s))),
                 "status": fit.status, "n_resid": fit.n_resid if usable else None,
                 "log_likelihood": fit.log_likelihood if usable else None,
@@ -91,8 +96,7 @@ def select_orders(frame: DataFrame, spec: ModelSpec = ModelSpec(),
         return pd.DataFrame(rows).astype({"n_resid": "Int32", "n_params": "Int32",
                                           "log_likelihood": "float64"})
 
-    fitted = spread(train, "household_id").groupBy("household_id").applyInPandas(
-        run, SELECTION_SCHEMA)
+    fitted = map_groups(train, ["household_id"], run, SELECTION_SCHEMA)
     llf, k, n = F.col("log_likelihood"), F.col("n_params"), F.col("n_resid")
     scored = fitted.select(
         "*", (-2 * llf + 2 * k).alias("aic"), (-2 * llf + k * F.log(n)).alias("bic"))
