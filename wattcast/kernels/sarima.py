@@ -528,7 +528,7 @@ def _filter_together(x: np.ndarray, r: np.ndarray) -> None:
     lag, power = 1, r[:, None, None]
     while lag < x.shape[2] and (np.abs(power) > 1e-20).any():
         x[:, :, lag:] += power * x[:, :, :-lag]
-        lag, power = 2 * lag, power * power
+        lag, power = 2 * lag, np.where(np.abs(power) > 1e-10, power * power, 0.0)
 
 
 def _roots_outside_together(coefs: np.ndarray, margin: float = 1e-4) -> np.ndarray:
@@ -584,8 +584,7 @@ def _terms_together(theta: np.ndarray, layout: Layout, w: np.ndarray, z: np.ndar
             out[:, -1, 0], out[:, -1, 1:] = 0.0, -out[:, 0, :-1]
             _filter_together(out[:, -1:], r)
         for i, end in enumerate((rows[now] - o.ar_lags).tolist()):
-            out[i, :, end:] = 0.0
-        np.matmul(out, out.transpose(0, 2, 1), out=products[now])
+            products[first + i] = out[i, :, :end] @ out[i, :, :end].T  # the same whatever series stand beside it
     return products[:, 0, 0], products[:, 1:, 0], products[:, 1:, 1:]
 
 
