@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,16 @@ def test_long_runs_of_letters_are_read_whole():
     assert grams <= features(text)
 
 
+def test_workers_need_little_memory_for_many_texts():
+    batch = pa.record_batch([pa.array([" ".join(word("abcdefgh") for _ in range(300))] * 2000)], ["text"])
+    tracemalloc.start()
+    for block in common.blocks([batch]):
+        language.word_features(*common.utf8(block.column(0)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert batch.nbytes > 4_000_000 and peak < 60_000_000
+
+
 def test_passages_in_another_language_are_marked(documents):
     texts = {i: " ".join(word("abcd" if i % 2 else "wxyzé") for _ in range(60)) for i in range(80)}
     docs = documents(texts).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "p").otherwise("q"))

@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 from wattcast.session import run_dir
 from wattcast.workers import ship_package
 
-#: Bytes of text that a Python worker handles at once (a longer single text is taken whole).
-BLOCK_BYTES = 2 << 20
+#: Bytes of text that a Python worker handles at once (a longer single text is taken whole). Arrays over a block are
+#: many times its size, and a worker keeps the memory that it once had, for all later stages.
+BLOCK_BYTES = 512 << 10
 #: Odd multiplier of the rolling hashes, and its inverse modulo 2**64.
 ROLL = 0x9E3779B97F4A7C15
 ROLL_INVERSE = pow(ROLL, -1, 1 << 64)

@@ -79,8 +79,14 @@ def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[
     text = F.substring("text", F.pmod(F.xxhash64("doc_id"), room).cast("int") + 1, F.lit(LEARNED_CHARACTERS))
     rows = (known.where(drawn).select("doc_id", text.alias("text"), "lang").orderBy("doc_id")
             .limit(2 * per_language * len(names)).collect())
-    features, owner = word_features(*utf8(pa.array([row.text for row in rows], pa.string())))
     labels = np.array([names.index(row.lang) for row in rows], np.int64)
+    texts = pa.record_batch([pa.array([row.text for row in rows], pa.string())], ["text"])
+    parts, read = [], 0
+    for block in blocks([texts]):
+        features, owner = word_features(*utf8(block.column(0)))
+        parts.append((features, owner + read))
+        read += len(block)
+    features, owner = (np.concatenate(part) for part in zip(*parts))
     return names, Crf.fit(features, labels[owner], owner, len(names))
 
 
