@@ -41,6 +41,14 @@ def test_no_cluster_stays_empty(spark):
     assert len(centres) == 3 and inertia < 0.01
 
 
+def test_equal_points_are_compared_with_centres_once(spark):
+    rows = spark.sql("SELECT id AS i, (id % 7) / 10D AS x FROM range(7000)")
+    points = clustering._distinct_points(rows, ["x"], ["i"])
+    assert [(round(10 * r.x), r.n, len(set(r.h))) for r in points.orderBy("x").collect()] == [(x, 1000, 1000) for x in range(7)]
+    (_, centres, inertia, _), = clustering.kmeans_all(rows, [(1, 0)], columns=["x"], keys=["i"])
+    assert np.allclose(centres, [[0.3]]) and inertia == pytest.approx(280.0)
+
+
 def test_fewer_households_than_types(spark):
     profiles = spark.createDataFrame([("a", [1 / 48] * 48), ("b", [1 / 48] * 48), ("c", None)],
                                      "household_id string, profile array<double>")
