@@ -286,3 +286,16 @@ def test_tabs_and_line_breaks_around_holiday_text_are_removed(spark):
                                   "holiday_date string, holiday_name string")
     row = ingest.clean_bank_holidays(typed).first()
     assert (str(row.holiday_date), row.holiday_name) == ("2013-12-25", "Christmas Day")
+
+
+def test_rows_hashed_by_a_window_are_dealt_out_again(spark):
+    """With equal numbers of partitions, Spark would keep the window's, which adaptive execution merges."""
+    from wattcast.operators.partitioning import spread
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        rows = spark.sql("SELECT k, count(*) OVER (PARTITION BY k) AS n FROM (SELECT id % 7 AS k FROM range(100))")
+        plan = spread(rows, "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert "REPARTITION_BY_NUM" in plan

@@ -5,9 +5,11 @@ aggregations. A grouped stage that fits a model per household costs CPU per
 group, not per byte: a few megabytes of rows can take minutes of fitting, and
 merging them into one partition leaves the rest of the cluster idle. Such
 stages hash their rows by the group key into a fixed number of partitions,
-the session's shuffle partitions or twice the cores, whichever is larger.
+the session's shuffle partitions and one more, or twice the cores, whichever is larger.
 A repartition with a stated count is kept as it is by adaptive execution, and
-the grouping that follows reuses it without another shuffle.
+the grouping that follows reuses it without another shuffle. The count exceeds
+the session's own: rows that a window or join has already hashed into an equal
+number of partitions would not be dealt out again, and so would stay merged.
 
 Kernels that work on many groups at once get them in runs of whole groups, see ``map_groups``.
 """
@@ -28,7 +30,7 @@ RUN_ROWS = 200_000  # rows of whole groups that a kernel gets at once (a larger
 
 def grouped_partitions(spark: SparkSession) -> int:
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, 2 * spark.sparkContext.defaultParallelism)
+    return max(configured + 1, 2 * spark.sparkContext.defaultParallelism)
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
