@@ -1,7 +1,7 @@
 """Weather types: k-means over the scaled weather features of modelling days.
 
 Per household, each group of rows (one household's days, a few hundred to a
-few thousand) is clustered by a NumPy kernel inside ``applyInPandas``; rows
+few thousand) is clustered by a NumPy kernel inside a grouped stage; rows
 are sorted by day first, so labels do not depend on row order or
 partitioning. Over all households together, k-means runs as distributed
 Lloyd iterations: each iteration is one aggregation whose result (k centres
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from wattcast.kernels.kmeans import kmeans, starting_centres
 from wattcast.operators.frame import HOUSEHOLD, SCALED
 from wattcast.workers import ship_package
-from wattcast.operators.partitioning import spread
+from wattcast.operators.partitioning import map_groups, spread
 
 SEED = 2024
 K = 3
@@ -41,15 +41,16 @@ def with_weather_clusters(frame: DataFrame, keys: Sequence[str] = HOUSEHOLD, k:
     Clusters are numbered from 0 by centre: scaled temperature, then
     humidity, then wind speed, so label 0 is the coldest type.
     """
-    ship_package()
     schema = T.StructType(frame.schema.fields + [T.StructField("weather_cluster", T.IntegerType())])
+    return map_groups(frame, keys, lambda groups: labelled(groups, k, n_init, max_iter, seed), schema)
 
-    def label(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("day", kind="stable").reset_index(drop=True)
-        result = kmeans(pdf[SCALED].to_numpy(dtype=float), k, n_init, max_iter, seed)
-        return pdf.assign(weather_cluster=result.labels.astype("int32"))
 
-    return spread(frame, *keys).groupBy(*keys).applyInPandas(label, schema)
+def labelled(groups: Sequence[pd.DataFrame], k: int, n_init: int, max_iter: int, seed: int) -> pd.DataFrame:
+    """All rows of the series, each sorted by day, with the weather type that k-means gives them within their series."""
+    rows = pd.concat(groups, ignore_index=True)
+    series = np.split(rows[SCALED].to_numpy(dtype=float), np.cumsum([len(one) for one in groups])[:-1])
+    labels = [kmeans(x, k, n_init, max_iter, seed).labels for x in series]
+    return rows.assign(weather_cluster=np.concatenate(labels).astype("int32"))
 
 
 def cluster_elbow_by_household(frame: DataFrame, ks: Sequence[int] = ELBOW_KS,

@@ -3,14 +3,15 @@
 Every household (or pool) is one group of a grouped Spark stage; the group's
 rows are sorted by day and handed to the NumPy estimator, which fits many
 households side by side. Models are rows of
-a DataFrame with array columns, so fitted values and forecasts pair each
-group with its model through ``cogroup`` rather than through the driver.
+a DataFrame with array columns, so fitted values and forecasts shuffle each
+model to its group rather than pass it through the driver.
 One bad household never fails the job: its status says why it has no model.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattcast.kernels import sarima
-from wattcast.kernels.kmeans import kmeans
 from wattcast.operators import clustering
 from wattcast.operators.frame import FEATURES, HOUSEHOLD, SCALED
 from wattcast.operators.partitioning import map_groups, spread
@@ -89,6 +89,17 @@ def series_segments(pdf: pd.DataFrame, member_key: str | None, spec: ModelSpec):
     return out
 
 
+def rows_of_split(rows: pd.DataFrame, sizes: Sequence[int], split: str) -> list[np.ndarray]:
+    """Positions of each series' rows of one split; ``rows`` holds all series, of the given sizes, one after another."""
+    chosen, bounds = (rows["split"] == split).to_numpy(), np.cumsum([0, *sizes])
+    return [start + np.flatnonzero(chosen[start:end]) for start, end in zip(bounds, bounds[1:])]
+
+
+def series_arrays(rows: pd.DataFrame, spec: ModelSpec) -> tuple[np.ndarray, np.ndarray]:
+    """Energy and regressors of all rows."""
+    return rows["energy_sum"].to_numpy(dtype=float), rows[list(spec.regressors)].to_numpy(dtype=float)
+
+
 def _fit(segments, spec: ModelSpec) -> sarima.Fit:
     """Fit one group; numbers beyond calculation make its model 'degenerate', not the job fail."""
     k = len(spec.regressors)
@@ -183,7 +194,9 @@ def _fit_groups(rows: DataFrame, model_keys: Sequence[str], member_key: str | No
     schema = T.StructType(_group_schema(rows, keys) + extra + MODEL_FIELDS)
 
     def fit_households(groups: list[pd.DataFrame]) -> pd.DataFrame:
-        segments = [series_segments(pdf[pdf["split"] == "train"], None, spec)[0][1] for pdf in groups]
+        rows = pd.concat(groups, ignore_index=True)
+        y, x = series_arrays(rows, spec)
+        segments = [sarima.Segment(y[one], x[one]) for one in rows_of_split(rows, [len(pdf) for pdf in groups], "train")]
         return pd.DataFrame([{**{k: pdf[k].iloc[0] for k in keys}, **_model_record(model, spec)}
                              for pdf, model in zip(groups, fit_each(segments, spec))])
 
@@ -200,27 +213,30 @@ def _fit_groups(rows: DataFrame, model_keys: Sequence[str], member_key: str | No
     return spread(data, *keys).groupBy(*keys).applyInPandas(fit_group, schema)
 
 
-def _prediction_rows(pdf: pd.DataFrame, model_pdf: pd.DataFrame, member_key, spec, mode):
-    segments_all = series_segments(pdf, member_key, spec)
-    model = _model_from_record(model_pdf.iloc[0], spec) if len(model_pdf) else None
-    usable = model is not None and model.status in ("ok", "not_converged")
-    out = []
-    for g, _ in segments_all:
-        train = g[g["split"] == "train"]
-        seg = sarima.Segment(train["energy_sum"].to_numpy(dtype=float),
-                             train[list(spec.regressors)].to_numpy(dtype=float))
+def _with_predictions(groups: Sequence[pd.DataFrame], spec: ModelSpec, mode: str) -> pd.DataFrame:
+    """Train rows with ``fitted``, or test rows with ``predicted`` and ``step``, of many series at once.
+
+    Each series is sorted by day; the row that holds its ``model`` has no split. Rows are handled as arrays over all
+    series, since slicing and joining frames series by series costs more than the predictions.
+    """
+    rows = pd.concat(groups, ignore_index=True)
+    y, x = series_arrays(rows, spec)
+    sizes, stored = [len(one) for one in groups], rows["model"].to_numpy()
+    has_model, last = np.flatnonzero(rows["model"].notna()), np.cumsum(sizes)
+    models = {int(np.searchsorted(last, at, "right")): stored[at] for at in has_model[::-1].tolist()}
+    values, steps = np.full(len(rows), np.nan), np.zeros(len(rows), "int32")
+    for i, (known, ahead) in enumerate(zip(rows_of_split(rows, sizes, "train"), rows_of_split(rows, sizes, "test"))):
+        steps[ahead] = np.arange(1, len(ahead) + 1)
+        record = json.loads(models[i]) if i in models else {"status": None}
+        if record["status"] not in ("ok", "not_converged"):
+            continue
+        model, seg = _model_from_record(record, spec), sarima.Segment(y[known], x[known])
         if mode == "fitted":
-            values = sarima.fitted_values(model, seg) if usable else np.full(len(train), np.nan)
-            out.append(train.assign(fitted=values))
-        else:
-            test = g[g["split"] == "test"]
-            if usable and len(seg.y) > 0:
-                values = sarima.forecast(model, seg, test[list(spec.regressors)].to_numpy(float))
-            else:
-                values = np.full(len(test), np.nan)
-            out.append(test.assign(predicted=values,
-                                   step=np.arange(1, len(test) + 1, dtype="int32")))
-    return pd.concat(out) if out else None
+            values[known] = sarima.fitted_values(model, seg)
+        elif len(known):
+            values[ahead] = sarima.forecast(model, seg, x[ahead])
+    done = rows.assign(fitted=values) if mode == "fitted" else rows.assign(predicted=values, step=steps)
+    return done[done["split"] == ("train" if mode == "fitted" else "test")]
 
 
 def _apply_models(rows: DataFrame, models: DataFrame, model_keys, member_key, spec, mode,
@@ -240,19 +256,9 @@ def _apply_models(rows: DataFrame, models: DataFrame, model_keys, member_key, sp
         keys = [*keys, member_key]
     names = T.StructType.fromDDL(out_schema).fieldNames() if isinstance(out_schema, str) \
         else out_schema.fieldNames()
-
-    def run(pdf: pd.DataFrame, model_pdf: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty:
-            return pd.DataFrame(columns=names)
-        result = _prediction_rows(pdf, model_pdf, member_key, spec, mode)
-        if result is None or result.empty:
-            return pd.DataFrame(columns=names)
-        value = "fitted" if mode == "fitted" else "predicted"
-        result[value] = result[value].astype("float64")
-        return result[names]
-
-    data, model_cols = spread(data, *keys), spread(model_cols, *keys)
-    return data.groupBy(*keys).cogroup(model_cols.groupBy(*keys)).applyInPandas(run, out_schema)
+    stored = F.to_json(F.struct(*MODEL_COLUMNS), {"ignoreNullFields": "false"}).alias("model")
+    both = data.unionByName(model_cols.select(*keys, stored), allowMissingColumns=True)
+    return map_groups(both, keys, lambda groups: _with_predictions(groups, spec, mode)[names], out_schema)
 
 
 def predict_in_sample(rows: DataFrame, models: DataFrame, model_keys=("household_id",),
@@ -280,28 +286,23 @@ def forecast_holdout(rows: DataFrame, models: DataFrame, model_keys=("household_
 
 def modelled_households(groups: Sequence[pd.DataFrame], spec: ModelSpec = ModelSpec(), k: int = clustering.K,
                         n_init: int = clustering.N_INIT, max_iter: int = clustering.MAX_ITER,
-                        seed: int = clustering.SEED) -> list[pd.DataFrame]:
+                        seed: int = clustering.SEED) -> pd.DataFrame:
     """Cluster each household's model frame, fit its model, and add ``step`` and ``predicted``.
 
-    Train rows get their fitted energy and step 0, test rows their forecast; other rows are left out.
+    Each household's rows are sorted by day. Train rows get their fitted energy and step 0, test rows their
+    forecast; other rows are left out.
     """
-    parts, segments, out = [], [], []
-    for rows in groups:
-        rows = rows.sort_values("day", kind="stable").reset_index(drop=True)
-        labels = kmeans(rows[SCALED].to_numpy(dtype=float), k, n_init, max_iter, seed).labels
-        rows = rows.assign(weather_cluster=labels.astype("int32"))
-        train, test = rows[rows["split"] == "train"], rows[rows["split"] == "test"]
-        parts.append((train, test))
-        segments.append(series_segments(train, None, spec)[0][1])
-    for (train, test), segment, model in zip(parts, segments, fit_each(segments, spec)):
+    rows = clustering.labelled(groups, k, n_init, max_iter, seed)
+    y, x = series_arrays(rows, spec)
+    known, ahead = (rows_of_split(rows, [len(one) for one in groups], split) for split in ("train", "test"))
+    segments = [sarima.Segment(y[one], x[one]) for one in known]
+    steps, values = np.zeros(len(rows), "int32"), np.full(len(rows), np.nan)
+    for past, future, segment, model in zip(known, ahead, segments, fit_each(segments, spec)):
+        steps[future] = np.arange(1, len(future) + 1)
         if model.status in ("ok", "not_converged"):
-            fitted = sarima.fitted_values(model, segment)
-            ahead = sarima.forecast(model, segment, test[list(spec.regressors)].to_numpy(float))
-        else:
-            fitted, ahead = np.full(len(train), np.nan), np.full(len(test), np.nan)
-        steps = np.r_[np.zeros(len(train), "int32"), np.arange(1, len(test) + 1, dtype="int32")]
-        out.append(pd.concat([train, test]).assign(step=steps, predicted=np.r_[fitted, ahead].astype("float64")))
-    return out
+            values[past] = sarima.fitted_values(model, segment)
+            values[future] = sarima.forecast(model, segment, x[future])
+    return rows.assign(step=steps, predicted=values)[rows["split"].isin(["train", "test"])]
 
 
 def forecast_households(frame: DataFrame, spec: ModelSpec = ModelSpec()) -> DataFrame:
@@ -314,7 +315,7 @@ def forecast_households(frame: DataFrame, spec: ModelSpec = ModelSpec()) -> Data
     columns = ["household_id", "day", "step", "energy_sum", "predicted"]
 
     def run(groups: list[pd.DataFrame]) -> pd.DataFrame:
-        done = pd.concat(modelled_households(groups, spec))
+        done = modelled_households(groups, spec)
         return done.loc[done["step"] > 0, columns]
 
     return map_groups(modelling_columns(frame), HOUSEHOLD, run, "household_id string, day date, step int, energy_sum double, predicted double")
@@ -330,8 +331,8 @@ def modelled_days(frame: DataFrame, days: Sequence[dt.date], spec: ModelSpec = M
     wanted, columns = set(days), ["household_id", "day", "split", "energy_sum", "predicted"]
 
     def run(groups: list[pd.DataFrame]) -> pd.DataFrame:
-        found = modelled_households([rows for rows in groups if rows["day"].isin(wanted).any()], spec)
-        done = pd.concat([groups[0].head(0).assign(predicted=0.0), *found])
+        chosen = [rows for rows in groups if rows["day"].isin(wanted).any()]
+        done = modelled_households(chosen or [groups[0].head(0)], spec)
         return done.loc[done["day"].isin(wanted), columns]
 
     return map_groups(modelling_columns(frame), HOUSEHOLD, run, "household_id string, day date, split string, energy_sum double, predicted double")
@@ -357,7 +358,7 @@ def backtest(frame: DataFrame, folds: int = 6, spec: ModelSpec = ModelSpec()) ->
         return rows.assign(split=split, **dict(zip(SCALED, scaled.T)))
 
     def run(groups: list[pd.DataFrame]) -> pd.DataFrame:
-        done = pd.concat(modelled_households([split_and_scaled(rows) for rows in groups], spec))
+        done = modelled_households([split_and_scaled(rows) for rows in groups], spec)
         return done.loc[done["step"] > 0, columns]
 
     return map_groups(rows, ["household_id", "fold"], run,
