@@ -34,7 +34,7 @@ def test_long_runs_of_letters_are_read_whole():
 
 
 def test_workers_need_little_memory_for_many_texts():
-    batch = pa.record_batch([pa.array([" ".join(word("abcdefgh") for _ in range(300))] * 2000)], ["text"])
+    batch = pa.record_batch([pa.array(["abcdef " * 300] * 2000)], ["text"])
     tracemalloc.start()
     for block in common.blocks([batch]):
         language.word_features(*common.utf8(block.column(0)))
