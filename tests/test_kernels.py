@@ -201,3 +201,11 @@ def test_groups_stay_whole_between_batches():
         for limit in (1, 4, 100):
             runs = list(whole_groups((rows[i:i + size] for i in range(0, 12, size)), ["a", "b"], limit))
             assert [group["n"].tolist() for run in runs for group in run] == [[0, 1, 2], [3, 4, 5, 6], [7], [8], [9, 10, 11]]
+
+
+def test_kmeans_follows_only_the_best_start_to_the_end(monkeypatch):
+    pts, followed = np.random.default_rng(8).random((400, 3)), []
+    every = kmeans.lloyd_starts(pts, kmeans.starting_centres(pts, 3, 10, 1), 600)
+    monkeypatch.setattr(kmeans, "lloyd_starts", lambda x, centres, most, real=kmeans.lloyd_starts: followed.append(len(centres)) or real(x, centres, most))
+    assert np.isclose(kmeans.kmeans(pts, 3, 10, 600, 1).inertia, min(one.inertia for one in every), rtol=1e-12)
+    assert set(followed) == {1}

@@ -16,6 +16,8 @@ import numpy as np
 ROUNDING = 1e-9
 #: Up to so many centres, comparing every point with all of them costs less than keeping bounds.
 FEW_CENTRES = 5
+DRAWS_KEPT = 5_000
+_DRAWN: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
 
 
 @dataclass
@@ -40,20 +42,31 @@ def kmeans_plus_plus(x: np.ndarray, k: int, n_init: int, seed: int) -> np.ndarra
     Each start draws from its own generator, so its first centres are the same for every ``k``.
     """
     n, columns = len(x), np.ascontiguousarray(x.T)
-    rngs = [np.random.default_rng([seed, start]) for start in range(n_init)]
+    first, drawn = _draws(n, k, n_init, seed)
     centres = np.empty((n_init, k, x.shape[1]))
-    centres[:, 0] = x[[rng.integers(n) for rng in rngs]]
+    centres[:, 0] = x[first]
     d2 = _sqdist(columns, centres[:, 0])
     for j in range(1, k):
         total = d2.sum(axis=1)
         share = np.cumsum(d2 / np.where(total > 0, total, 1.0)[:, None], axis=1)
-        picks = [rng.integers(n) if all_ <= 0 else (row / row[-1]).searchsorted(rng.random(), side="right")
-                 for rng, all_, row in zip(rngs, total, share)]
+        picks = [int(u * n) if all_ <= 0 else (row / row[-1]).searchsorted(u, side="right")
+                 for u, all_, row in zip(drawn[:, j - 1], total, share)]
         centres[:, j] = x[picks]
         d2 = np.minimum(d2, _sqdist(columns, centres[:, j]))
     return centres
 
 
+def _draws(n: int, k: int, n_init: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each start's first point out of ``n`` and its uniform numbers for the others; kept, as many series are equally long."""
+    key = (n, k, n_init, seed)
+    if key not in _DRAWN:
+        rngs = [np.random.default_rng([seed, start]) for start in range(n_init)]
+        _DRAWN[key] = np.array([rng.integers(n) for rng in rngs]), np.array([rng.random(k - 1) for rng in rngs])
+        if len(_DRAWN) > DRAWS_KEPT:
+            del _DRAWN[next(iter(_DRAWN))]
+    return _DRAWN[key]
+
+
 def _nearest(columns: np.ndarray, centres: np.ndarray, cell: np.ndarray, labels: np.ndarray,
              other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Squared distance to the nearest centre, and its number, for every start and point.
@@ -140,6 +153,47 @@ def lloyd_starts(x: np.ndarray, centres: np.ndarray, max_iter: int) -> list[KMea
             for own_labels, own_centres, its in zip(labels, centres, iterations)]
 
 
+def best_start(x: np.ndarray, starts: np.ndarray, max_iter: int) -> np.ndarray | None:
+    """Centres of the start that Lloyd iterations take to the smallest sum of squares; None if a cluster is left empty.
+
+    All starts' distances are one matrix product, and so are their sums per cluster. The products round otherwise than
+    ``lloyd_starts``, which has the last word on ties.
+    """
+    k, width = starts.shape[1:]
+    points = np.column_stack([x, np.ones(len(x))])
+    columns, total = np.ascontiguousarray(points.T), points.sum(axis=0)
+    centres, best, least = starts.transpose(1, 0, 2), None, np.inf
+    for _ in range(max_iter):
+        size = centres.shape[1]
+        plane = np.concatenate([centres, -0.5 * (centres ** 2).sum(axis=2, keepdims=True)], axis=2)
+        near = (plane.reshape(k * size, -1) @ columns).reshape(k, size, -1)
+        own = np.empty((k - 1, size, len(x)), bool)
+        for j in range(1, k):
+            np.greater(near[j], near[0], out=own[j - 1])
+            for earlier in own[:j - 1]:
+                np.greater(earlier, own[j - 1], out=earlier)
+            if j + 1 < k:
+                np.maximum(near[0], near[j], out=near[0])
+        sums = np.empty((k, size, width + 1))
+        sums[1:] = (own.reshape((k - 1) * size, -1).astype(float) @ points).reshape(k - 1, size, -1)
+        sums[0] = total - sums[1:].sum(axis=0)
+        if not sums[:, :, -1].all():
+            return None
+        new = sums[:, :, :-1] / sums[:, :, -1:]
+        moved = (np.abs(new - centres) > ROUNDING).any(axis=(0, 2))
+        if not moved.all():
+            # The squares of all points are the same for every start, so the centres' part decides.
+            cost = -(new * sums[:, :, :-1]).sum(axis=(0, 2))
+            cost[moved] = np.inf
+            if cost.min() < least:
+                best, least = new[:, cost.argmin()], cost.min()
+            new = new[:, moved]
+        centres = new
+        if not centres.shape[1]:
+            break
+    return best
+
+
 def renumber(x: np.ndarray, result: KMeansResult, max_iter: int) -> KMeansResult:
     """Number clusters by centre, lexicographically by feature; keep the partition stable.
 
@@ -160,7 +214,9 @@ def renumber(x: np.ndarray, result: KMeansResult, max_iter: int) -> KMeansResult
 
 def starting_centres(x: np.ndarray, k: int, n_init: int, seed: int) -> np.ndarray:
     """Seeded starts for ``kmeans`` with up to ``k`` clusters, fewer if there are fewer distinct points."""
-    return kmeans_plus_plus(x, min(k, len(np.unique(x, axis=0))), n_init, seed)
+    if len(np.unique(x[:, 0])) < k:
+        k = min(k, len(np.unique(x, axis=0)))
+    return kmeans_plus_plus(x, k, n_init, seed)
 
 
 def kmeans(x: np.ndarray, k: int, n_init: int = 10, max_iter: int = 600,
@@ -176,5 +232,9 @@ def kmeans(x: np.ndarray, k: int, n_init: int = 10, max_iter: int = 600,
         return KMeansResult(np.zeros(0, dtype=int), np.zeros((0, x.shape[1])), 0.0, 0)
     if starts is None:
         starts = starting_centres(x, k, n_init, seed)
-    results = lloyd_starts(x, starts[:, :k], max_iter)
+    starts = starts[:, :k]
+    found = best_start(x, starts, max_iter) if 1 < starts.shape[1] <= FEW_CENTRES else None
+    if found is not None:
+        starts = found[np.lexsort(found.T[::-1])][None]
+    results = lloyd_starts(x, starts, max_iter)
     return renumber(x, min(results, key=lambda result: result.inertia), max_iter)
