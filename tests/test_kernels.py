@@ -209,3 +209,19 @@ def test_kmeans_follows_only_the_best_start_to_the_end(monkeypatch):
     monkeypatch.setattr(kmeans, "lloyd_starts", lambda x, centres, most, real=kmeans.lloyd_starts: followed.append(len(centres)) or real(x, centres, most))
     assert np.isclose(kmeans.kmeans(pts, 3, 10, 600, 1).inertia, min(one.inertia for one in every), rtol=1e-12)
     assert set(followed) == {1}
+
+
+def test_terms_of_a_series_do_not_depend_on_those_beside_it():
+    series = [sarima.Segment(*_simulate(n, [0.3, 0, 0, 0, 0, 0, 0], [0.2], 0.3, [1.0, 2.0])) for n in (90, 91, 95, 180, 1500)]
+    alone = [sarima.fit_many([one])[0] for one in series]
+    for one, other in zip(alone, sarima.fit_many(series)):
+        assert one.theta().tolist() == other.theta().tolist() and one.log_likelihood == other.log_likelihood
+    layout = sarima.Layout(sarima.Order(), np.array([0, 1]))
+    prep, theta = sarima._prepare(series[3:], layout.order, layout.active), np.array([alone[3].theta(), alone[4].theta()])
+    counts = np.array([len(one.w) - layout.order.ar_lags for one in prep])
+    held = np.zeros((2, 3, 1600))
+    for into, one in zip(held, prep):
+        into[0, -len(one.w):], into[1:, -len(one.w):] = one.w, one.z.T
+    for i, terms in enumerate(zip(*sarima._terms_together(theta, layout, held, counts, np.arange(2)))):
+        expected = sarima.candidate_terms(series[3 + i], layout, theta[i])
+        assert np.allclose(np.concatenate([np.ravel(term) for term in terms]), expected, rtol=1e-8, atol=1e-6)

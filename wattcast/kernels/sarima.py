@@ -519,16 +519,37 @@ def fit(segments: list[Segment], order: Order = Order(), n_regressors: int = 2,
 # Many series at once ------------------------------------------------------------------
 # Arrays hold one series per position of the first axis and time along the last.
 
-TOGETHER_ROWS = 500_000  # rows of all series, padded to the longest, that are fitted together
-CACHED_SERIES = 16       # series whose derivatives fit a processor's cache
+TOGETHER_ROWS = 500_000  # rows of all series that are fitted together
+CACHED_SERIES = 4       # series whose derivatives fit a processor's cache
 
 
-def _filter_together(x: np.ndarray, r: np.ndarray) -> None:
-    """In place: y[t] = x[t] + r y[t-1], with one ``r`` below 1 per series, as 1 / (1 - rB) = (1 + rB)(1 + r^2 B^2)..."""
-    lag, power = 1, r[:, None, None]
-    while lag < x.shape[2] and (np.abs(power) > 1e-20).any():
-        x[:, :, lag:] += power * x[:, :, :-lag]
-        lag, power = 2 * lag, np.where(np.abs(power) > 1e-10, power * power, 0.0)
+def _block_of(count: int) -> int:
+    """Length of the blocks in which so many residuals are filtered."""
+    block = 16
+    while 4 * block * block < count:
+        block *= 2
+    return block
+
+
+def _fading(r: np.ndarray, n: int) -> np.ndarray:
+    """Per series, the upper triangular matrix of r^(column - row)."""
+    powers, lags = np.zeros((len(r), 2 * n)), np.arange(n)
+    powers[:, 0], powers[:, 1:n] = 1.0, r[:, None]
+    np.multiply.accumulate(powers[:, :n], axis=1, out=powers[:, :n])
+    return powers.take(lags - lags[:, None], axis=1, mode="wrap")
+
+
+def _filter_together(x: np.ndarray, r: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """y[t] = x[t] + r y[t-1] with one ``r`` below 1 per series, as products of small matrices; changes ``x``.
+
+    ``inside`` filters a block on its own. What the blocks before it leave over is added to its first value.
+    """
+    blocks = x.reshape(len(x), -1, inside.shape[1])
+    if x.shape[2] > inside.shape[1]:
+        ends = (blocks @ inside[:, :, -1:]).reshape(*x.shape[:2], -1)
+        left = ends[:, :, :-1] @ _fading(inside[:, 0, -1] * r, ends.shape[2] - 1)
+        x[:, :, inside.shape[1]::inside.shape[1]] += r[:, None, None] * left
+    return (blocks @ inside).reshape(x.shape)
 
 
 def _roots_outside_together(coefs: np.ndarray, margin: float = 1e-4) -> np.ndarray:
@@ -544,48 +565,57 @@ def _roots_outside_together(coefs: np.ndarray, margin: float = 1e-4) -> np.ndarr
     return inside
 
 
-def _terms_together(theta: np.ndarray, layout: Layout, w: np.ndarray, z: np.ndarray, rows: np.ndarray):
-    """Per series e'e, J'e and J'J, as ``candidate_terms`` gives them for one.
+def _terms_together(theta: np.ndarray, layout: Layout, held: np.ndarray, counts: np.ndarray, chosen: np.ndarray):
+    """Per chosen series e'e, J'e and J'J, as ``candidate_terms`` gives them for one.
 
-    Residuals and derivatives are sums of lagged series, so the moving average is taken out of the series once
-    and not of every lag. What that carries over from before the first residual is subtracted.
+    ``held`` has each series' differenced target and regressors at its end, and ``counts`` the number of its residuals.
+    Only series with equally many blocks share an operation, so a series' terms are the same whatever stands beside it.
     """
-    o, k, size = layout.order, layout.k, layout.size
-    season, products = o.P * o.s, np.empty((len(theta), 1 + size, 1 + size))
-    for first in range(0, len(theta), CACHED_SERIES):
-        now = slice(first, first + CACHED_SERIES)
-        c, beta, a, A, m = (part[..., None] for part in layout.unpack(theta[now].T))
-        n = int(rows[now].max())
-        r = -m[0, :, 0] if o.q else np.zeros(len(c))
-        series = np.zeros((len(c), 1 + k, n + 1))
-        series[:, 0, 1:], series[:, 1:, 1:] = w[now, :n], z[now, :, :n]
-        for i in range(k):
-            series[:, 0] -= beta[i] * series[:, 1 + i]
-        _filter_together(series, r)
-        seasonal, plain = series[:, :, season:].copy(), series[:, 0, o.p:].copy()
-        for j in range(1, o.P + 1):
-            seasonal -= A[j - 1][:, None] * series[:, :, season - j * o.s:n + 1 - j * o.s]
-        out = np.empty((len(c), 1 + size, n + 1 - o.ar_lags))
-        full, width = seasonal[:, :, o.p:].copy(), seasonal.shape[2]
-        for i in range(1, o.p + 1):
-            full -= a[i - 1][:, None] * seasonal[:, :, o.p - i:width - i]
-            plain -= a[i - 1] * series[:, 0, o.p - i:n + 1 - i]
-            np.negative(seasonal[:, 0, o.p - i:width - i], out=out[:, 1 + k + i])
-        for j in range(1, o.P + 1):
-            np.negative(plain[:, season - j * o.s:plain.shape[1] - j * o.s], out=out[:, 1 + k + o.p + j])
-        out[:, 0], out[:, 1], out[:, 2:2 + k] = full[:, 0], 0.0, -full[:, 1:]
-        before, out = out[:, :, :1], out[:, :, 1:]
-        fading = np.multiply.accumulate(np.repeat(r[:, None], out.shape[2], axis=1), axis=1)
-        if o.q:
-            out[:, :-1] -= before[:, :-1] * fading[:, None]
-        out[:, 1] = (fading - 1.0) / (1.0 - r[:, None])
-        out[:, 0] += c * out[:, 1]
-        if o.q:
-            out[:, -1, 0], out[:, -1, 1:] = 0.0, -out[:, 0, :-1]
-            _filter_together(out[:, -1:], r)
-        for i, end in enumerate((rows[now] - o.ar_lags).tolist()):
-            products[first + i] = out[i, :, :end] @ out[i, :, :end].T  # the same whatever series stand beside it
-    return products[:, 0, 0], products[:, 1:, 0], products[:, 1:, 1:]
+    products = np.empty((len(theta), 1 + layout.size, 1 + layout.size))
+    blocks = [_block_of(count) for count in counts[chosen].tolist()]
+    widths = -(-counts[chosen] // blocks) * blocks
+    for run in np.split(np.arange(len(theta)), np.flatnonzero(np.diff(widths)) + 1):
+        for first in range(0, len(run), CACHED_SERIES):
+            now = slice(run[first], min(run[first] + CACHED_SERIES, run[-1] + 1))
+            width = int(widths[now.start])
+            series = held[chosen[now], :, held.shape[2] - width - layout.order.ar_lags:]
+            out = _residuals_together(theta[now], layout, series, width - counts[chosen[now]], blocks[now.start])
+            np.matmul(out, out.transpose(0, 2, 1), out=products[now])
+    return products[:, 0, 0], -products[:, 1:, 0], products[:, 1:, 1:]
+
+
+def _residuals_together(theta: np.ndarray, layout: Layout, series: np.ndarray, unused: np.ndarray, block: int) -> np.ndarray:
+    """Per series, rows of its residuals and of their negative derivatives; the first ``unused`` columns are zero.
+
+    Most derivatives are lagged copies of the same few rows.
+    """
+    o, k, n = layout.order, layout.k, series.shape[2]
+    c, beta, a, A, m = (part[..., None] for part in layout.unpack(theta.T))
+    season, width = o.P * o.s, n - o.ar_lags
+    out = np.empty((len(theta), 1 + layout.size, width))
+    for i in range(k):
+        series[:, 0] -= beta[i] * series[:, 1 + i]
+    lags = np.ones((len(theta), 1 + o.p))
+    lags[:, :-1] = -a[::-1, :, 0].T
+    plain = np.array([[np.correlate(row, own) for row in rows] for rows, own in zip(series, lags)])
+    full, seasonal = plain[:, :, season:], series[:, 0, season:]
+    for j in range(1, o.P + 1):
+        full = full - A[j - 1][:, None] * plain[:, :, season - j * o.s:season - j * o.s + width]
+        seasonal = seasonal - A[j - 1] * series[:, 0, season - j * o.s:n - j * o.s]
+        out[:, 1 + k + o.p + j] = plain[:, 0, season - j * o.s:season - j * o.s + width]
+    for i in range(1, o.p + 1):
+        out[:, 1 + k + i] = seasonal[:, o.p - i:o.p - i + width]
+    np.subtract(full[:, 0], c, out=out[:, 0])
+    out[:, 1], out[:, 2:2 + k] = 1.0, full[:, 1:]
+    if o.q:
+        out[:, -1] = 0.0
+    for one, none in zip(out, unused.tolist()):
+        one[:, :none] = 0.0
+    if o.q:
+        inside = _fading(-m[0, :, 0], block)
+        out = _filter_together(out, -m[0, :, 0], inside)
+        out[:, -1:, 1:] = _filter_together(out[:, :1].copy(), -m[0, :, 0], inside)[:, :, :-1]
+    return out
 
 
 def _steps_together(h: np.ndarray, g: np.ndarray, lam: np.ndarray) -> np.ndarray:
@@ -605,12 +635,12 @@ def _search_together(fits: list[LMFit], series: list[Segment]) -> None:
     """Take fits with the same layout from their starting coefficients to the end of their search."""
     layout, max_iter, tol = fits[0].layout, fits[0].max_iter, fits[0].tol
     prep = _prepare(series, layout.order, layout.active)
-    rows = np.array([len(one.w) for one in prep])
-    w, z = np.zeros((len(prep), rows.max())), np.zeros((len(prep), layout.k, rows.max()))
-    for i, one in enumerate(prep):
-        w[i, :rows[i]], z[i, :, :rows[i]] = one.w, one.z.T
+    counts = np.array([len(one.w) - layout.order.ar_lags for one in prep])
+    held = np.zeros((len(prep), 1 + layout.k, max(count + _block_of(count) for count in counts.tolist()) + layout.order.ar_lags))
+    for into, one in zip(held, prep):
+        into[0, -len(one.w):], into[1:, -len(one.w):] = one.w, one.z.T
     theta = np.array([f.theta for f in fits])
-    sse, g, h = _terms_together(theta, layout, w, z, rows)
+    sse, g, h = _terms_together(theta, layout, held, counts, np.arange(len(fits)))
     lam, iterations = np.array([f.lam for f in fits]), np.ones(len(fits), int)
     status, open_ = np.full(len(fits), "ok", object), np.arange(len(fits))
     while len(open_):
@@ -620,7 +650,7 @@ def _search_together(fits: list[LMFit], series: list[Segment]) -> None:
         for coefs in (-a, -A, m):
             fine &= _roots_outside_together(coefs)
         tried, trial = open_[fine], trial[fine]
-        new = _terms_together(trial, layout, w[tried], z[tried], rows[tried])
+        new = _terms_together(trial, layout, held, counts, tried)
         better = np.isfinite(new[0]) & (new[0] <= sse[tried])
         taken, trial = tried[better], trial[better]
         gain, step = sse[taken] - new[0][better], np.abs(trial - theta[taken]).max(axis=1)
