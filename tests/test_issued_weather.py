@@ -91,6 +91,11 @@ def test_next_week_continues_each_series(spark, folder, frame, forecasts):
         (household,) for (household, _), row in rows.items() if row.predicted is not None and row.predicted == row.predicted}
 
 
+def test_backtest_shuffles_no_copies_of_rows(frame):
+    plan = models.backtest(frame, 4)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "MapInPandas" in plan
+
+
 def test_backtest_folds(frame):
     few = [r[0] for r in frame.select("household_id").distinct().orderBy("household_id").limit(4).collect()]
     some = frame.where(F.col("household_id").isin(few))

@@ -47,8 +47,12 @@ def with_weather_clusters(frame: DataFrame, keys: Sequence[str] = HOUSEHOLD, k:
 
 def labelled(groups: Sequence[pd.DataFrame], k: int, n_init: int, max_iter: int, seed: int) -> pd.DataFrame:
     """All rows of the series, each sorted by day, with the weather type that k-means gives them within their series."""
-    rows = pd.concat(groups, ignore_index=True)
-    series = np.split(rows[SCALED].to_numpy(dtype=float), np.cumsum([len(one) for one in groups])[:-1])
+    return labelled_rows(pd.concat(groups, ignore_index=True), [len(one) for one in groups], k, n_init, max_iter, seed)
+
+
+def labelled_rows(rows: pd.DataFrame, sizes: Sequence[int], k: int, n_init: int, max_iter: int, seed: int) -> pd.DataFrame:
+    """``labelled`` for series of the given sizes that stand one after another in ``rows``."""
+    series = np.split(rows[SCALED].to_numpy(dtype=float), np.cumsum(sizes)[:-1])
     labels = [kmeans(x, k, n_init, max_iter, seed).labels for x in series]
     return rows.assign(weather_cluster=np.concatenate(labels).astype("int32"))
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from wattcast.kernels import sarima
 from wattcast.operators import clustering
 from wattcast.operators.frame import FEATURES, HOUSEHOLD, SCALED
-from wattcast.operators.partitioning import map_groups, spread
+from wattcast.operators.partitioning import RUN_ROWS, map_groups, spread
 from wattcast.operators.series import DROP_LAST, HOLDOUT, position_from_end
 from wattcast.workers import ship_package
 
@@ -284,17 +284,22 @@ def forecast_holdout(rows: DataFrame, models: DataFrame, model_keys=("household_
     return _apply_models(rows, models, model_keys, member_key, spec, "forecast", schema)
 
 
-def modelled_households(groups: Sequence[pd.DataFrame], spec: ModelSpec = ModelSpec(), k: int = clustering.K,
-                        n_init: int = clustering.N_INIT, max_iter: int = clustering.MAX_ITER,
-                        seed: int = clustering.SEED) -> pd.DataFrame:
+def modelled_households(groups: Sequence[pd.DataFrame], spec: ModelSpec = ModelSpec()) -> pd.DataFrame:
+    """``modelled_rows`` of household frames, each sorted by day."""
+    return modelled_rows(pd.concat(groups, ignore_index=True), [len(one) for one in groups], spec)
+
+
+def modelled_rows(rows: pd.DataFrame, sizes: Sequence[int], spec: ModelSpec = ModelSpec(), k: int = clustering.K,
+                  n_init: int = clustering.N_INIT, max_iter: int = clustering.MAX_ITER,
+                  seed: int = clustering.SEED) -> pd.DataFrame:
     """Cluster each household's model frame, fit its model, and add ``step`` and ``predicted``.
 
-    Each household's rows are sorted by day. Train rows get their fitted energy and step 0, test rows their
-    forecast; other rows are left out.
+    The households' rows, sorted by day, stand one after another; ``sizes`` counts them. Train rows get their fitted
+    energy and step 0, test rows their forecast; other rows are left out.
     """
-    rows = clustering.labelled(groups, k, n_init, max_iter, seed)
+    rows = clustering.labelled_rows(rows, sizes, k, n_init, max_iter, seed)
     y, x = series_arrays(rows, spec)
-    known, ahead = (rows_of_split(rows, [len(one) for one in groups], split) for split in ("train", "test"))
+    known, ahead = (rows_of_split(rows, sizes, split) for split in ("train", "test"))
     segments = [sarima.Segment(y[one], x[one]) for one in known]
     steps, values = np.zeros(len(rows), "int32"), np.full(len(rows), np.nan)
     for past, future, segment, model in zip(known, ahead, segments, fit_each(segments, spec)):
@@ -342,27 +347,37 @@ def backtest(frame: DataFrame, folds: int = 6, spec: ModelSpec = ModelSpec()) ->
     """Forecast each household from several points in its past, refitting every time.
 
     For fold ``f`` the last ``30 * f`` rows are removed, and the rest is split, scaled, clustered and
-    fitted as if it were the whole history. Folds are independent, so each household's
-    folds are spread over the cluster like households of their own.
+    fitted as if it were the whole history. A household's rows are shuffled once, for all its folds.
     """
-    rows = frame.select("household_id", "day", "energy_sum", "holiday_ind", *FEATURES, position_from_end().alias("left"))
-    latest = F.least(F.lit(folds - 1), F.floor((F.col("left") - 1) / HOLDOUT).cast("int"))
-    rows = rows.withColumn("fold", F.explode(F.sequence(F.lit(0), latest))).drop("left")
     columns = ["household_id", "fold", "day", "step", "energy_sum", "predicted"]
 
-    def split_and_scaled(rows: pd.DataFrame) -> pd.DataFrame:
-        left = np.arange(len(rows), 0, -1)
-        split = np.select([left > HOLDOUT, left > DROP_LAST], ["train", "test"], "dropped")
-        features = rows[FEATURES].to_numpy(dtype=float)
-        scaled = scaled_by(features, features.min(axis=0), features.max(axis=0))
-        return rows.assign(split=split, **dict(zip(SCALED, scaled.T)))
-
     def run(groups: list[pd.DataFrame]) -> pd.DataFrame:
-        done = modelled_households([split_and_scaled(rows) for rows in groups], spec)
+        rows = pd.concat(groups, ignore_index=True)
+        histories, sizes = zip(*[cut_history(rows, fold * HOLDOUT) for fold in range(folds)])
+        rows = pd.concat([history.assign(fold=np.int32(fold)) for fold, history in enumerate(histories)], ignore_index=True)
+        done = modelled_rows(rows, sum(sizes, []), spec)
         return done.loc[done["step"] > 0, columns]
 
-    return map_groups(rows, ["household_id", "fold"], run,
-                      "household_id string, fold int, day date, step int, energy_sum double, predicted double")
+    rows = frame.select("household_id", "day", "energy_sum", "holiday_ind", *FEATURES, position_from_end().alias("left"))
+    return map_groups(rows, HOUSEHOLD, run,
+                      "household_id string, fold int, day date, step int, energy_sum double, predicted double", RUN_ROWS // folds)
+
+
+def cut_history(rows: pd.DataFrame, removed: int) -> tuple[pd.DataFrame, list[int]]:
+    """Series without their last ``removed`` rows, split and scaled anew, and their sizes.
+
+    ``left`` counts down to 1 at each series' last row. Series with no more rows than that are left out.
+    """
+    rows = rows[rows["left"] > removed].reset_index(drop=True)
+    left = rows["left"].to_numpy() - removed
+    ends = np.flatnonzero(left == 1) + 1
+    sizes = np.diff(ends, prepend=0)
+    if not len(sizes):
+        return rows.assign(split="", **dict.fromkeys(SCALED, 0.0)), []
+    features = rows[FEATURES].to_numpy(dtype=float)
+    low, high = (np.repeat(edge.reduceat(features, ends - sizes), sizes, axis=0) for edge in (np.minimum, np.maximum))
+    split = np.select([left > HOLDOUT, left > DROP_LAST], ["train", "test"], "dropped")
+    return rows.assign(split=split, **dict(zip(SCALED, scaled_by(features, low, high).T))), sizes.tolist()
 
 
 def scaled_by(features: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:

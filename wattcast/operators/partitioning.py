@@ -39,12 +39,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def map_groups(df: DataFrame, keys: Sequence[str], function: Callable[[list[pd.DataFrame]], pd.DataFrame],
-               schema: str | T.StructType) -> DataFrame:
+               schema: str | T.StructType, run_rows: int = RUN_ROWS) -> DataFrame:
     """Call ``function`` with lists of whole groups, each sorted by day, so that it can work on them together."""
     ship_package()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for groups in whole_groups(batches, keys, RUN_ROWS):
+        for groups in whole_groups(batches, keys, run_rows):
             yield function(groups)
 
     return spread(df, *keys).sortWithinPartitions(*keys, "day").mapInPandas(run, schema)
