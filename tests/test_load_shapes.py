@@ -69,3 +69,10 @@ def test_tasks_follow_the_number_of_half_hours(spark, monkeypatch):
                     "1.0D AS energy FROM range(1000)")
     valid = half_hours.valid_half_hours(raw.union(raw))
     assert valid.count() == 1000 and valid.rdd.getNumPartitions() == 200
+
+
+def test_many_half_hours_are_dealt_out_without_a_sort(spark, monkeypatch):
+    monkeypatch.setattr(half_hours, "TASK_ROWS", 1)
+    raw = spark.sql("SELECT 'a' AS household_id, TIMESTAMP_NTZ'2013-01-01' + make_dt_interval(0, 0, 30 * id) AS started_at, "
+                    "1.0D AS energy FROM range(1000)")
+    assert half_hours.valid_half_hours(raw).rdd.getNumPartitions() == 200

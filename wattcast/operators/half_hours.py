@@ -18,10 +18,12 @@ def valid_half_hours(raw: DataFrame) -> DataFrame:
 
     Rows are dealt by household and day, so neither the removal of copies nor a grouping by day that
     follows shuffles them again. Half-hours compress so well that partitions of a given number of bytes would
-    hold tens of millions of them; the number of partitions therefore follows the number of rows.
+    hold tens of millions of them; the number of partitions therefore follows the number of rows. It stops
+    where Spark would begin to sort what each reading task sends, since that holds all of the task's rows in memory.
     """
-    energy = F.col("energy")
-    tasks = max(2 * raw.sparkSession.sparkContext.defaultParallelism, -(-raw.count() // TASK_ROWS))
+    energy, context = F.col("energy"), raw.sparkSession.sparkContext
+    unsorted = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    tasks = max(2 * context.defaultParallelism, min(-(-raw.count() // TASK_ROWS), unsorted))
     return (raw.filter(energy.isNotNull() & (energy >= 0) & (energy < float("inf")))
             .withColumn("day", F.to_date("started_at")).repartition(tasks, "household_id", "day")
             .dropDuplicates(["household_id", "day", "started_at", "energy"]))
