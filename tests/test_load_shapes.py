@@ -75,4 +75,5 @@ def test_many_half_hours_are_dealt_out_without_a_sort(spark, monkeypatch):
     monkeypatch.setattr(half_hours, "TASK_ROWS", 1)
     raw = spark.sql("SELECT 'a' AS household_id, TIMESTAMP_NTZ'2013-01-01' + make_dt_interval(0, 0, 30 * id) AS started_at, "
                     "1.0D AS energy FROM range(1000)")
-    assert half_hours.valid_half_hours(raw).rdd.getNumPartitions() == 200
+    plan = half_hours.valid_half_hours(raw)._jdf.queryExecution().analyzed().toString()
+    assert "RepartitionByExpression [household_id" in plan and "], 200" in plan
